@@ -16,6 +16,7 @@ from parley.functions.messages import as_long, decode_value
 from parley.operators import language as lang_ops
 from parley.operators.messages import record_texts
 from parley.operators.util import spread
+from parley.plans import sql_parts
 from parley.plans.common import table
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
@@ -146,3 +147,117 @@ def chat_languages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("main.lang").alias("main_lang"),
         (F.col("main.n") / F.col("n_messages")).alias("main_share"),
     )
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) -------------
+
+_RECORD_TEXTS = """
+record_values AS (
+  SELECT "partition", "offset", CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS vt FROM topic_records
+),
+record_objects AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(vt) AND json_type(vt) = 'OBJECT' THEN vt END AS obj
+  FROM record_values
+),
+texts AS (SELECT "partition", "offset", json_extract_string(obj, '$.message') AS text FROM record_objects)"""
+
+_KEY = '"partition", "offset"'
+
+READ_LANGUAGE_PROFILES_SQL = """
+SELECT lang, gram, length(gram) AS n, freq, n_words[length(gram)] AS total FROM (
+  SELECT name AS lang, unnest(map_keys(freq)) AS gram, unnest(map_values(freq)) AS freq, n_words FROM lang_profiles
+)"""
+
+CHAR_NGRAM_COUNTS_SQL = f"""
+SELECT sample_id, gram, length(gram) AS n, count(*) AS count FROM (
+  SELECT sample_id, unnest({sql_parts.grams_expr('text')}) AS gram FROM lang_samples WHERE text IS NOT NULL
+) GROUP BY sample_id, gram
+"""
+
+DETECT_LANGUAGE_SQL = f"""WITH {sql_parts.PROFILE_WEIGHTS},
+texts AS (SELECT sample_id, text FROM lang_samples),
+{sql_parts.detect_ctes('texts', 'sample_id')}
+SELECT sample_id, lang AS detected FROM detected
+"""
+
+LANGUAGE_CONFUSION_MATRIX_SQL = f"""WITH {sql_parts.PROFILE_WEIGHTS},
+texts AS (SELECT sample_id, text, lang AS given FROM lang_samples WHERE lang IS NOT NULL),
+{sql_parts.detect_ctes('texts', 'sample_id')}
+SELECT t.given AS lang, d.lang AS detected, count(*) AS n_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY t.given) AS share
+FROM texts t JOIN detected d USING (sample_id) GROUP BY t.given, d.lang
+"""
+
+_LEARNED_WEIGHTS = f"""
+learn_grams AS (
+  SELECT lang, unnest({sql_parts.grams_expr('text')}) AS gram FROM lang_samples
+  WHERE __TRAIN__ AND lang IS NOT NULL AND text IS NOT NULL
+),
+learn_freq AS (SELECT lang, gram, count(*) AS freq FROM learn_grams GROUP BY lang, gram),
+learn_totals AS (SELECT lang, length(gram) AS n, sum(freq) AS total FROM learn_freq GROUP BY ALL),
+weights AS (
+  SELECT f.lang, f.gram, round(1000000 * ln(1 + (f.freq / t.total) / 0.00005))::BIGINT AS weight
+  FROM learn_freq f JOIN learn_totals t ON f.lang = t.lang AND length(f.gram) = t.n
+)"""
+
+EVALUATE_LANGUAGE_DETECTION_SQL = f"""WITH {_LEARNED_WEIGHTS.replace("__TRAIN__", "sample_id % 2 = 0")},
+texts AS (SELECT sample_id, text, lang AS given FROM lang_samples WHERE ((sample_id % 2) + 2) % 2 = 1 AND lang IS NOT NULL),
+{sql_parts.detect_ctes('texts', 'sample_id')}
+SELECT given AS lang, count(*) AS n_rows, count_if(d.lang = t.given) AS n_correct,
+       count_if(d.lang = t.given) / count(*) AS accuracy
+FROM texts t JOIN detected d USING (sample_id) GROUP BY given
+"""
+
+TOP_GRAMS_PER_LANGUAGE_SQL = """
+SELECT lang, rank::INTEGER AS rank, gram, freq, freq / n_words[length(gram)] AS share FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY freq DESC, gram) AS rank FROM (
+    SELECT name AS lang, unnest(map_keys(freq)) AS gram, unnest(map_values(freq)) AS freq, n_words FROM lang_profiles
+  )
+) WHERE rank <= 20
+"""
+
+DETECT_MESSAGE_LANGUAGE_SQL = f"""WITH {sql_parts.PROFILE_WEIGHTS},
+{_RECORD_TEXTS},
+{sql_parts.detect_ctes('texts', _KEY)}
+SELECT "partition", "offset", lang FROM detected
+"""
+
+UNKNOWN_LANGUAGE_REPORT_SQL = f"""WITH {sql_parts.PROFILE_WEIGHTS},
+{_RECORD_TEXTS},
+{sql_parts.detect_ctes('texts', _KEY)},
+causes AS (
+  SELECT CASE WHEN d.lang <> 'unknown' THEN NULL
+              WHEN t.text IS NULL THEN 'no_text'
+              WHEN NOT regexp_matches(t.text, '\\p{{L}}') THEN 'no_letters'
+              ELSE 'no_match' END AS cause
+  FROM texts t JOIN detected d USING ({_KEY})
+)
+SELECT cause, count(*) AS n_records FROM causes WHERE cause IS NOT NULL GROUP BY cause
+"""
+
+CHAT_LANGUAGES_SQL = f"""WITH {sql_parts.PROFILE_WEIGHTS},
+record_values AS (
+  SELECT "partition", "offset", CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS vt FROM topic_records
+),
+record_objects AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(vt) AND json_type(vt) = 'OBJECT' THEN vt END AS obj
+  FROM record_values
+),
+texts AS (
+  SELECT * FROM (
+    SELECT "partition", "offset", TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) AS chat_id,
+           json_extract_string(obj, '$.message') AS text
+    FROM record_objects
+  ) WHERE chat_id IS NOT NULL AND text IS NOT NULL
+),
+{sql_parts.detect_ctes('texts', _KEY)},
+per AS (SELECT t.chat_id, d.lang, count(*) AS n FROM texts t JOIN detected d USING ({_KEY}) GROUP BY ALL),
+main AS (
+  SELECT chat_id, lang, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY chat_id ORDER BY n DESC, lang) AS r FROM per WHERE lang <> 'unknown'
+  ) WHERE r = 1
+),
+totals AS (SELECT chat_id, sum(n) AS n_messages FROM per GROUP BY chat_id)
+SELECT t.chat_id, t.n_messages, m.lang AS main_lang, m.n / t.n_messages AS main_share
+FROM totals t LEFT JOIN main m USING (chat_id)
+"""

@@ -26,6 +26,7 @@ from parley.operators.trees import (
     tree_outputs,
 )
 from parley.operators.util import spread
+from parley.plans import sql_parts
 from parley.plans.common import id_split, saved_ensemble, table, usable_labelled, with_sentiment
 from parley.session import run_dir
 
@@ -190,3 +191,103 @@ def compare_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def nodes_of(spark: SparkSession, path: str):
     """The ensemble of a model saved by ``fit_model``, ready for compiled scoring."""
     return load_ensemble(training.saved_nodes(spark, path))
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) -------------
+
+_USABLE = """
+usable AS (
+  SELECT id, message, CASE WHEN lower("isPositive") = 'true' THEN 1 ELSE 0 END AS label,
+         CASE WHEN ((id % 10) + 10) % 10 < 7 THEN 'train' ELSE 'validation' END AS split
+  FROM labelled_messages
+  WHERE message IS NOT NULL
+    AND (coalesce(contains("isPositive", 'true'), false) OR coalesce(contains("isPositive", 'false'), false))
+)"""
+
+_SCORED = f"""WITH RECURSIVE {_USABLE},
+texts AS (SELECT DISTINCT id, message AS text FROM usable),
+{sql_parts.tree_margin_ctes('texts', 'id')},
+scored AS (SELECT u.*, p.prediction FROM usable u JOIN predicted p USING (id))"""
+
+PREDICT_SAVED_MODEL_SQL = f"""WITH RECURSIVE
+texts AS (SELECT DISTINCT id, message AS text FROM labelled_messages WHERE message IS NOT NULL),
+{sql_parts.tree_margin_ctes('texts', 'id')}
+SELECT l.id, p.prediction FROM labelled_messages l LEFT JOIN predicted p ON l.id = p.id AND l.message IS NOT NULL
+"""
+
+CLASS_TALLIES_SQL = f"""{_SCORED}
+SELECT split, count_if(label = 1) AS n_positive, count_if(label = 0) AS n_negative,
+       count_if(label = 1 AND prediction = 1) AS positive_correct,
+       count_if(label = 0 AND prediction = 0) AS negative_correct
+FROM scored GROUP BY split
+"""
+
+CLASS_ACCURACY_SQL = f"""{_SCORED}
+SELECT split,
+       CASE WHEN count_if(label = 1) = 0 THEN NULL
+            ELSE count_if(label = 1 AND prediction = 1) / count_if(label = 1) END AS positive_accuracy,
+       CASE WHEN count_if(label = 0) = 0 THEN NULL
+            ELSE count_if(label = 0 AND prediction = 0) / count_if(label = 0) END AS negative_accuracy
+FROM scored GROUP BY split
+"""
+
+ERROR_RATE_SQL = f"""{_SCORED}
+SELECT split, count(*) AS n_rows, avg(CASE WHEN prediction <> label THEN 1.0 ELSE 0.0 END) AS error
+FROM scored GROUP BY split
+"""
+
+PREVIEW_PREDICTIONS_SQL = f"""WITH RECURSIVE {_USABLE},
+top AS (SELECT * FROM usable ORDER BY id LIMIT 100),
+texts AS (SELECT DISTINCT id, message AS text FROM top),
+{sql_parts.tree_margin_ctes('texts', 'id')}
+SELECT t.id, t.label::DOUBLE AS label, p.prediction,
+       array_to_string({sql_parts.tokens_expr('t.message')}, ' ') AS clean_text
+FROM top t JOIN predicted p USING (id)
+"""
+
+STAGED_VALIDATION_ERROR_SQL = f"""WITH RECURSIVE {_USABLE},
+rows AS (SELECT id, message, label FROM usable WHERE split = 'validation'),
+texts AS (SELECT DISTINCT id, message AS text FROM rows),
+{sql_parts.tree_margin_ctes('texts', 'id')},
+ks AS (SELECT unnest(range(1, (SELECT count(DISTINCT tree_id) FROM nodes) + 1)) AS k),
+staged AS (
+  SELECT m.id, ks.k, sum(m.out) FILTER (WHERE m.tree_id < ks.k) AS margin FROM margins m, ks GROUP BY m.id, ks.k
+)
+SELECT s.k::INTEGER AS k, count(*) AS n_rows,
+       avg(CASE WHEN (CASE WHEN s.margin > 0 THEN 1 ELSE 0 END) <> r.label THEN 1.0 ELSE 0.0 END) AS error
+FROM rows r JOIN staged s USING (id) GROUP BY s.k
+"""
+
+FEATURE_IMPORTANCES_SQL = """
+WITH n AS (
+  SELECT DISTINCT tree_id, tree_weight, node.id AS node_id, node.leftChild AS left_child,
+         node.split.featureIndex AS feature, node.gain AS gain, node.impurityStats[1] AS row_count
+  FROM gbt_nodes
+),
+raw AS (
+  SELECT feature AS feature_index, sum(gain * row_count) AS raw FROM n WHERE left_child <> -1
+  GROUP BY feature HAVING sum(gain * row_count) > 0
+)
+SELECT feature_index, raw / sum(raw) OVER () AS importance,
+       row_number() OVER (ORDER BY raw DESC, feature_index) AS rank
+FROM raw
+"""
+
+SAVED_MODEL_SUMMARY_SQL = """
+WITH RECURSIVE n AS (
+  SELECT DISTINCT tree_id, tree_weight, node.id AS node_id, node.leftChild AS l, node.rightChild AS r FROM gbt_nodes
+),
+d AS (
+  SELECT tree_id, node_id, 0 AS depth FROM n WHERE node_id = 0
+  UNION ALL
+  SELECT d.tree_id, c.node_id, d.depth + 1
+  FROM d JOIN n p ON p.tree_id = d.tree_id AND p.node_id = d.node_id
+  JOIN n c ON c.tree_id = d.tree_id AND (c.node_id = p.l OR c.node_id = p.r)
+  WHERE p.l <> -1
+),
+per_tree AS (
+  SELECT tree_id, min(tree_weight) AS weight, count(*) AS n_nodes, count_if(l = -1) AS n_leaves FROM n GROUP BY tree_id
+)
+SELECT t.tree_id, t.weight, t.n_nodes, t.n_leaves, m.depth, count(*) OVER () AS n_trees
+FROM per_tree t JOIN (SELECT tree_id, max(depth) AS depth FROM d GROUP BY tree_id) m USING (tree_id)
+"""
