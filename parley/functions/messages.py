@@ -26,7 +26,10 @@ MESSAGE_FIELDS: tuple[str, ...] = (
 # The same fields as the stream consumer sees them: `message` is renamed `text`.
 DECODED_FIELDS: tuple[str, ...] = ("text",) + MESSAGE_FIELDS[1:]
 
-VALUE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS])
+# The fixed value schema. Fields are read as variants and then cast to text:
+# strings come back unchanged, numbers as their digits, and nested objects or
+# arrays as their JSON text exactly as sent (no re-escaping of characters).
+VALUE_SCHEMA = T.StructType([T.StructField(f, T.VariantType()) for f in MESSAGE_FIELDS])
 
 
 def value_text(value: Column) -> Column:
@@ -35,12 +38,13 @@ def value_text(value: Column) -> Column:
 
 
 def decode_value(value: Column) -> Column:
-    """Parse a record value with the fixed seven-field string schema.
+    """Parse a record value with the fixed seven-field schema, every field as text.
 
     Null, empty and non-object values (truncated JSON, arrays, plain words)
-    give a struct whose fields are all null, or a null struct.
+    give all seven fields null.
     """
-    return F.from_json(value_text(value), VALUE_SCHEMA)
+    parsed = F.from_json(value_text(value), VALUE_SCHEMA)
+    return F.struct(*[parsed[f].cast("string").alias(f) for f in MESSAGE_FIELDS])
 
 
 def decoded_columns(value: Column) -> list[Column]:

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from parley.operators.messages import message_updates
 from parley.operators.util import broadcast_bounded, one_row
 
+# A text made only of Unicode white space (tab, line breaks, vertical tab, form
+# feed, next line and the space, line and paragraph separators), or empty.
+BLANK = r"^[\t\n\x{0B}\f\r\x{85}\p{Z}]*$"
+
 
 def distinct_message_updates(updates: DataFrame) -> DataFrame:
     """Message updates with each update id once (redelivered copies are identical)."""
@@ -110,7 +114,7 @@ def update_quality_report(updates: DataFrame, late_seconds: int = 60) -> DataFra
         F.count_if(F.col("message").isNull()).alias("n_no_message"),
         F.count_if(F.col("message").isNull() & F.col("edited_message").isNotNull()).alias("n_edits"),
         F.count_if(F.col("message").isNotNull() & text.isNull()).alias("n_no_text"),
-        F.count_if(text.isNotNull() & text.rlike(r"(?U)^\s*$")).alias("n_blank_text"),
+        F.count_if(text.isNotNull() & text.rlike(BLANK)).alias("n_blank_text"),
     )
     dated = message_updates(once).select("update_id", F.col("message.date").alias("date"))
     late = with_previous_max(dated, "update_id", "date", "previous_max").agg(

@@ -11,6 +11,7 @@ from parley.operators import chats as chat_ops
 from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.util import spread
+from parley.plans import sql_parts
 from parley.plans.common import saved_ensemble, table, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
@@ -96,3 +97,68 @@ def publish_chat_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     if failed:
         log.warning("%d records could not be encoded", failed)
     return published
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) -------------
+
+_FULL_NAME = "concat_ws(' ', message.\"from\".first_name, message.\"from\".last_name)"
+
+FLATTEN_CHAT_UPDATES_SQL = f"""
+SELECT update_id, message.text AS text, {_FULL_NAME} AS user_full_name,
+       message."from".username AS from_username, message.date AS date,
+       coalesce(nullif(message.chat.title, ''), {_FULL_NAME}) AS chat_title,
+       coalesce(nullif(message.chat.chat_name, ''), message."from".username) AS chat_name,
+       message.chat.id AS chat_id
+FROM chat_updates WHERE message IS NOT NULL
+"""
+
+DEDUPE_CHAT_UPDATES_SQL = """
+SELECT DISTINCT update_id,
+       CASE WHEN message IS NOT NULL THEN message.message_id ELSE edited_message.message_id END AS message_id,
+       CASE WHEN message IS NOT NULL THEN message.chat.id ELSE edited_message.chat.id END AS chat_id,
+       message IS NOT NULL AS has_message
+FROM chat_updates
+"""
+
+TOP_CHATS_BY_VOLUME_SQL = """
+WITH m AS (
+  SELECT DISTINCT update_id, message.chat.id AS chat_id, message."from".id AS sender
+  FROM chat_updates WHERE message IS NOT NULL
+),
+per AS (SELECT chat_id, count(DISTINCT update_id) AS n_messages, count(DISTINCT sender) AS n_senders FROM m GROUP BY chat_id)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY n_messages DESC, chat_id ASC NULLS LAST)::INTEGER AS rank, chat_id, n_messages, n_senders
+  FROM per
+) WHERE rank <= 10
+"""
+
+CHAT_UPDATE_QUALITY_REPORT_SQL = """
+WITH once AS (SELECT DISTINCT * FROM chat_updates),
+late AS (
+  SELECT count_if(d < prev - 60) AS n_late FROM (
+    SELECT message.date AS d,
+           max(message.date) OVER (ORDER BY update_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM once WHERE message IS NOT NULL
+  )
+)
+SELECT
+  (SELECT count(*) FROM chat_updates) AS n_rows,
+  (SELECT count(DISTINCT update_id) FROM chat_updates) AS n_updates,
+  (SELECT count(*) FROM once WHERE message IS NULL) AS n_no_message,
+  (SELECT count(*) FROM once WHERE message IS NULL AND edited_message IS NOT NULL) AS n_edits,
+  (SELECT count(*) FROM once WHERE message IS NOT NULL AND message.text IS NULL) AS n_no_text,
+  (SELECT count(*) FROM once WHERE message.text IS NOT NULL
+     AND regexp_full_match(message.text, '[\\t\\n\\x{0B}\\f\\r\\x{85}\\p{Z}]*')) AS n_blank_text,
+  (SELECT n_late FROM late) AS n_late
+"""
+
+SCORE_CHAT_HISTORY_SQL = f"""WITH RECURSIVE
+once AS (SELECT DISTINCT * FROM chat_updates WHERE message IS NOT NULL),
+rows AS (SELECT update_id, message.chat.id AS chat_id, to_timestamp(message.date) AS date, message.text AS text FROM once),
+texts AS (SELECT DISTINCT text FROM rows WHERE text IS NOT NULL),
+{sql_parts.tree_margin_ctes('texts', 'text')},
+{sql_parts.PROFILE_WEIGHTS},
+{sql_parts.detect_ctes('texts', 'text')}
+SELECT r.update_id, r.chat_id, r.date, coalesce(d.lang, 'unknown') AS lang, p.prediction AS sentiment
+FROM rows r LEFT JOIN detected d USING (text) LEFT JOIN predicted p USING (text)
+"""

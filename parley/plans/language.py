@@ -188,7 +188,7 @@ SELECT t.given AS lang, d.lang AS detected, count(*) AS n_rows,
 FROM texts t JOIN detected d USING (sample_id) GROUP BY t.given, d.lang
 """
 
-_LEARNED_WEIGHTS = f"""
+_LEARNED_WEIGHTS_TEMPLATE = f"""
 learn_grams AS (
   SELECT lang, unnest({sql_parts.grams_expr('text')}) AS gram FROM lang_samples
   WHERE __TRAIN__ AND lang IS NOT NULL AND text IS NOT NULL
@@ -200,7 +200,12 @@ weights AS (
   FROM learn_freq f JOIN learn_totals t ON f.lang = t.lang AND length(f.gram) = t.n
 )"""
 
-EVALUATE_LANGUAGE_DETECTION_SQL = f"""WITH {_LEARNED_WEIGHTS.replace("__TRAIN__", "sample_id % 2 = 0")},
+def learned_weights(train_condition: str) -> str:
+    """CTEs ending in ``weights``: profiles learned from the samples matching ``train_condition``."""
+    return _LEARNED_WEIGHTS_TEMPLATE.replace("__TRAIN__", train_condition)
+
+
+EVALUATE_LANGUAGE_DETECTION_SQL = f"""WITH {learned_weights("sample_id % 2 = 0")},
 texts AS (SELECT sample_id, text, lang AS given FROM lang_samples WHERE ((sample_id % 2) + 2) % 2 = 1 AND lang IS NOT NULL),
 {sql_parts.detect_ctes('texts', 'sample_id')}
 SELECT given AS lang, count(*) AS n_rows, count_if(d.lang = t.given) AS n_correct,

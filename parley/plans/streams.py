@@ -20,6 +20,9 @@ from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.features import with_feature_vector
 from parley.operators.trees import Ensemble
+from parley.plans import language as language_sql
+from parley.plans import sql_parts
+from parley.plans import topic as topic_sql
 from parley.plans.common import saved_ensemble, table, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.plans.topic import RECORD_KEY, enrich
@@ -270,3 +273,43 @@ def run_windowed_sentiment(
 def windowed_sentiment_with_late_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     out, checkpoint = _folders(spark, "windowed_sentiment_with_late_drop")
     return run_windowed_sentiment(spark, stored_topic(spark, base_dir), saved_ensemble(spark, base_dir), out, checkpoint)
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) -------------
+
+READ_TOPIC_STREAM_SQL = """
+SELECT "partition", "offset", CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key_text,
+       CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS value_text, "timestamp"
+FROM topic_records
+"""
+
+SCORE_SENTIMENT_STREAM_SQL = f"""WITH RECURSIVE {topic_sql.RECORD_OBJECTS},
+fields AS (SELECT "partition", "offset", json_extract_string(obj, '$.message') AS text FROM record_objects),
+texts AS (SELECT DISTINCT text FROM fields WHERE text IS NOT NULL),
+{sql_parts.tree_margin_ctes('texts', 'text')}
+SELECT f."partition", f."offset", f.text, p.prediction AS sentiment FROM fields f LEFT JOIN predicted p USING (text)
+"""
+
+TAG_STREAM_WITH_LEARNED_PROFILES_SQL = f"""WITH {language_sql.learned_weights("true")},
+{topic_sql.RECORD_OBJECTS},
+texts AS (SELECT "partition", "offset", json_extract_string(obj, '$.message') AS text FROM record_objects),
+{sql_parts.detect_ctes('texts', '"partition", "offset"')}
+SELECT "partition", "offset", lang FROM detected
+"""
+
+LANGUAGE_COUNTS_STREAM_SQL = f"""WITH {sql_parts.PROFILE_WEIGHTS},
+{topic_sql.RECORD_OBJECTS},
+texts AS (SELECT "partition", "offset", json_extract_string(obj, '$.message') AS text FROM record_objects),
+{sql_parts.detect_ctes('texts', '"partition", "offset"')}
+SELECT lang, count(*) AS n_messages FROM detected GROUP BY lang
+"""
+
+HOURLY_MESSAGE_COUNTS_STREAM_SQL = f"""WITH {topic_sql.RECORD_OBJECTS},
+dated AS (
+  SELECT TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) AS d,
+         TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) AS chat_id
+  FROM record_objects
+)
+SELECT to_timestamp(floor(d / 3600) * 3600) AS window_start, count(*) AS n_records, count(DISTINCT chat_id) AS n_chats
+FROM dated WHERE d IS NOT NULL GROUP BY 1
+"""

@@ -12,6 +12,7 @@ from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.trees import Ensemble
 from parley.operators.util import spread
+from parley.plans import sql_parts
 from parley.plans.common import saved_ensemble, table, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
@@ -128,3 +129,124 @@ def enrich_message_batch(spark: SparkSession, base_dir: str, table_name: str = "
     decoded = msg_ops.decode_records(spread(records(spark, base_dir)))
     enriched = enrich(decoded, shipped_weights(spark, base_dir), saved_ensemble(spark, base_dir))
     return replace_table(spark, enriched, table_name, job_dir(spark, "enriched_tables"))
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) -------------
+
+RECORD_OBJECTS = """
+record_values AS (
+  SELECT *, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS vt FROM topic_records
+),
+record_objects AS (
+  SELECT *, CASE WHEN json_valid(vt) AND json_type(vt) = 'OBJECT' THEN vt END AS obj FROM record_values
+)"""
+
+DECODE_TOPIC_RECORDS_SQL = f"""WITH {RECORD_OBJECTS}
+SELECT "partition", "offset",
+       json_extract_string(obj, '$.message') AS text,
+       json_extract_string(obj, '$.user_full_name') AS user_full_name,
+       json_extract_string(obj, '$.from_username') AS from_username,
+       json_extract_string(obj, '$.date') AS date,
+       json_extract_string(obj, '$.chat_title') AS chat_title,
+       json_extract_string(obj, '$.chat_name') AS chat_name,
+       json_extract_string(obj, '$.chat_id') AS chat_id
+FROM record_objects
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = f"""WITH {RECORD_OBJECTS},
+reasons AS (
+  SELECT "partition", "offset", vt,
+         CASE WHEN value IS NULL THEN 'null'
+              WHEN octet_length(value) = 0 THEN 'empty'
+              WHEN NOT json_valid(vt) THEN 'not_json'
+              WHEN json_type(vt) <> 'OBJECT' THEN 'not_object'
+              WHEN json_extract(vt, '$.message') IS NULL OR json_type(json_extract(vt, '$.message')) = 'NULL'
+                THEN 'no_message' END AS reason
+  FROM record_values
+)
+SELECT "partition", "offset", reason, vt AS value_text FROM reasons WHERE reason IS NOT NULL
+"""
+
+DEDUPE_RETRIED_RECORDS_SQL = f"""WITH {RECORD_OBJECTS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS r FROM record_values
+)
+SELECT "partition", "offset", CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key_text, vt AS value_text
+FROM ranked WHERE key IS NULL OR r = 1
+"""
+
+LATE_RECORDS_SQL = f"""WITH {RECORD_OBJECTS},
+dated AS (
+  SELECT "partition", "offset", TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) AS chat_id,
+         floor(epoch("timestamp"))::BIGINT - TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) AS delay_seconds
+  FROM record_objects
+)
+SELECT * FROM dated WHERE delay_seconds > 60
+"""
+
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT "partition", count(*) AS n_records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS n_missing,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM topic_records GROUP BY "partition"
+"""
+
+ARCHIVE_TOPIC_RECORDS_SQL = """SELECT "partition", "offset", key, value FROM topic_records"""
+
+_SCORED_RECORDS = f"""{RECORD_OBJECTS},
+fields AS (
+  SELECT "partition", "offset", json_extract_string(obj, '$.message') AS text,
+         TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) AS date,
+         TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) AS chat_id
+  FROM record_objects
+),
+texts AS (SELECT DISTINCT text FROM fields WHERE text IS NOT NULL),
+{sql_parts.tree_margin_ctes('texts', 'text')},
+scored AS (SELECT f.*, p.prediction AS sentiment FROM fields f LEFT JOIN predicted p USING (text))"""
+
+SENTIMENT_BY_CHAT_SQL = f"""WITH RECURSIVE {_SCORED_RECORDS}
+SELECT chat_id, count(*) AS n_records, count(sentiment) AS n_scored,
+       count(*) FILTER (WHERE sentiment = 1.0) AS n_positive,
+       CASE WHEN count(sentiment) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE sentiment = 1.0)) / count(sentiment) END AS positive_share
+FROM scored WHERE chat_id IS NOT NULL GROUP BY chat_id
+"""
+
+SENTIMENT_BY_LANGUAGE_SQL = f"""WITH RECURSIVE {_SCORED_RECORDS},
+{sql_parts.PROFILE_WEIGHTS},
+lang_texts AS (SELECT text FROM texts),
+{sql_parts.detect_ctes('lang_texts', 'text')}
+SELECT d.lang, count(*) AS n_messages, count_if(s.sentiment = 1.0) AS n_positive,
+       count_if(s.sentiment = 0.0) AS n_negative, count_if(s.sentiment = 1.0) / count(*) AS positive_share
+FROM scored s JOIN detected d USING (text) GROUP BY d.lang
+"""
+
+DAILY_SENTIMENT_BY_LANGUAGE_SQL = f"""WITH RECURSIVE {_SCORED_RECORDS},
+{sql_parts.PROFILE_WEIGHTS},
+lang_texts AS (SELECT text FROM texts),
+{sql_parts.detect_ctes('lang_texts', 'text')}
+SELECT (DATE '1970-01-01' + floor(s.date / 86400)::INTEGER) AS day, d.lang, count(*) AS n_messages,
+       count_if(s.sentiment = 1.0) AS n_positive, count_if(s.sentiment = 1.0) / count(*) AS positive_share
+FROM scored s JOIN detected d USING (text) WHERE s.date IS NOT NULL GROUP BY ALL
+"""
+
+ENRICH_MESSAGE_BATCH_SQL = f"""WITH RECURSIVE {RECORD_OBJECTS},
+fields AS (
+  SELECT "partition", "offset",
+         json_extract_string(obj, '$.message') AS text,
+         json_extract_string(obj, '$.user_full_name') AS user_full_name,
+         json_extract_string(obj, '$.from_username') AS from_username,
+         json_extract_string(obj, '$.date') AS date,
+         json_extract_string(obj, '$.chat_title') AS chat_title,
+         json_extract_string(obj, '$.chat_name') AS chat_name,
+         json_extract_string(obj, '$.chat_id') AS chat_id
+  FROM record_objects
+),
+texts AS (SELECT DISTINCT text FROM fields WHERE text IS NOT NULL),
+{sql_parts.tree_margin_ctes('texts', 'text')},
+{sql_parts.PROFILE_WEIGHTS},
+{sql_parts.detect_ctes('texts', 'text')}
+SELECT f.text, f.user_full_name, f.from_username, f.date, f.chat_title, f.chat_name, f.chat_id,
+       coalesce(d.lang, 'unknown') AS lang, p.prediction AS sentiment
+FROM fields f LEFT JOIN detected d USING (text) LEFT JOIN predicted p USING (text)
+"""
