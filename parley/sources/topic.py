@@ -9,7 +9,8 @@ The source is named by configuration (session settings), so a job does not
 hard-code brokers or paths:
 
 * ``parley.topic.servers`` and ``parley.topic.name``: a Kafka topic;
-* ``parley.topic.path``: a folder (or file) of record files.
+* ``parley.topic.path``: a folder (or file) of record files;
+* ``parley.topic.minPartitions``: the least number of tasks reading it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from parley.sources.tables import TOPIC_RECORDS
 SERVERS_CONF = "parley.topic.servers"
 TOPIC_CONF = "parley.topic.name"
 PATH_CONF = "parley.topic.path"
+MIN_PARTITIONS_CONF = "parley.topic.minPartitions"
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,9 @@ class TopicSource:
     topic: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     file_pattern: str | None = None
+    # Read with at least this many tasks: Kafka splits its partitions
+    # (``minPartitions``); a file source is repartitioned round-robin.
+    min_partitions: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -49,12 +54,16 @@ class TopicSource:
         servers = spark.conf.get(SERVERS_CONF, None)
         topic = spark.conf.get(TOPIC_CONF, None)
         path = spark.conf.get(PATH_CONF, None)
+        configured = spark.conf.get(MIN_PARTITIONS_CONF, None)
+        min_partitions = int(configured) if configured else None
         if servers and topic:
-            return cls(servers=servers, topic=topic)
+            return cls(servers=servers, topic=topic, min_partitions=min_partitions)
         if path:
-            return cls(path=path)
+            return cls(path=path, min_partitions=min_partitions)
         if default_path:
-            return cls(path=default_path, file_pattern=default_pattern)
+            # Stored record files may be few and large: read them with every core.
+            cores = spark.sparkContext.defaultParallelism
+            return cls(path=default_path, file_pattern=default_pattern, min_partitions=min_partitions or cores)
         raise ValueError(f"no topic configured: set {SERVERS_CONF} and {TOPIC_CONF}, or {PATH_CONF}")
 
     def file_options(self) -> dict[str, str]:
@@ -88,6 +97,8 @@ def read_stream(
         )
         if starting_offsets:
             reader = reader.option("startingOffsets", _kafka_offsets(source.topic, starting_offsets))
+        if source.min_partitions:
+            reader = reader.option("minPartitions", str(source.min_partitions))
         for k, v in source.options.items():
             reader = reader.option(k, v)
         return reader.load()
@@ -99,6 +110,8 @@ def read_stream(
     records = reader.parquet(source.path)
     if starting_offsets:
         records = from_offsets(records, starting_offsets)
+    if source.min_partitions:
+        records = records.repartition(source.min_partitions)
     return records
 
 

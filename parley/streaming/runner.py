@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parley.operators.util import spread
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -54,7 +56,7 @@ def per_batch(
     """Apply a batch ``transform`` to every micro-batch and write it to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
+        transform(spread(batch)).write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
