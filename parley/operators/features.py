@@ -80,9 +80,13 @@ def with_feature_vector(
     num_features: int = NUM_FEATURES,
     words: Sequence[str] = LABEL_WORDS,
 ) -> DataFrame:
-    """Add an ML ``features`` vector of hashed term counts."""
+    """Add an ML ``features`` vector of hashed term counts (an empty vector for a null text).
+
+    The vectoriser never sees a null, whatever order the optimizer evaluates
+    filters and projections in.
+    """
     terms = with_buckets(df, text_col, num_features, words, out="_buckets").withColumn(
-        "bucket_terms", bucket_terms(F.col("_buckets"))
+        "bucket_terms", F.coalesce(bucket_terms(F.col("_buckets")), F.array().cast("array<string>"))
     )
     return vectorizer(num_features).transform(terms).drop("_buckets", "bucket_terms")
 

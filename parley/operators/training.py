@@ -50,7 +50,8 @@ class EmptyTrainingSet(ValueError):
 
 def labelled_examples(balanced: DataFrame, settings: BoostSettings = BoostSettings()) -> DataFrame:
     """Good rows of a balanced set with ``label``, ``split`` and a ``features`` vector."""
-    good = with_reject_reason(balanced).filter(F.col("reject_reason").isNull())
+    marked = balanced if "reject_reason" in balanced.columns else with_reject_reason(balanced)
+    good = marked.filter(F.col("reject_reason").isNull())
     with_label = good.select(
         "id",
         "message",

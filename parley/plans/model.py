@@ -110,15 +110,15 @@ def saved_model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_summary(table(spark, base_dir, "gbt_nodes"))
 
 
-def _examples(spark: SparkSession, base_dir: str, out: str, settings: training.BoostSettings) -> DataFrame:
-    """Balanced, cleaned, featurised and split rows, written once and read back.
+def _balanced(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """The balanced corpus with reject reasons, written once and read back.
 
-    Writing the examples cuts the lineage: fitting makes many passes, and
-    evaluation one more, all over the same files.
+    Writing it cuts the lineage: the reject report, fitting (many passes) and
+    evaluation all read the same files instead of re-balancing the corpus.
     """
     corpus = table(spark, base_dir, "labelled_messages")
-    training.labelled_examples(balance_classes(corpus), settings).write.parquet(f"{out}/examples")
-    return spark.read.parquet(f"{out}/examples")
+    with_reject_reason(balance_classes(corpus)).write.parquet(f"{out}/balanced")
+    return spark.read.parquet(f"{out}/balanced")
 
 
 def _check_reload(spark: SparkSession, model, path: str, rows: DataFrame) -> None:
@@ -140,8 +140,11 @@ def fit_model(
 ) -> tuple[str, DataFrame]:
     """Fit and save the model; returns the saved path and the examples it used."""
     out = run_dir(spark, "sentiment_model")
-    examples = _examples(spark, base_dir, out, settings)
-    model = training.fit(examples.filter(F.col("split") == "train"), settings)
+    balanced = _balanced(spark, base_dir, out)
+    for row in reject_summary(balanced).collect():
+        log.info("balanced rows %s: %d", row.outcome, row.n_rows)
+    examples = training.labelled_examples(balanced, settings)
+    model = training.fit(spread(examples.filter(F.col("split") == "train")), settings)
     training.save_model(spark, model, out, settings)
     _check_reload(spark, model, out, examples)
     return out, examples
@@ -165,8 +168,6 @@ def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     log.info(
         "corpus rows: %d total, %d positive, %d negative", counts.n_total, counts.n_positive, counts.n_negative
     )
-    for row in reject_summary(with_reject_reason(balance_classes(corpus))).collect():
-        log.info("balanced rows %s: %d", row.outcome, row.n_rows)
     path, examples = fit_model(spark, base_dir, settings)
     model, _ = training.load_model(spark, path)
     scored = model.transform(examples)
