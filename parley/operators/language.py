@@ -64,6 +64,24 @@ def gram_occurrences(df: DataFrame, key_cols: Sequence[str], text_col: str) -> D
     return df.select(*key_cols, F.explode_outer(char_grams(F.col(text_col))).alias("gram"))
 
 
+# Scores and language ranks are packed into one bigint so that choosing the
+# best language is a plain hash aggregation (max of a number) rather than a
+# sort-based one. A text contributes at most ~50,000 gram occurrences of
+# weight below 2e7, so scores stay far below 2**63 / 2**RANK_BITS.
+RANK_BITS = 20
+MAX_LANGUAGES = 2**RANK_BITS - 1
+# Up to this many languages, one aggregation keeps a running sum per language.
+SINGLE_PASS_LANGUAGES = 128
+
+
+def language_codes(weights: DataFrame) -> list[str]:
+    """The languages of a weight table in ascending code order (one row per profile)."""
+    names = weights.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+    if len(names) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    return [r.lang for r in names]
+
+
 def detect(
     df: DataFrame,
     weights: DataFrame,
@@ -75,19 +93,30 @@ def detect(
 
     ``key_cols`` must identify a row (they may also carry small per-row
     values). Every input row yields exactly one output row, with no join back.
+    The highest score wins and ties go to the smallest code.
     """
     keys = list(key_cols)
+    codes = language_codes(weights)
+    code_array = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")
+    # Rank 0 for the largest code, so a larger packed value also means a smaller code on ties.
+    rank = F.lit(len(codes)) - F.array_position(code_array, F.col("lang"))
+    candidates = weights.select("gram", rank.cast("long").alias("_rank"), F.col("weight").alias("_w"))
     grams = gram_occurrences(df, keys, text_col)
-    candidates = weights.select("gram", F.col("lang").alias("_cand"), F.col("weight").alias("_w"))
     joined = grams.join(broadcast_if_small(candidates), "gram", "left")
-    scores = joined.groupBy(*keys, "_cand").agg(F.sum("_w").alias("_score"))
-    best = scores.groupBy(*keys).agg(
-        # Highest score first, then the smallest code; rows without a match have a null candidate.
-        F.min(
-            F.when(F.col("_cand").isNotNull(), F.struct((-F.col("_score")).alias("neg"), F.col("_cand").alias("code")))
-        ).alias("_best")
-    )
-    return best.select(*keys, F.coalesce(F.col("_best.code"), F.lit(UNKNOWN)).alias(out_col))
+    if 0 < len(codes) <= SINGLE_PASS_LANGUAGES:
+        # One aggregation keyed by row: a running sum per language, then the best packed score.
+        sums = joined.groupBy(*keys).agg(
+            *[F.sum(F.when(F.col("_rank") == r, F.col("_w"))).alias(f"_s{r}") for r in range(len(codes))]
+        )
+        packed = [F.shiftleft(F.col(f"_s{r}"), RANK_BITS) + F.lit(r) for r in range(len(codes))]
+        best = sums.select(*keys, (F.greatest(*packed) if len(packed) > 1 else packed[0]).alias("_best"))
+    else:
+        scores = joined.groupBy(*keys, "_rank").agg(F.sum("_w").alias("_score"))
+        packed_score = F.shiftleft(F.col("_score"), RANK_BITS) + F.col("_rank")
+        best = scores.groupBy(*keys).agg(F.max(packed_score).alias("_best"))
+    position = F.lit(len(codes)) - F.pmod(F.col("_best"), F.lit(2**RANK_BITS))
+    found = F.when(F.col("_best").isNotNull(), F.element_at(code_array, position.cast("int")))
+    return best.select(*keys, F.coalesce(found, F.lit(UNKNOWN)).alias(out_col))
 
 
 def gram_counts(df: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFrame:

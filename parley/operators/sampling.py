@@ -9,9 +9,11 @@ cut is found from per-bucket counts:
 1. identical rows are collapsed to one row with a copy count, so a row that
    is repeated a billion times is still one row to rank;
 2. the top bits of the hash give ``2**bucket_bits`` ordered buckets; their
-   copy counts form a small table whose running sums show, per class, which
-   buckets fit whole under ``n`` and which single bucket straddles the cut;
-3. only the straddling bucket is ranked row by row.
+   row counts form a small table whose running sums show, per class, which
+   buckets lie wholly or partly under the cut ``n``;
+3. rows of the kept buckets are ranked within their bucket (a window over
+   one bucket, about ``1 / 2**bucket_bits`` of a class), and each takes as
+   many copies as still fit under the cut.
 
 The result depends only on the data, not on partitioning or reruns.
 """
@@ -42,49 +44,42 @@ def balance_classes(
 ) -> DataFrame:
     """Exactly ``n`` rows per class, chosen by a salted hash; columns ``row_cols`` + ``class``."""
     cols = list(row_cols)
-    classed = with_classes(df.select(*cols), label_col)
-    distinct = classed.groupBy("class", *cols).agg(F.count(F.lit(1)).alias("copies"))
-    hashed = distinct.withColumn("h", _row_hash(salt, cols)).withColumn(
-        "bucket", F.shiftright(F.col("h"), 64 - bucket_bits)
-    )
+    classed = with_classes(df.select(*cols), label_col).withColumn("h", _row_hash(salt, cols))
+    classed = classed.withColumn("bucket", F.shiftright(F.col("h"), 64 - bucket_bits))
 
-    per_bucket = hashed.groupBy("class", "bucket").agg(F.sum("copies").alias("n_bucket"))
+    # Copies of a row share its hash, so counting raw rows per bucket counts copies too;
+    # partial aggregation leaves at most 2 * 2**bucket_bits rows to shuffle.
+    per_bucket = classed.groupBy("class", "bucket").agg(F.count(F.lit(1)).alias("n_bucket"))
     by_class = Window.partitionBy("class")
-    ordered = by_class.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    target = F.min(F.col("class_total")).over(Window.partitionBy(F.lit(1)))
+    earlier = by_class.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(1))
     cuts = (
         per_bucket.withColumn("class_total", F.sum("n_bucket").over(by_class))
-        .withColumn("n_before", F.coalesce(F.sum("n_bucket").over(ordered), F.lit(0)))
+        .withColumn("n_before", F.coalesce(F.sum("n_bucket").over(earlier), F.lit(0)))
         # Both classes must be present for either to keep rows.
-        .withColumn("n_classes", F.size(F.collect_set("class").over(Window.partitionBy(F.lit(1)))))
-        .withColumn("target", F.when(F.col("n_classes") == 2, target).otherwise(F.lit(0)))
+        .withColumn("n_classes", F.size(F.collect_set("class").over(everything)))
+        .withColumn(
+            "target",
+            F.when(F.col("n_classes") == 2, F.min("class_total").over(everything)).otherwise(F.lit(0)),
+        )
         .filter(F.col("n_before") < F.col("target"))
-        .withColumn("whole", F.col("n_before") + F.col("n_bucket") <= F.col("target"))
-        .select("class", "bucket", "n_before", "target", "whole")
+        .select("class", "bucket", "n_before", "target")
     )
     # At most 2 * 2**bucket_bits rows, whatever the data size.
     cuts = broadcast_bounded(cuts, 2 * 2**bucket_bits)
 
-    chosen = hashed.join(cuts, ["class", "bucket"])
-    whole = chosen.filter(F.col("whole")).withColumn("take", F.col("copies"))
-    edge = chosen.filter(~F.col("whole"))
-    in_edge = Window.partitionBy("class", "bucket").orderBy("h", *cols)
-    edge = (
-        edge.withColumn(
-            "copies_before",
-            F.coalesce(F.sum("copies").over(in_edge.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
-        .withColumn(
-            "take",
-            F.least(
-                F.col("copies"),
-                F.col("target") - F.col("n_before") - F.col("copies_before"),
-            ),
-        )
-        .drop("copies_before")
-    )
-    taken = whole.unionByName(edge).filter(F.col("take") > 0).select(*cols, "class", "take")
-    return repeat_rows(taken, "take")
+    # Identical rows collapse to one row with a copy count, then only kept buckets remain.
+    distinct = classed.groupBy("class", "bucket", "h", *cols).agg(F.count(F.lit(1)).alias("copies"))
+    chosen = distinct.join(cuts, ["class", "bucket"])
+    in_bucket = Window.partitionBy("class", "bucket").orderBy("h", *cols).rowsBetween(Window.unboundedPreceding, -1)
+    taken = chosen.withColumn(
+        "take",
+        F.least(
+            F.col("copies"),
+            F.col("target") - F.col("n_before") - F.coalesce(F.sum("copies").over(in_bucket), F.lit(0)),
+        ),
+    ).filter(F.col("take") > 0)
+    return repeat_rows(taken.select(*cols, "class", "take"), "take")
 
 
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:

@@ -61,3 +61,12 @@ def test_top_grams_rank_by_count_then_code_point(spark):
     top = lang_ops.top_grams(lang_ops.flatten_profiles(profiles), k=2).orderBy("rank").collect()
     assert [(r.rank, r.gram) for r in top] == [(1, "a"), (2, "b")]
     assert abs(top[0].share - 5 / 11) < 1e-12
+
+
+def test_two_step_choice_for_many_languages_agrees(spark, small_dir, monkeypatch):
+    from parley.plans.language import detect_language
+
+    single = {r.sample_id: r.detected for r in detect_language(spark, small_dir).collect()}
+    monkeypatch.setattr(lang_ops, "SINGLE_PASS_LANGUAGES", 0)
+    two_step = {r.sample_id: r.detected for r in detect_language(spark, small_dir).collect()}
+    assert single == two_step
