@@ -193,20 +193,24 @@ def records_from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
-def lower_median_offsets(records: DataFrame) -> DataFrame:
+def lower_median_offsets(records: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Per partition, the offset at 0-based position ``floor((n - 1) / 2)`` of its sorted offsets.
 
-    Exact and without sorting a whole partition in one task: a rank is taken
-    only among offsets near an approximate median, bracketed by counts.
+    Exact, without sorting a whole partition in one task: an approximate
+    quantile sketch (rank error at most ``n / accuracy``) brackets the median
+    tightly, counts give the rank of the bracket's start, and only offsets
+    inside the bracket are ranked.
     """
+    margin = 3.0 / accuracy
     stats = records.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("offset", [0.45, 0.55], 1000).alias("q"),
+        F.percentile_approx("offset", [0.5 - margin, 0.5 + margin], accuracy).alias("q"),
     )
     target = F.floor((F.col("n") - 1) / 2) + 1  # 1-based rank of the wanted offset
     stats = stats.select(
         "partition", target.alias("rank"), F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi")
     )
+    # One row per topic partition.
     joined = records.select("partition", "offset").join(F.broadcast(stats), "partition")
     below = joined.groupBy("partition").agg(F.count_if(F.col("offset") < F.col("lo")).alias("n_below"))
     window_rows = joined.filter((F.col("offset") >= F.col("lo")) & (F.col("offset") <= F.col("hi")))

@@ -142,7 +142,7 @@ def fit_model(
     out = run_dir(spark, "sentiment_model")
     balanced = _balanced(spark, base_dir, out)
     for row in reject_summary(balanced).collect():
-        log.info("balanced rows %s: %d", row.outcome, row.n_rows)
+        print(f"balanced rows {row.outcome}: {row.n_rows}")
     examples = training.labelled_examples(balanced, settings)
     model = training.fit(spread(examples.filter(F.col("split") == "train")), settings)
     training.save_model(spark, model, out, settings)
@@ -165,9 +165,7 @@ def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     settings = training.BoostSettings()
     corpus = table(spark, base_dir, "labelled_messages")
     counts = count_classes(corpus).first()
-    log.info(
-        "corpus rows: %d total, %d positive, %d negative", counts.n_total, counts.n_positive, counts.n_negative
-    )
+    print(f"corpus rows: {counts.n_total} total, {counts.n_positive} positive, {counts.n_negative} negative")
     path, examples = fit_model(spark, base_dir, settings)
     model, _ = training.load_model(spark, path)
     scored = model.transform(examples)

@@ -149,7 +149,7 @@ def train_then_enrich_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     path, examples = fit_model(spark, base_dir)
     model, settings = training.load_model(spark, path)
     for row in training.evaluation_report(model.transform(examples)).collect():
-        log.info("training report: %s", row.asDict())
+        print(f"training report: {row.asDict()}")
     weights = _materialized(spark, shipped_weights(spark, base_dir), "train_then_enrich_stream")
 
     def with_model(batch: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ On a cluster the shared folder is the one the session names in
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -41,19 +40,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for ``job``, reused across runs (for tables that are replaced)."""
     return f"{shared_dir(spark)}/parley/{job}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few checks that list a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the session uses."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-__all__ = ["shared_dir", "run_dir", "job_dir", "exists", "local_path", "os"]

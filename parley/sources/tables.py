@@ -141,3 +141,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_corpus_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a labelled corpus stored as JSON lines, with an explicit schema."""
     return spark.read.schema(schema or LABELLED_MESSAGES).json(path)
+
+
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """Read language profiles stored as JSON, one object per line or file.
+
+    The schema is given: inferring it would turn every gram into a column.
+    """
+    return spark.read.schema(LANG_PROFILES).json(path)

@@ -83,3 +83,31 @@ def test_replay_starts_at_given_offsets(spark, small_dir, tmp_path):
     )
     assert out.count() == expected.count()
     assert out.filter((F.col("partition") == 0) & (F.col("offset") < 10)).count() == 0
+
+
+def test_hourly_counts_resume_from_their_state(spark, small_dir, tmp_path):
+    from parley.plans.streams import hourly_counts
+    from parley.streaming.runner import complete_state, latest_state
+    from parley.sources.topic import read_stream
+
+    all_files = str(tmp_path / "all")
+    names = split_topic(spark, small_dir, all_files)
+    source_dir = str(tmp_path / "source")
+    os.makedirs(source_dir)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = read_stream(spark, TopicSource(path=source_dir))
+        until_done(complete_state(hourly_counts(stream), out, checkpoint))
+
+    for name in names[:1]:
+        shutil.copy(os.path.join(all_files, name), source_dir)
+    run()
+    for name in names[1:]:
+        shutil.copy(os.path.join(all_files, name), source_dir)
+    run()
+    resumed = latest_state(spark, out).groupBy("window_start").agg(F.sum("n").alias("n"))
+    batch = hourly_counts(read_table(spark, small_dir, "topic_records")).groupBy("window_start").agg(
+        F.sum("n").alias("n")
+    )
+    assert resumed.exceptAll(batch).count() == 0 and batch.exceptAll(resumed).count() == 0
