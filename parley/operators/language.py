@@ -139,8 +139,11 @@ def learn_profiles_flat(samples: DataFrame, lang_col: str = "lang", text_col: st
     freq = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("freq")).withColumn(
         "n", F.char_length("gram").cast("int")
     )
+    # One row per language and gram length: joined by broadcast, never by a shuffle on so few keys.
     totals = freq.groupBy("lang", "n").agg(F.sum("freq").alias("total"))
-    return freq.join(totals, ["lang", "n"]).select("lang", "gram", "n", "freq", F.col("total").cast("bigint"))
+    return freq.join(broadcast_if_small(totals), ["lang", "n"]).select(
+        "lang", "gram", "n", "freq", F.col("total").cast("bigint")
+    )
 
 
 def profiles_from_flat(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parley.functions.labels import in_any_class, numeric_label
 from parley.functions.text import LABEL_WORDS, NUM_FEATURES, token_buckets, tokenize
 from parley.operators.trees import Ensemble, bucket_feature, load_ensemble, margin, predict_class
+from parley.session import run_dir
 from parley.sources.tables import read_table
 
 SCORE_BUCKETS = "_score_buckets"
@@ -56,3 +57,14 @@ def usable_labelled(corpus: DataFrame) -> DataFrame:
     return corpus.filter(F.col("message").isNotNull() & in_any_class(F.col("isPositive"))).withColumn(
         "label", numeric_label(F.col("isPositive"))
     )
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    For small derived tables used several times (a size check, a broadcast,
+    every micro-batch): they are computed once, and the lineage is cut.
+    """
+    path = run_dir(spark, job) + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -17,7 +17,7 @@ from parley.operators import language as lang_ops
 from parley.operators.messages import record_texts
 from parley.operators.util import spread
 from parley.plans import sql_parts
-from parley.plans.common import table
+from parley.plans.common import materialize, table
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
 from parley.sources.tables import LANG_PROFILES
@@ -74,8 +74,9 @@ def evaluate_language_detection(spark: SparkSession, base_dir: str) -> DataFrame
     """Learn from even sample ids, detect odd ones, and report accuracy per language."""
     rows = spread(samples(spark, base_dir))
     learned = lang_ops.learn_profiles_flat(rows.filter(F.pmod(F.col("sample_id"), F.lit(2)) == 0))
+    weights = materialize(spark, lang_ops.profile_weights(learned), "evaluate_language_detection")
     held_out = rows.filter((F.pmod(F.col("sample_id"), F.lit(2)) == 1) & F.col("lang").isNotNull())
-    detected = lang_ops.detect(held_out, lang_ops.profile_weights(learned), ["sample_id", "lang"], "text", "detected")
+    detected = lang_ops.detect(held_out, weights, ["sample_id", "lang"], "text", "detected")
     return detected.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("detected") == F.col("lang")).alias("n_correct")
     ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))

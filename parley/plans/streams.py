@@ -23,7 +23,7 @@ from parley.operators.trees import Ensemble
 from parley.plans import language as language_sql
 from parley.plans import sql_parts
 from parley.plans import topic as topic_sql
-from parley.plans.common import saved_ensemble, table, with_sentiment
+from parley.plans.common import materialize, saved_ensemble, table, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.plans.topic import RECORD_KEY, enrich
 from parley.session import run_dir
@@ -128,19 +128,12 @@ def run_enrichment(
 
 
 def enrich_message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    weights = _materialized(spark, shipped_weights(spark, base_dir), "enrich_message_stream")
+    weights = materialize(spark, shipped_weights(spark, base_dir), "enrich_message_stream")
     out, checkpoint = _folders(spark, "enrich_message_stream")
     until_done(run_enrichment(spark, stored_topic(spark, base_dir), out, checkpoint, weights, saved_ensemble(spark, base_dir)))
     return read_batches(spark, out)
 
 
-def _materialized(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write a small table once and read it back, so every micro-batch reuses it."""
-    path = run_dir(spark, job) + "/table"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def train_then_enrich_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the sentiment model from the corpus, print its report, then enrich the stream with it."""
     from parley.plans.model import fit_model
@@ -150,7 +143,7 @@ def train_then_enrich_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     model, settings = training.load_model(spark, path)
     for row in training.evaluation_report(model.transform(examples)).collect():
         print(f"training report: {row.asDict()}")
-    weights = _materialized(spark, shipped_weights(spark, base_dir), "train_then_enrich_stream")
+    weights = materialize(spark, shipped_weights(spark, base_dir), "train_then_enrich_stream")
 
     def with_model(batch: DataFrame) -> DataFrame:
         langs = lang_ops.detect(batch.select(*RECORD_KEY, "text"), weights, RECORD_KEY, "text")
@@ -179,7 +172,7 @@ def train_then_enrich_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def tag_stream_with_learned_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learn profiles from the tagged samples first, then tag every streamed record."""
     learned = lang_ops.learn_profiles_flat(table(spark, base_dir, "lang_samples"))
-    weights = _materialized(spark, lang_ops.profile_weights(learned), "learned_profile_weights")
+    weights = materialize(spark, lang_ops.profile_weights(learned), "learned_profile_weights")
     texts = msg_ops.record_texts(read_stream(spark, stored_topic(spark, base_dir)))
     out, checkpoint = _folders(spark, "tag_stream_with_learned_profiles")
     until_done(per_batch(texts, lambda b: lang_ops.detect(b, weights, RECORD_KEY, "text"), out, checkpoint))
@@ -196,7 +189,7 @@ def language_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     (replayed batches replace theirs), and the running totals are the sum over
     all batch folders.
     """
-    weights = _materialized(spark, shipped_weights(spark, base_dir), "language_counts_stream")
+    weights = materialize(spark, shipped_weights(spark, base_dir), "language_counts_stream")
     texts = msg_ops.record_texts(read_stream(spark, stored_topic(spark, base_dir)))
 
     def batch_counts(batch: DataFrame) -> DataFrame:
