@@ -13,7 +13,7 @@ from parley.operators import messages as msg_ops
 from parley.operators.trees import Ensemble
 from parley.operators.util import spread
 from parley.plans import sql_parts
-from parley.plans.common import saved_ensemble, table, with_sentiment
+from parley.plans.common import saved_ensemble, table, usable_labelled, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
@@ -113,6 +113,33 @@ def daily_sentiment_by_language(spark: SparkSession, base_dir: str) -> DataFrame
     return per.withColumn("positive_share", F.col("n_positive") / F.col("n_messages"))
 
 
+def model_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day of message time, the saved model's positive share against the corpus's.
+
+    A model scoring far more (or fewer) messages positive than the share of
+    positive labels it was trained on is a sign that the messages have
+    drifted from the corpus. The corpus share is one number, computed by one
+    global aggregation.
+    """
+    usable = usable_labelled(table(spark, base_dir, "labelled_messages"))
+    corpus_share = usable.agg(F.avg(F.col("label").cast("double")).alias("s")).first().s
+    scored = scored_records(spark, base_dir).filter(F.col("date").isNotNull() & F.col("text").isNotNull())
+    dated = scored.withColumn("day", F.date_from_unix_date(F.floor(F.col("date") / 86400).cast("int")))
+    per_day = dated.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("sentiment") == 1.0).alias("n_positive")
+    )
+    share = F.col("n_positive") / F.col("n_messages")
+    corpus = F.lit(corpus_share).cast("double")
+    return per_day.select(
+        "day",
+        "n_messages",
+        "n_positive",
+        share.alias("positive_share"),
+        corpus.alias("corpus_positive_share"),
+        (share - corpus).alias("drift"),
+    )
+
+
 def enrich(decoded: DataFrame, weights: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Decoded records plus ``lang`` and ``sentiment``; works on a batch or a micro-batch.
 
@@ -250,3 +277,19 @@ SELECT f.text, f.user_full_name, f.from_username, f.date, f.chat_title, f.chat_n
        coalesce(d.lang, 'unknown') AS lang, p.prediction AS sentiment
 FROM fields f LEFT JOIN detected d USING (text) LEFT JOIN predicted p USING (text)
 """
+
+MODEL_DRIFT_BY_DAY_SQL = f"""WITH RECURSIVE {_SCORED_RECORDS},
+corpus AS (
+  SELECT avg(CASE WHEN lower("isPositive") = 'true' THEN 1.0 ELSE 0.0 END) AS share FROM labelled_messages
+  WHERE message IS NOT NULL
+    AND (coalesce(contains("isPositive", 'true'), false) OR coalesce(contains("isPositive", 'false'), false))
+),
+per_day AS (
+  SELECT (DATE '1970-01-01' + floor(date / 86400)::INTEGER) AS day, count(*) AS n_messages,
+         count(*) FILTER (WHERE sentiment = 1.0) AS n_positive
+  FROM scored WHERE date IS NOT NULL AND text IS NOT NULL GROUP BY 1
+)
+SELECT day, n_messages, n_positive, n_positive / n_messages AS positive_share, corpus.share AS corpus_positive_share,
+       n_positive / n_messages - corpus.share AS drift
+FROM per_day, corpus
+"""

@@ -56,6 +56,7 @@ MODEL_CASES = [
     (topic.sentiment_by_language, topic.SENTIMENT_BY_LANGUAGE_SQL),
     (topic.daily_sentiment_by_language, topic.DAILY_SENTIMENT_BY_LANGUAGE_SQL),
     (topic.enrich_message_batch, topic.ENRICH_MESSAGE_BATCH_SQL),
+    (topic.model_drift_by_day, topic.MODEL_DRIFT_BY_DAY_SQL),
     (chats.score_chat_history, chats.SCORE_CHAT_HISTORY_SQL),
     (streams.score_sentiment_stream, streams.SCORE_SENTIMENT_STREAM_SQL),
     (streams.enrich_message_stream, topic.ENRICH_MESSAGE_BATCH_SQL),
