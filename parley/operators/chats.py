@@ -88,7 +88,9 @@ def with_previous_max(
         blocked = df.withColumn("_block", F.lit(0.0))
     else:
         probs = [i / n_blocks for i in range(1, n_blocks)]
-        cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (10 * n_blocks))))
+        # Blocks within about a quarter of their target size are good enough, and
+        # a coarser sketch keeps its memory small.
+        cuts = sorted(set(df.approxQuantile(order_col, probs, min(0.01, 0.25 / n_blocks))))
         splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
         bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol="_block", handleInvalid="keep")
         blocked = bucketizer.transform(df.withColumn("_order", F.col(order_col).cast("double"))).drop("_order")

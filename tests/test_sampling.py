@@ -91,3 +91,18 @@ def test_split_is_stable_per_id_and_near_seventy_percent(spark):
     assert 0.68 < share < 0.72
     again = ids.repartition(5).select("id", split_column("id").alias("split2"))
     assert split.join(again, "id").filter(F.col("split") != F.col("split2")).count() == 0
+
+
+def test_previous_max_over_several_blocks_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from parley.operators.chats import with_previous_max
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") * 3).alias("k"), F.pmod(F.col("id") * 7919, F.lit(1000)).alias("v")
+    )
+    blocked = with_previous_max(df, "k", "v", "prev", rows_per_block=400)
+    plain = df.withColumn(
+        "prev", F.max("v").over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, -1))
+    )
+    assert blocked.exceptAll(plain).count() == 0 and plain.exceptAll(blocked).count() == 0
