@@ -35,13 +35,13 @@ log = logging.getLogger(__name__)
 
 def _scored_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable labelled rows with ``label``, the evaluation ``split`` and the saved model's ``prediction``."""
-    rows = usable_labelled(table(spark, base_dir, "labelled_messages")).withColumn("split", id_split())
+    rows = usable_labelled(spread(table(spark, base_dir, "labelled_messages"))).withColumn("split", id_split())
     return with_sentiment(rows, saved_ensemble(spark, base_dir), "message", "prediction")
 
 
 def predict_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The saved model's class for every labelled row; null for a null message."""
-    rows = table(spark, base_dir, "labelled_messages").select("id", "message")
+    rows = spread(table(spark, base_dir, "labelled_messages").select("id", "message"))
     return with_sentiment(rows, saved_ensemble(spark, base_dir), "message", "prediction").select("id", "prediction")
 
 
