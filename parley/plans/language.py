@@ -267,3 +267,49 @@ totals AS (SELECT chat_id, sum(n) AS n_messages FROM per GROUP BY chat_id)
 SELECT t.chat_id, t.n_messages, m.lang AS main_lang, m.n / t.n_messages AS main_share
 FROM totals t LEFT JOIN main m USING (chat_id)
 """
+
+_PROFILE_FROM_COUNTS = """
+maps AS (
+  SELECT lang, map(list(gram ORDER BY gram), list(freq ORDER BY gram)) AS freq,
+         coalesce(sum(freq) FILTER (WHERE length(gram) = 1), 0) AS t1,
+         coalesce(sum(freq) FILTER (WHERE length(gram) = 2), 0) AS t2,
+         coalesce(sum(freq) FILTER (WHERE length(gram) = 3), 0) AS t3
+  FROM counts GROUP BY lang
+)"""
+
+BUILD_LANGUAGE_PROFILES_SQL = f"""
+WITH tagged AS (SELECT lang, text FROM lang_samples WHERE lang IS NOT NULL AND text IS NOT NULL),
+grams AS (SELECT lang, unnest({sql_parts.grams_expr('text')}) AS gram FROM tagged),
+counts AS (SELECT lang, gram, count(*) AS freq FROM grams GROUP BY lang, gram),
+{_PROFILE_FROM_COUNTS}
+SELECT l.lang AS name, coalesce(m.freq, MAP {{}}::MAP(VARCHAR, BIGINT)) AS freq,
+       [coalesce(m.t1, 0), coalesce(m.t2, 0), coalesce(m.t3, 0)]::BIGINT[] AS n_words
+FROM (SELECT DISTINCT lang FROM tagged) l LEFT JOIN maps m USING (lang)
+"""
+
+MERGE_PROFILE_COUNTS_SQL = f"""
+WITH tagged AS (SELECT lang, text FROM lang_samples WHERE lang IS NOT NULL AND text IS NOT NULL),
+new_grams AS (SELECT lang, unnest({sql_parts.grams_expr('text')}) AS gram FROM tagged),
+new_counts AS (SELECT lang, gram, count(*) AS freq FROM new_grams GROUP BY lang, gram),
+old_counts AS (
+  SELECT name AS lang, unnest(map_keys(freq)) AS gram, unnest(map_values(freq)) AS freq FROM lang_profiles
+),
+counts AS (
+  SELECT lang, gram, sum(freq)::BIGINT AS freq
+  FROM (SELECT * FROM old_counts UNION ALL SELECT * FROM new_counts) GROUP BY lang, gram
+),
+{_PROFILE_FROM_COUNTS},
+totals AS (
+  SELECT lang, sum(t1)::BIGINT AS t1, sum(t2)::BIGINT AS t2, sum(t3)::BIGINT AS t3 FROM (
+    SELECT name AS lang, coalesce(n_words[1], 0) AS t1, coalesce(n_words[2], 0) AS t2, coalesce(n_words[3], 0) AS t3
+    FROM lang_profiles
+    UNION ALL
+    SELECT lang,
+           count(*) FILTER (WHERE length(gram) = 1), count(*) FILTER (WHERE length(gram) = 2),
+           count(*) FILTER (WHERE length(gram) = 3)
+    FROM new_grams GROUP BY lang
+  ) GROUP BY lang
+)
+SELECT t.lang AS name, coalesce(m.freq, MAP {{}}::MAP(VARCHAR, BIGINT)) AS freq, [t.t1, t.t2, t.t3] AS n_words
+FROM totals t LEFT JOIN maps m USING (lang)
+"""

@@ -28,6 +28,8 @@ CASES = [
     (language.detect_message_language, language.DETECT_MESSAGE_LANGUAGE_SQL),
     (language.unknown_language_report, language.UNKNOWN_LANGUAGE_REPORT_SQL),
     (language.chat_languages, language.CHAT_LANGUAGES_SQL),
+    (language.build_language_profiles, language.BUILD_LANGUAGE_PROFILES_SQL),
+    (language.merge_profile_counts, language.MERGE_PROFILE_COUNTS_SQL),
     (topic.decode_topic_records, topic.DECODE_TOPIC_RECORDS_SQL),
     (topic.quarantine_bad_records, topic.QUARANTINE_BAD_RECORDS_SQL),
     (topic.dedupe_retried_records, topic.DEDUPE_RETRIED_RECORDS_SQL),
