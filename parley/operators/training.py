@@ -10,7 +10,6 @@ grouped aggregation per split.
 from __future__ import annotations
 
 import json
-import logging
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -22,8 +21,6 @@ from parley.functions.text import LABEL_WORDS, NUM_FEATURES
 from parley.operators.features import with_feature_vector
 from parley.operators.sampling import balance_classes, split_column, with_reject_reason
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class FeatureSettings:

@@ -7,7 +7,6 @@ stage followed by a small grouped aggregation.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from parley.operators import training
 from parley.operators.corpus import class_counts as count_classes
 from parley.operators.sampling import balance_classes, reject_summary, with_reject_reason
 from parley.operators.trees import (
-    bucket_feature,
     feature_importances as importances,
     flat_nodes,
     load_ensemble,
@@ -30,8 +28,6 @@ from parley.plans import sql_parts
 from parley.plans.common import id_split, saved_ensemble, table, usable_labelled, with_sentiment
 from parley.session import run_dir
 
-log = logging.getLogger(__name__)
-
 
 def _scored_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable labelled rows with ``label``, the evaluation ``split`` and the saved model's ``prediction``."""

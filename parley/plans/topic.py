@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
 
-log = logging.getLogger(__name__)
 
 RECORD_KEY = ["partition", "offset"]
 

@@ -101,3 +101,12 @@ def test_record_keys_are_stable_and_distinct(spark):
     keys = [r.key for r in msg_ops.updates_to_records(updates).collect()]
     assert keys[0] == keys[2] != keys[1]
     assert all(len(k) == 36 for k in keys)
+
+
+def test_hot_retried_key_keeps_its_earliest_copy(spark):
+    # Made-up topic where one key is retried a thousand times.
+    values = [("hot", "v")] * 1000 + [("cold", "w")]
+    recs = records(spark, values).withColumn("timestamp", F.timestamp_seconds(F.lit(5000) - F.col("offset")))
+    kept = msg_ops.dedupe_retries(recs.repartition(8)).collect()
+    by_key = {r.key_text: r.offset for r in kept}
+    assert by_key == {"hot": 999, "cold": 1000}

@@ -106,3 +106,11 @@ def test_previous_max_over_several_blocks_matches_a_plain_window(spark):
         "prev", F.max("v").over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, -1))
     )
     assert blocked.exceptAll(plain).count() == 0 and plain.exceptAll(blocked).count() == 0
+
+
+def test_repeat_rows_in_chunks(spark):
+    from parley.operators.sampling import repeat_rows
+
+    df = spark.createDataFrame([("a", 10), ("b", 3), ("c", 1)], "k string, n long")
+    got = Counter(r.k for r in repeat_rows(df, "n", chunk=3).collect())
+    assert got == {"a": 10, "b": 3, "c": 1}
