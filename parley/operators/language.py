@@ -7,11 +7,12 @@ this ranks languages as a smoothed naive Bayes score does, but grams a
 language has never seen add nothing, so an inner join finds all the terms.
 Integer weights make the sums exact and independent of addition order.
 
-Detection explodes each text into gram occurrences, joins them with the
-weight table (broadcast after a size check; profiles do not grow with the
-data), sums per (row, language) with map-side partial aggregation, and keeps
-the best language per row: highest score, ties to the smallest code. Rows
-without any matching gram get ``unknown``.
+Detection explodes each text into gram occurrences and joins them with the
+weight table, pivoted to one row per gram and one weight column per language
+(broadcast after a size check; profiles do not grow with the data), so the
+join never fans out. One aggregation keyed by row sums every language with
+map-side partial aggregation and keeps the best: highest score, ties to the
+smallest code. Rows without any matching gram get ``unknown``.
 """
 
 from __future__ import annotations
@@ -102,15 +103,18 @@ def detect(
     rank = F.lit(len(codes)) - F.array_position(code_array, F.col("lang"))
     candidates = weights.select("gram", rank.cast("long").alias("_rank"), F.col("weight").alias("_w"))
     grams = gram_occurrences(df, keys, text_col)
-    joined = grams.join(broadcast_if_small(candidates), "gram", "left")
     if 0 < len(codes) <= SINGLE_PASS_LANGUAGES:
-        # One aggregation keyed by row: a running sum per language, then the best packed score.
-        sums = joined.groupBy(*keys).agg(
-            *[F.sum(F.when(F.col("_rank") == r, F.col("_w"))).alias(f"_s{r}") for r in range(len(codes))]
+        # One row per gram with a weight column per language: the join does not fan out, and
+        # one aggregation keyed by row sums every language, then keeps the best packed score.
+        wide = candidates.groupBy("gram").agg(
+            *[F.max(F.when(F.col("_rank") == r, F.col("_w"))).alias(f"_w{r}") for r in range(len(codes))]
         )
+        joined = grams.join(broadcast_if_small(wide), "gram", "left")
+        sums = joined.groupBy(*keys).agg(*[F.sum(f"_w{r}").alias(f"_s{r}") for r in range(len(codes))])
         packed = [F.shiftleft(F.col(f"_s{r}"), RANK_BITS) + F.lit(r) for r in range(len(codes))]
         best = sums.select(*keys, (F.greatest(*packed) if len(packed) > 1 else packed[0]).alias("_best"))
     else:
+        joined = grams.join(broadcast_if_small(candidates), "gram", "left")
         scores = joined.groupBy(*keys, "_rank").agg(F.sum("_w").alias("_score"))
         packed_score = F.shiftleft(F.col("_score"), RANK_BITS) + F.col("_rank")
         best = scores.groupBy(*keys).agg(F.max(packed_score).alias("_best"))
