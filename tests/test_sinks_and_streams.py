@@ -111,3 +111,29 @@ def test_hourly_counts_resume_from_their_state(spark, small_dir, tmp_path):
         F.sum("n").alias("n")
     )
     assert resumed.exceptAll(batch).count() == 0 and batch.exceptAll(resumed).count() == 0
+
+
+def test_per_batch_enrichment_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
+    from parley.plans.common import saved_ensemble
+    from parley.plans.language import shipped_weights
+    from parley.plans.streams import run_enrichment
+
+    all_files = str(tmp_path / "all")
+    names = split_topic(spark, small_dir, all_files)
+    source_dir = str(tmp_path / "source")
+    os.makedirs(source_dir)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    weights, ensemble = shipped_weights(spark, small_dir), saved_ensemble(spark, small_dir)
+    for name in names[:2]:
+        shutil.copy(os.path.join(all_files, name), source_dir)
+    until_done(run_enrichment(spark, TopicSource(path=source_dir), out, checkpoint, weights, ensemble))
+    first = read_batches(spark, out).count()
+    for name in names[2:]:
+        shutil.copy(os.path.join(all_files, name), source_dir)
+    until_done(run_enrichment(spark, TopicSource(path=source_dir), out, checkpoint, weights, ensemble))
+    result = read_batches(spark, out)
+    total = read_table(spark, small_dir, "topic_records").count()
+    assert 0 < first < total and result.count() == total
+    assert set(result.columns) == {
+        "text", "user_full_name", "from_username", "date", "chat_title", "chat_name", "chat_id", "lang", "sentiment"
+    }
