@@ -123,6 +123,51 @@ def detect(
     return best.select(*keys, F.coalesce(found, F.lit(UNKNOWN)).alias(out_col))
 
 
+def detect_with_coverage(
+    df: DataFrame,
+    weights: DataFrame,
+    key_cols: Sequence[str],
+    text_col: str = "text",
+) -> DataFrame:
+    """``(keys..., lang, n_grams, n_matched)``: the detected language, the text's gram
+    occurrences, and how many of them the winning language's profile holds.
+
+    The same single aggregation as ``detect``, with a match count per language
+    beside each score; rows without a match get ``unknown`` and ``n_matched`` 0.
+    """
+    keys = list(key_cols)
+    codes = language_codes(weights)
+    n = len(codes)
+    if n == 0:
+        grams = gram_occurrences(df, keys, text_col)
+        return grams.groupBy(*keys).agg(
+            F.lit(UNKNOWN).alias("lang"), F.count("gram").alias("n_grams"), F.lit(0).cast("long").alias("n_matched")
+        )
+    code_array = F.array(*[F.lit(c) for c in codes])
+    rank = F.lit(n) - F.array_position(code_array, F.col("lang"))
+    candidates = weights.select("gram", rank.cast("long").alias("_rank"), F.col("weight").alias("_w"))
+    wide = candidates.groupBy("gram").agg(
+        *[F.max(F.when(F.col("_rank") == r, F.col("_w"))).alias(f"_w{r}") for r in range(n)]
+    )
+    joined = gram_occurrences(df, keys, text_col).join(broadcast_if_small(wide), "gram", "left")
+    sums = joined.groupBy(*keys).agg(
+        F.count("gram").alias("n_grams"),
+        *[F.sum(f"_w{r}").alias(f"_s{r}") for r in range(n)],
+        *[F.count(f"_w{r}").alias(f"_c{r}") for r in range(n)],
+    )
+    packed = [F.shiftleft(F.col(f"_s{r}"), RANK_BITS) + F.lit(r) for r in range(n)]
+    best = sums.withColumn("_best", F.greatest(*packed) if n > 1 else packed[0])
+    winner = F.pmod(F.col("_best"), F.lit(2**RANK_BITS)).cast("int")
+    matched = F.element_at(F.array(*[F.col(f"_c{r}") for r in range(n)]), winner + 1)
+    found = F.when(F.col("_best").isNotNull(), F.element_at(code_array, (F.lit(n) - winner).cast("int")))
+    return best.select(
+        *keys,
+        F.coalesce(found, F.lit(UNKNOWN)).alias("lang"),
+        "n_grams",
+        F.coalesce(F.when(F.col("_best").isNotNull(), matched), F.lit(0)).cast("long").alias("n_matched"),
+    )
+
+
 def gram_counts(df: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFrame:
     """``(keys..., gram, n, count)``: occurrences of each gram per row; rows without letters give none."""
     grams = df.select(*key_cols, F.explode(char_grams(F.col(text_col))).alias("gram"))

@@ -150,6 +150,24 @@ def chat_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def profile_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per detected language, how much of its messages' text its profile covers.
+
+    For every topic message detected as a language, count the gram
+    occurrences of its text and those present in that language's profile.
+    A falling share signals that the messages use words the profiles have
+    not seen, and that the profiles need relearning.
+    """
+    texts = record_texts(_topic(spark, base_dir))
+    detected = lang_ops.detect_with_coverage(texts, shipped_weights(spark, base_dir), ["partition", "offset"], "text")
+    per_lang = detected.filter(F.col("lang") != lang_ops.UNKNOWN).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum("n_grams").alias("n_grams"),
+        F.sum("n_matched").alias("n_matched"),
+    )
+    return per_lang.withColumn("coverage", F.col("n_matched") / F.col("n_grams"))
+
+
 # Reference SQL (DuckDB, over the tables as views under their names) -------------
 
 _RECORD_TEXTS = """
@@ -313,3 +331,17 @@ totals AS (
 SELECT t.lang AS name, coalesce(m.freq, MAP {{}}::MAP(VARCHAR, BIGINT)) AS freq, [t.t1, t.t2, t.t3] AS n_words
 FROM totals t LEFT JOIN maps m USING (lang)
 """
+
+PROFILE_COVERAGE_SQL = f"""WITH {sql_parts.PROFILE_WEIGHTS},
+{_RECORD_TEXTS},
+{sql_parts.detect_ctes('texts', _KEY)},
+matched AS (
+  SELECT g."partition", g."offset", count(*) AS n_grams, count(w.weight) AS n_matched
+  FROM det_grams g JOIN detected d USING ({_KEY})
+  LEFT JOIN weights w ON w.gram = g.gram AND w.lang = d.lang
+  GROUP BY g."partition", g."offset"
+)
+SELECT d.lang, count(*) AS n_messages, sum(m.n_grams) AS n_grams, sum(m.n_matched) AS n_matched,
+       sum(m.n_matched) / sum(m.n_grams) AS coverage
+FROM detected d JOIN matched m USING ({_KEY}) WHERE d.lang <> 'unknown' GROUP BY d.lang
+"""

@@ -28,6 +28,7 @@ CASES = [
     (language.detect_message_language, language.DETECT_MESSAGE_LANGUAGE_SQL),
     (language.unknown_language_report, language.UNKNOWN_LANGUAGE_REPORT_SQL),
     (language.chat_languages, language.CHAT_LANGUAGES_SQL),
+    (language.profile_coverage, language.PROFILE_COVERAGE_SQL),
     (language.build_language_profiles, language.BUILD_LANGUAGE_PROFILES_SQL),
     (language.merge_profile_counts, language.MERGE_PROFILE_COUNTS_SQL),
     (topic.decode_topic_records, topic.DECODE_TOPIC_RECORDS_SQL),
