@@ -58,9 +58,12 @@ def chat_update_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_chat_history(spark: SparkSession, base_dir: str, table_name: str = "chat_history_scores") -> DataFrame:
-    """Language and sentiment of every distinct message update, written as a replaceable table."""
-    once = chat_ops.distinct_message_updates(updates(spark, base_dir))
-    rows = spread(once).select(
+    """Language and sentiment of every distinct message update, written as a replaceable table.
+
+    Redelivered copies are identical, so they need no separate dedupe: they
+    score alike and collapse in the detection aggregation, keyed by update.
+    """
+    rows = spread(msg_ops.message_updates(updates(spark, base_dir))).select(
         "update_id",
         F.col("message.chat.id").alias("chat_id"),
         F.timestamp_seconds(F.col("message.date")).alias("date"),
