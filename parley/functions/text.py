@@ -1,7 +1,7 @@
 """Text cleaning, tokenising and feature hashing as Spark column expressions.
 
 Everything here is a plain ``Column -> Column`` function, so the same
-expressions serve batch jobs, streams and SQL oracles, and stay inside the JVM.
+expressions serve batch jobs and streams alike, and stay inside the JVM.
 """
 
 from __future__ import annotations
