@@ -77,6 +77,27 @@ def score_chat_history(spark: SparkSession, base_dir: str, table_name: str = "ch
     return replace_table(spark, out, table_name, job_dir(spark, "history_tables"))
 
 
+def sentiment_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sender: distinct message updates, those with text, and the share the saved model scores positive.
+
+    Redelivered copies are counted once through exact distinct counts of
+    update ids, which Spark spreads over (sender, update) pairs before
+    counting, so a very active sender does not land in one task.
+    """
+    rows = spread(msg_ops.message_updates(updates(spark, base_dir))).select(
+        "update_id", F.col("message.from.id").alias("sender_id"), F.col("message.text").alias("text")
+    )
+    scored = with_sentiment(rows, saved_ensemble(spark, base_dir), "text", "sentiment")
+    per_sender = scored.groupBy("sender_id").agg(
+        F.count_distinct("update_id").alias("n_messages"),
+        F.count_distinct(F.when(F.col("sentiment").isNotNull(), F.col("update_id"))).alias("n_scored"),
+        F.count_distinct(F.when(F.col("sentiment") == 1.0, F.col("update_id"))).alias("n_positive"),
+    )
+    return per_sender.withColumn(
+        "positive_share", F.try_divide(F.col("n_positive").cast("double"), F.col("n_scored"))
+    )
+
+
 def publish_stream(updates_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Publish a stream of raw updates as keyed JSON records into a folder, exactly once.
 
@@ -165,3 +186,18 @@ texts AS (SELECT DISTINCT text FROM rows WHERE text IS NOT NULL),
 SELECT r.update_id, r.chat_id, r.date, coalesce(d.lang, 'unknown') AS lang, p.prediction AS sentiment
 FROM rows r LEFT JOIN detected d USING (text) LEFT JOIN predicted p USING (text)
 """
+
+SENTIMENT_BY_SENDER_SQL = f"""WITH RECURSIVE
+once AS (SELECT DISTINCT update_id, message."from".id AS sender_id, message.text AS text FROM chat_updates
+         WHERE message IS NOT NULL),
+texts AS (SELECT DISTINCT text FROM once WHERE text IS NOT NULL),
+{sql_parts.tree_margin_ctes('texts', 'text')},
+scored AS (SELECT o.*, p.prediction AS sentiment FROM once o LEFT JOIN predicted p USING (text))
+SELECT sender_id, count(DISTINCT update_id) AS n_messages,
+       count(DISTINCT update_id) FILTER (WHERE sentiment IS NOT NULL) AS n_scored,
+       count(DISTINCT update_id) FILTER (WHERE sentiment = 1.0) AS n_positive,
+       CASE WHEN count(DISTINCT update_id) FILTER (WHERE sentiment IS NOT NULL) = 0 THEN NULL
+            ELSE (count(DISTINCT update_id) FILTER (WHERE sentiment = 1.0))
+                 / (count(DISTINCT update_id) FILTER (WHERE sentiment IS NOT NULL)) END AS positive_share
+FROM scored GROUP BY sender_id
+"""

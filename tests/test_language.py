@@ -70,3 +70,15 @@ def test_two_step_choice_for_many_languages_agrees(spark, small_dir, monkeypatch
     monkeypatch.setattr(lang_ops, "SINGLE_PASS_LANGUAGES", 0)
     two_step = {r.sample_id: r.detected for r in detect_language(spark, small_dir).collect()}
     assert single == two_step
+
+
+def test_profile_folder_round_trip(spark, tmp_path):
+    from parley.sources.tables import read_profiles
+
+    folder = tmp_path / "profiles"
+    folder.mkdir()
+    # Made-up profiles, one JSON object per file as profile folders store them.
+    (folder / "xx").write_text('{"freq":{"a":8," a":3,"ab ":1},"n_words":[8,3,1],"name":"xx"}')
+    (folder / "yy").write_text('{"freq":{},"n_words":[0,0,0],"name":"yy"}')
+    flat = {(r.lang, r.gram): (r.n, r.freq, r.total) for r in lang_ops.flatten_profiles(read_profiles(spark, str(folder))).collect()}
+    assert flat == {("xx", "a"): (1, 8, 8), ("xx", " a"): (2, 3, 3), ("xx", "ab "): (3, 1, 1)}

@@ -61,6 +61,7 @@ MODEL_CASES = [
     (topic.enrich_message_batch, topic.ENRICH_MESSAGE_BATCH_SQL),
     (topic.model_drift_by_day, topic.MODEL_DRIFT_BY_DAY_SQL),
     (chats.score_chat_history, chats.SCORE_CHAT_HISTORY_SQL),
+    (chats.sentiment_by_sender, chats.SENTIMENT_BY_SENDER_SQL),
     (streams.score_sentiment_stream, streams.SCORE_SENTIMENT_STREAM_SQL),
     (streams.enrich_message_stream, topic.ENRICH_MESSAGE_BATCH_SQL),
 ]

@@ -114,3 +114,17 @@ def test_repeat_rows_in_chunks(spark):
     df = spark.createDataFrame([("a", 10), ("b", 3), ("c", 1)], "k string, n long")
     got = Counter(r.k for r in repeat_rows(df, "n", chunk=3).collect())
     assert got == {"a": 10, "b": 3, "c": 1}
+
+
+def test_corpus_json_lines_read_with_the_given_schema(spark, tmp_path):
+    from parley.sources.tables import read_corpus_json
+
+    path = tmp_path / "corpus.json"
+    # Made-up corpus lines, with a boolean label, a text label and an unknown field.
+    path.write_text(
+        '{"id": 1, "message": "Це ДОБРЕ", "isPositive": true, "extra": 1}\n'
+        '{"id": 2, "message": null, "isPositive": "false"}\n'
+    )
+    rows = {r.id: r for r in read_corpus_json(spark, str(path)).collect()}
+    assert rows[1].isPositive == "true" and rows[2].message is None
+    assert class_counts(read_corpus_json(spark, str(path))).first().minority == 1
