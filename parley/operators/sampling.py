@@ -83,16 +83,21 @@ def balance_classes(
 
 
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
-    """Each row ``count_col`` times, without building one huge array for a hot row.
+    """Each row ``count_col`` times, spreading a hot row's copies over many tasks.
 
-    A row is first split into chunks of at most ``chunk`` copies, and each
-    chunk is generated on its own, so memory per row stays bounded.
+    A row is first split into chunks of at most ``chunk`` copies. The chunk
+    rows (one per chunk, not one per copy) are shuffled by row and chunk, so
+    the chunks of a row repeated a billion times land in different tasks,
+    and each task then generates only its own chunks' copies.
     """
     count = F.col(count_col).cast("long")
     n_chunks = F.ceil(count / F.lit(chunk)).cast("long")
     chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
+    # An explicit partition count: adaptive execution must not merge these small chunk rows back together.
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread_chunks = chunks.repartition(n_parts, F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
     size = F.least(F.lit(chunk).cast("long"), count - F.col("_chunk") * F.lit(chunk)).cast("int")
-    out = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
+    out = spread_chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
     return out.drop("_chunk", "_copy", count_col)
 
 

@@ -128,3 +128,13 @@ def test_corpus_json_lines_read_with_the_given_schema(spark, tmp_path):
     rows = {r.id: r for r in read_corpus_json(spark, str(path)).collect()}
     assert rows[1].isPositive == "true" and rows[2].message is None
     assert class_counts(read_corpus_json(spark, str(path))).first().minority == 1
+
+
+def test_hot_row_copies_are_generated_in_several_tasks(spark):
+    from parley.operators.sampling import repeat_rows
+
+    df = spark.createDataFrame([("hot", 200_000), ("cold", 2)], "k string, n long")
+    out = repeat_rows(df, "n", chunk=10_000).withColumn("task", F.spark_partition_id())
+    per_task = out.filter(F.col("k") == "hot").groupBy("task").count().collect()
+    assert sum(r["count"] for r in per_task) == 200_000
+    assert len(per_task) >= 3
