@@ -20,6 +20,7 @@ from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.features import with_feature_vector
 from parley.operators.trees import Ensemble
+from parley.operators.util import spread
 from parley.plans import language as language_sql
 from parley.plans import sql_parts
 from parley.plans import topic as topic_sql
@@ -29,6 +30,7 @@ from parley.plans.topic import RECORD_KEY, enrich
 from parley.session import run_dir
 from parley.sources.topic import TopicSource, read_stream
 from parley.streaming.runner import (
+    BATCH_COLUMN,
     append_files,
     complete_state,
     latest_state,
@@ -179,6 +181,41 @@ def tag_stream_with_learned_profiles(spark: SparkSession, base_dir: str) -> Data
     return read_batches(spark, out)
 
 
+def dedupe_retries_stream(
+    spark: SparkSession, source: TopicSource, out: str, checkpoint: str, available_now: bool = True
+) -> DataFrame:
+    """Drop producer retries from a topic stream: the first copy of each key is kept.
+
+    Each micro-batch keeps its earliest copy per key (timestamp, then
+    partition, then offset), drops keys that earlier batches already kept,
+    and writes both its records and its kept keys under its own batch id. A
+    replayed batch compares only with batches before it, so it rewrites the
+    same output. The kept-key table lives on disk beside the output.
+    """
+    keys_dir = f"{out}_keys"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = spread(batch)
+        first = msg_ops.dedupe_retries(records.select("key", "value", "partition", "offset", "timestamp"))
+        first = first.withColumn("_key", F.col("key_text"))
+        earlier = spark.read.parquet(keys_dir).filter(F.col(BATCH_COLUMN) < batch_id).select("_key")
+        first = first.join(earlier, "_key", "left_anti")
+        first.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        kept = spark.read.parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        kept.filter(F.col("_key").isNotNull()).select("_key").write.mode("overwrite").parquet(
+            f"{keys_dir}/{BATCH_COLUMN}={batch_id}"
+        )
+
+    # An empty key table before the first batch, so every batch can read the table.
+    spark.createDataFrame([], "_key string").write.mode("ignore").parquet(f"{keys_dir}/{BATCH_COLUMN}=-1")
+    stream = read_stream(spark, source)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    until_done(writer.start())
+    return read_batches(spark, out).drop("_key")
+
+
 # Running state -------------------------------------------------------------------
 
 

@@ -137,3 +137,18 @@ def test_per_batch_enrichment_restart_neither_loses_nor_repeats(spark, small_dir
     assert set(result.columns) == {
         "text", "user_full_name", "from_username", "date", "chat_title", "chat_name", "chat_id", "lang", "sentiment"
     }
+
+
+def test_streamed_retry_dedupe_equals_the_batch_result(spark, small_dir, tmp_path):
+    from parley.operators.messages import dedupe_retries
+    from parley.plans.streams import dedupe_retries_stream
+
+    folder = str(tmp_path / "topic")
+    records = read_table(spark, small_dir, "topic_records")
+    # Append-time order, several files read one per trigger, as a topic is read over time.
+    records.repartitionByRange(4, "timestamp").write.parquet(folder)
+    source = TopicSource(path=folder, options={"maxFilesPerTrigger": "1"})
+    run = str(tmp_path / "run")
+    streamed = dedupe_retries_stream(spark, source, f"{run}/out", f"{run}/checkpoint")
+    batch = dedupe_retries(records)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
