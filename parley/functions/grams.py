@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Only the head of a long text is read; it is plenty to identify a language.
+# Grams are defined over a text's first 10,000 characters, both when profiles
+# are learned and when texts are scored, so scores are comparable.
 MAX_CHARS = 10_000
 MAX_GRAM = 3
 NON_LETTERS = r"[^\p{L}\p{M}]+"
