@@ -25,12 +25,6 @@ from parley.functions.text import (
 )
 
 
-def with_tokens(
-    df: DataFrame, text_col: str = "message", words: Sequence[str] = LABEL_WORDS, out: str = "tokens"
-) -> DataFrame:
-    return df.withColumn(out, tokenize(F.col(text_col), words))
-
-
 def with_buckets(
     df: DataFrame,
     text_col: str = "message",
@@ -42,12 +36,6 @@ def with_buckets(
     return df.withColumn(out, token_buckets(tokenize(F.col(text_col), words), num_features))
 
 
-def sparse_counts(buckets: Column) -> tuple[Column, Column]:
-    """``(indices, values)`` of the sparse term-count vector of a bucket array."""
-    indices = bucket_indices(buckets)
-    return indices, bucket_counts(buckets, indices)
-
-
 def featurize(
     df: DataFrame,
     text_col: str = "message",

@@ -180,19 +180,6 @@ def dedupe_updates(updates: DataFrame) -> DataFrame:
     return slim.dropDuplicates(["update_id"])
 
 
-def records_from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after their partition's start offset.
-
-    ``starts`` is ``(partition, start_offset)``; partitions missing from it are
-    read from their beginning. ``starts`` has one row per topic partition, so
-    it is broadcast.
-    """
-    joined = records.join(F.broadcast(starts), "partition", "left")
-    return joined.filter(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop(
-        "start_offset"
-    )
-
-
 def lower_median_offsets(records: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Per partition, the offset at 0-based position ``floor((n - 1) / 2)`` of its sorted offsets.
 

@@ -152,3 +152,10 @@ def test_streamed_retry_dedupe_equals_the_batch_result(spark, small_dir, tmp_pat
     streamed = dedupe_retries_stream(spark, source, f"{run}/out", f"{run}/checkpoint")
     batch = dedupe_retries(records)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_batch_topic_reader_takes_matching_files(spark, small_dir):
+    from parley.sources.topic import read_batch
+
+    source = TopicSource(path=small_dir, file_pattern="topic_records.parquet")
+    assert read_batch(spark, source).count() == read_table(spark, small_dir, "topic_records").count()
