@@ -5,7 +5,6 @@ from __future__ import annotations
 import contextlib
 import io
 
-from pyspark.sql import functions as F
 
 from parley.operators import language as lang_ops
 from parley.operators.messages import record_texts
