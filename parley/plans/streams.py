@@ -32,11 +32,11 @@ from parley.sources.topic import TopicSource, read_stream
 from parley.streaming.runner import (
     BATCH_COLUMN,
     append_files,
-    complete_state,
-    latest_state,
+    latest_rows,
     per_batch,
     read_batches,
     until_done,
+    updated_state,
 )
 
 log = logging.getLogger(__name__)
@@ -256,8 +256,8 @@ def hourly_message_counts_stream(spark: SparkSession, base_dir: str) -> DataFram
     restart resumes it. No watermark: a record is never dropped for lateness.
     """
     out, checkpoint = _folders(spark, "hourly_message_counts_stream")
-    until_done(complete_state(hourly_counts(read_stream(spark, stored_topic(spark, base_dir))), out, checkpoint))
-    state = latest_state(spark, out)
+    until_done(updated_state(hourly_counts(read_stream(spark, stored_topic(spark, base_dir))), out, checkpoint))
+    state = latest_rows(spark, out, ["window_start", "chat_id"])
     return state.groupBy("window_start").agg(
         F.sum("n").alias("n_records"), F.count("chat_id").alias("n_chats")
     )

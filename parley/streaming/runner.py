@@ -8,9 +8,10 @@ Three shapes cover the jobs:
   micro-batch (aggregating gram scores, for instance). Each batch writes its
   own folder, named by batch id, so a replayed batch replaces its own output
   and never adds a second copy.
-* ``complete_state``: a stateful aggregation in complete mode; its running
-  state lives in the checkpoint, and every batch writes the full result to a
-  folder named by batch id, the newest being the current state.
+* ``updated_state``: a stateful aggregation in update mode; its running state
+  lives in the checkpoint, every batch writes the groups it changed to a
+  folder named by batch id, and the newest row of each group is its current
+  value.
 
 ``until_done`` runs a query with the ``availableNow`` trigger: everything
 present when it starts, then stop. A long-running service would use a
@@ -72,16 +73,21 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -
     return reader.parquet(out_dir).drop(BATCH_COLUMN)
 
 
-def complete_state(
+def updated_state(
     aggregated: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode, writing each batch's full result."""
+    """Run a streaming aggregation in update mode: each batch writes only the groups it changed.
+
+    The running state stays in the checkpoint; the output grows with the
+    changes, not with the whole state, and ``latest_rows`` reads the current
+    value of every group back.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
 
     writer = (
-        aggregated.writeStream.outputMode("complete")
+        aggregated.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
@@ -90,10 +96,11 @@ def complete_state(
     return writer.start()
 
 
-def latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest full result written by ``complete_state``."""
+def latest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The newest written row of every group (by batch id), one hash aggregation."""
     written = spark.read.parquet(out_dir)
-    newest = written.agg(F.max(BATCH_COLUMN).alias("newest"))
-    return written.join(F.broadcast(newest), written[BATCH_COLUMN] == newest["newest"]).drop(
-        BATCH_COLUMN, "newest"
+    values = [c for c in written.columns if c not in keys and c != BATCH_COLUMN]
+    newest = written.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
     )
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

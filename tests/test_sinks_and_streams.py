@@ -87,8 +87,8 @@ def test_replay_starts_at_given_offsets(spark, small_dir, tmp_path):
 
 def test_hourly_counts_resume_from_their_state(spark, small_dir, tmp_path):
     from parley.plans.streams import hourly_counts
-    from parley.streaming.runner import complete_state, latest_state
     from parley.sources.topic import read_stream
+    from parley.streaming.runner import latest_rows, updated_state
 
     all_files = str(tmp_path / "all")
     names = split_topic(spark, small_dir, all_files)
@@ -98,7 +98,7 @@ def test_hourly_counts_resume_from_their_state(spark, small_dir, tmp_path):
 
     def run():
         stream = read_stream(spark, TopicSource(path=source_dir))
-        until_done(complete_state(hourly_counts(stream), out, checkpoint))
+        until_done(updated_state(hourly_counts(stream), out, checkpoint))
 
     for name in names[:1]:
         shutil.copy(os.path.join(all_files, name), source_dir)
@@ -106,7 +106,7 @@ def test_hourly_counts_resume_from_their_state(spark, small_dir, tmp_path):
     for name in names[1:]:
         shutil.copy(os.path.join(all_files, name), source_dir)
     run()
-    resumed = latest_state(spark, out).groupBy("window_start").agg(F.sum("n").alias("n"))
+    resumed = latest_rows(spark, out, ["window_start", "chat_id"]).groupBy("window_start").agg(F.sum("n").alias("n"))
     batch = hourly_counts(read_table(spark, small_dir, "topic_records")).groupBy("window_start").agg(
         F.sum("n").alias("n")
     )
