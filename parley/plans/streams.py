@@ -238,12 +238,20 @@ def language_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_batches(spark, out).groupBy("lang").agg(F.sum("n_messages").alias("n_messages"))
 
 
-def hourly_counts(records: DataFrame) -> DataFrame:
-    """Streaming aggregation: records per (hour of message time, chat)."""
+def hourly_counts(records: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Streaming aggregation: records per (hour of message time, chat).
+
+    With no ``lateness`` every record counts however late it arrives, and the
+    state keeps every hour. A ``lateness`` such as ``"7 days"`` bounds the
+    state: hours older than the watermark are closed and later records for
+    them are dropped.
+    """
     data = decode_value(F.col("value"))
     dated = records.select(
         F.timestamp_seconds(as_long(data["date"])).alias("ts"), as_long(data["chat_id"]).alias("chat_id")
     ).filter(F.col("ts").isNotNull())
+    if lateness:
+        dated = dated.withWatermark("ts", lateness)
     return dated.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "chat_id").agg(
         F.count(F.lit(1)).alias("n")
     )
