@@ -32,11 +32,13 @@ from parley.sources.topic import TopicSource, read_stream
 from parley.streaming.runner import (
     BATCH_COLUMN,
     append_files,
+    committed,
     latest_rows,
     per_batch,
     read_batches,
     until_done,
     updated_state,
+    write_batch,
 )
 
 log = logging.getLogger(__name__)
@@ -188,9 +190,9 @@ def dedupe_retries_stream(
 
     Each micro-batch keeps its earliest copy per key (timestamp, then
     partition, then offset), drops keys that earlier batches already kept,
-    and writes both its records and its kept keys under its own batch id. A
-    replayed batch compares only with batches before it, so it rewrites the
-    same output. The kept-key table lives on disk beside the output.
+    and commits both its records and its kept keys under its batch id. A
+    replayed batch compares only with batches before it and keeps the first
+    committed attempt. The kept-key table lives on disk beside the output.
     """
     keys_dir = f"{out}_keys"
 
@@ -198,16 +200,14 @@ def dedupe_retries_stream(
         records = spread(batch)
         first = msg_ops.dedupe_retries(records.select("key", "value", "partition", "offset", "timestamp"))
         first = first.withColumn("_key", F.col("key_text"))
-        earlier = spark.read.parquet(keys_dir).filter(F.col(BATCH_COLUMN) < batch_id).select("_key")
-        first = first.join(earlier, "_key", "left_anti")
-        first.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
-        kept = spark.read.parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
-        kept.filter(F.col("_key").isNotNull()).select("_key").write.mode("overwrite").parquet(
-            f"{keys_dir}/{BATCH_COLUMN}={batch_id}"
-        )
-
-    # An empty key table before the first batch, so every batch can read the table.
-    spark.createDataFrame([], "_key string").write.mode("ignore").parquet(f"{keys_dir}/{BATCH_COLUMN}=-1")
+        earlier = committed(spark, keys_dir).filter(F.col(BATCH_COLUMN) < batch_id).select("_key")
+        kept = first.join(earlier, "_key", "left_anti")
+        write_batch(kept, out, batch_id)
+        mine = committed(spark, out).filter(F.col(BATCH_COLUMN) == batch_id)
+        write_batch(mine.filter(F.col("_key").isNotNull()).select("_key"), keys_dir, batch_id)
+
+    # An empty, committed key table before the first batch, so every batch can read it.
+    write_batch(spark.createDataFrame([], "_key string"), keys_dir, -1)
     stream = read_stream(spark, source)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:

@@ -20,15 +20,18 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parley.operators.util import spread
+from parley.operators.util import broadcast_if_small, spread
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMITS_SUFFIX = "_commits"
 
 
 def until_done(query: StreamingQuery) -> StreamingQuery:
@@ -47,6 +50,27 @@ def append_files(
     return writer.start(out_dir)
 
 
+def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt, then mark the batch committed.
+
+    The marker is written only if the batch has none yet, so a replay after a
+    crash leaves the first committed attempt in place; unmarked attempts are
+    never read.
+    """
+    attempt = "a" + uuid.uuid4().hex
+    df.write.parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    marker = df.sparkSession.createDataFrame([(attempt,)], f"{ATTEMPT_COLUMN} string")
+    marker.write.mode("ignore").parquet(f"{out_dir}{COMMITS_SUFFIX}/{BATCH_COLUMN}={batch_id}")
+
+
+def committed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of committed attempts only, with their ``batch_id``."""
+    written = spark.read.parquet(out_dir)
+    commits = spark.read.parquet(f"{out_dir}{COMMITS_SUFFIX}")
+    # One marker per micro-batch: the table grows with batches, not with data.
+    return written.join(broadcast_if_small(commits), [BATCH_COLUMN, ATTEMPT_COLUMN]).drop(ATTEMPT_COLUMN)
+
+
 def per_batch(
     stream: DataFrame,
     transform: Callable[[DataFrame], DataFrame],
@@ -54,10 +78,10 @@ def per_batch(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Apply a batch ``transform`` to every micro-batch and write it to its own folder."""
+    """Apply a batch ``transform`` to every micro-batch and write it as a committed attempt."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(spread(batch)).write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
+        write_batch(transform(spread(batch)), out_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -65,12 +89,9 @@ def per_batch(
     return writer.start()
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    """Everything written by ``per_batch``, without the batch column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(out_dir).drop(BATCH_COLUMN)
+def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Everything committed by ``per_batch``, without the batch column."""
+    return committed(spark, out_dir).drop(BATCH_COLUMN)
 
 
 def updated_state(
@@ -82,13 +103,9 @@ def updated_state(
     changes, not with the whole state, and ``latest_rows`` reads the current
     value of every group back.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
-
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(write)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -97,8 +114,8 @@ def updated_state(
 
 
 def latest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest written row of every group (by batch id), one hash aggregation."""
-    written = spark.read.parquet(out_dir)
+    """The newest committed row of every group (by batch id), one hash aggregation."""
+    written = committed(spark, out_dir)
     values = [c for c in written.columns if c not in keys and c != BATCH_COLUMN]
     newest = written.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")

@@ -159,3 +159,13 @@ def test_batch_topic_reader_takes_matching_files(spark, small_dir):
 
     source = TopicSource(path=small_dir, file_pattern="topic_records.parquet")
     assert read_batch(spark, source).count() == read_table(spark, small_dir, "topic_records").count()
+
+
+def test_a_replayed_batch_is_read_once(spark, tmp_path):
+    from parley.streaming.runner import write_batch
+
+    out = str(tmp_path / "out")
+    write_batch(spark.range(3), out, 0)
+    write_batch(spark.range(3), out, 0)  # the same batch again, as after a restart
+    write_batch(spark.range(3, 5), out, 1)
+    assert sorted(r.id for r in read_batches(spark, out).collect()) == [0, 1, 2, 3, 4]
