@@ -169,3 +169,35 @@ def test_a_replayed_batch_is_read_once(spark, tmp_path):
     write_batch(spark.range(3), out, 0)  # the same batch again, as after a restart
     write_batch(spark.range(3, 5), out, 1)
     assert sorted(r.id for r in read_batches(spark, out).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_topic_is_named_by_session_settings(spark, tmp_path):
+    import pytest
+
+    from parley.sources.topic import MIN_PARTITIONS_CONF, PATH_CONF, SERVERS_CONF, TOPIC_CONF
+
+    try:
+        spark.conf.set(SERVERS_CONF, "broker-1:9092")
+        spark.conf.set(TOPIC_CONF, "messages")
+        spark.conf.set(MIN_PARTITIONS_CONF, "64")
+        kafka = TopicSource.from_conf(spark, default_path=str(tmp_path))
+        assert kafka.is_kafka and kafka.topic == "messages" and kafka.min_partitions == 64
+        spark.conf.unset(SERVERS_CONF)
+        spark.conf.unset(TOPIC_CONF)
+        spark.conf.set(PATH_CONF, str(tmp_path))
+        files = TopicSource.from_conf(spark)
+        assert not files.is_kafka and files.path == str(tmp_path)
+        spark.conf.unset(PATH_CONF)
+        spark.conf.unset(MIN_PARTITIONS_CONF)
+        with pytest.raises(ValueError):
+            TopicSource.from_conf(spark)
+    finally:
+        for key in (SERVERS_CONF, TOPIC_CONF, PATH_CONF, MIN_PARTITIONS_CONF):
+            spark.conf.unset(key)
+
+
+def test_replace_table_refuses_odd_names(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(ValueError):
+        replace_table(spark, spark.range(1), "x; DROP TABLE y", str(tmp_path))
