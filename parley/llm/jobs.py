@@ -7,9 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import exact_dedup, mixing, packing, quality_rules, simhash_dedup
+from parley.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, secret_scan, simhash_dedup
+from parley.llm import url_filter
 from parley.llm.common import stored, word_count
 
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -48,3 +56,33 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     return packing.pack_documents(read(spark, tables_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by a ranking learned from labels that are not held out.
+
+    A third of the ids, by their checksum, is held out to measure the scores.
+    """
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    ranking = quality_classifier.learn_ranking(docs, read(spark, tables_dir, "labels").filter(~held_out))
+    return quality_classifier.score_documents(docs, ranking).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its address and the addresses it is linked with."""
+    return url_filter.judge_urls(read(spark, tables_dir, "pages"), URL_RULES)
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the secrets of every document and list where they are."""
+    docs = read(spark, tables_dir, "documents")
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    by_form = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS[:3]]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secret_scan.written(by_form), 256).alias("base_sha256"),
+        secret_scan.written(F.col("found")).alias("spans"),
+    )

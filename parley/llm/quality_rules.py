@@ -177,7 +177,10 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with all their columns and nothing else.
 
-    The row travels as one struct, so its columns may bear any names.
+    The row travels as one struct, so its columns may bear any names. The
+    nondeterministic id keeps Spark from moving the filter below the
+    statistics, which would compute every array again for each use.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("text"))
-    return judge(rows, rules).filter("kept").select("row.*")
+    judged = judge(rows, rules).withColumn("_id", F.monotonically_increasing_id())
+    return judged.filter("kept and _id >= 0").select("row.*")
