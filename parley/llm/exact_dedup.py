@@ -79,7 +79,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .groupBy("recipe")
         .agg(F.min(F.struct("rank", "repeats")).alias("first"), F.sum("repeats").alias("group_size"))
     )
-    return rows.join(groups, "recipe").select(
+    # Stored first, so that both sides are shuffled for the join and Spark can split a very large group.
+    return rows.join(stored(groups, "exact_dedup"), "recipe").select(
         "doc_id",
         "row_hash",
         F.col("first.rank.doc_id").alias("keep_id"),

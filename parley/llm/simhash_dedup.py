@@ -100,7 +100,8 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     )
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
     groups = grouped.drop("first").join(firsts, "root").select("fingerprint", "first")
-    return rows.join(groups, "fingerprint").select(
+    # Stored first, so that both sides are shuffled for the join and Spark can split a very large group.
+    return rows.join(stored(groups, "simhash_dedup"), "fingerprint").select(
         "doc_id", "row_hash", "fingerprint", F.col("first.doc_id").alias("component_id"), "first"
     )
 
