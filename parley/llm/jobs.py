@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, secret_scan, simhash_dedup
-from parley.llm import url_filter
+from parley.llm import exact_dedup, html_extract, lm_scoring, mixing, packing, quality_classifier, quality_rules
+from parley.llm import secret_scan, simhash_dedup, url_filter
 from parley.llm.common import stored, word_count
 
 URL_RULES = (
@@ -86,3 +86,15 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secret_scan.written(by_form), 256).alias("base_sha256"),
         secret_scan.written(F.col("found")).alias("spans"),
     )
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = read(spark, tables_dir, "pages")
+    text = html_extract.main_text_column(F.col("html"), html_extract.train(spark))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by a bigram model of all documents."""
+    return lm_scoring.score_documents(read(spark, tables_dir, "documents"))
