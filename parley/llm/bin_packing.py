@@ -15,8 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-GROUPS = 64  # sizes that large lengths are rounded up to
-LARGE = 6  # a length is large above capacity / LARGE
+GROUPS = 128  # sizes that large lengths are rounded up to
+# A length is large above this share of the capacity. Rounding up lengths between a third and a half pays when few
+# items are small, and costs bins when many are, so both are tried.
+LARGE = (1 / 3, 1 / 2)
 TOLERANCE = 1e-7
 
 
@@ -32,10 +34,14 @@ class Slot(NamedTuple):
 
 
 def pack_lengths(counts: dict[int, int], capacity: int) -> list[Slot]:
-    """Places for ``counts[length]`` items of every length from 1 to ``capacity``."""
+    """Places for ``counts[length]`` items of every length from 1 to ``capacity``, in the fewest bins found."""
+    return min((_pack(counts, capacity, large) for large in LARGE), key=lambda packing: packing.bins).slots
+
+
+def _pack(counts: dict[int, int], capacity: int, large: float) -> _Packing:
     packing = _Packing(capacity)
     left = dict(counts)
-    groups = _equal_groups({n: c for n, c in counts.items() if n > capacity / LARGE})
+    groups = _equal_groups({n: c for n, c in counts.items() if n > capacity * large})
     if groups:
         sizes = np.array([max(n for n, _ in g) for g in groups])
         demand = np.array([sum(c for _, c in g) for g in groups], float)
@@ -46,7 +52,7 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[Slot]:
             left[length] -= packing.ranks[length]
     for length in sorted(left, reverse=True):
         packing.best_fit(length, left[length])
-    return packing.slots
+    return packing
 
 
 def _equal_groups(counts: dict[int, int]) -> list[list[tuple[int, int]]]:

@@ -88,16 +88,19 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     rules: list[Rule] = []
     while len(rules) < MAX_RULES:
         left = rows.filter(~reduce(lambda a, b: a | b, map(covers, rules), F.lit(False)))
-        rule = _prune(left.filter("pruning"), _grow(left.filter("not pruning"), thresholds))
-        if not rule:
+        grown = _grow(left.filter("not pruning"), thresholds)
+        if not grown:
             break
-        rules.append(rule)
+        if rule := _prune(left.filter("pruning"), grown):
+            rules.append(rule)
+        else:  # What the rule began with does not hold on unseen rows, so others are tried without it.
+            del thresholds[grown[0].measure]
     return rules
 
 
 def _grow(rows: DataFrame, thresholds: dict[str, list[float]]) -> Rule:
     rule: Rule = ()
-    while len(rule) < MAX_CONDITIONS:
+    while thresholds and len(rule) < MAX_CONDITIONS:
         best, gain, pure = None, 0.0, False
         cells = _cells(rows.filter(covers(rule)), thresholds)
         for measure, counts in cells.items():
@@ -144,8 +147,6 @@ def _cells(rows: DataFrame, thresholds: dict[str, list[float]]) -> dict[str, lis
 
 def _prune(rows: DataFrame, rule: Rule) -> Rule:
     """The leading conditions with the best precision on ``rows``, or none if it is too low."""
-    if not rule:
-        return ()
     starts = [rule[: k + 1] for k in range(len(rule))]
     counts = rows.agg(*[F.count_if(covers(s) & (F.col("bad") == b)) for s in starts for b in (True, False)]).first()
     precision = [counts[2 * k] / max(1, counts[2 * k] + counts[2 * k + 1]) for k in range(len(starts))]
