@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Fields of the topic value, in the order they are written.
 MESSAGE_FIELDS: tuple[str, ...] = (
@@ -26,25 +25,31 @@ MESSAGE_FIELDS: tuple[str, ...] = (
 # The same fields as the stream consumer sees them: `message` is renamed `text`.
 DECODED_FIELDS: tuple[str, ...] = ("text",) + MESSAGE_FIELDS[1:]
 
-# The fixed value schema. Fields are read as variants and then cast to text:
-# strings come back unchanged, numbers as their digits, and nested objects or
-# arrays as their JSON text exactly as sent (no re-escaping of characters).
-VALUE_SCHEMA = T.StructType([T.StructField(f, T.VariantType()) for f in MESSAGE_FIELDS])
-
-
 def value_text(value: Column) -> Column:
     """Record bytes as UTF-8 text; invalid bytes become U+FFFD, null stays null."""
     return F.make_valid_utf8(value.cast("string"))
 
 
+def parsed_value(value: Column) -> Column:
+    """The one JSON value that a record holds, as element 0 of a variant array; null if it is not valid JSON.
+
+    Inside brackets, text after the value makes the whole invalid, and a
+    second value would be element 1.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), value_text(value), F.lit("]")))
+    single = F.try_variant_get(parsed, "$[0]", "variant").isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(single, parsed)
+
+
 def decode_value(value: Column) -> Column:
-    """Parse a record value with the fixed seven-field schema, every field as text.
+    """The seven fields of a record value, every field as text.
 
-    Null, empty and non-object values (truncated JSON, arrays, plain words)
-    give all seven fields null.
+    Strings come back unchanged, numbers as their digits and nested values as
+    JSON text. Null, empty, invalid and non-object values (truncated JSON,
+    arrays, plain words, text after the object) give all seven fields null.
     """
-    parsed = F.from_json(value_text(value), VALUE_SCHEMA)
-    return F.struct(*[parsed[f].cast("string").alias(f) for f in MESSAGE_FIELDS])
+    parsed = parsed_value(value)
+    return F.struct(*[F.try_variant_get(parsed, f"$[0].{f}", "string").alias(f) for f in MESSAGE_FIELDS])
 
 
 def decoded_columns(value: Column) -> list[Column]:

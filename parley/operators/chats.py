@@ -39,19 +39,20 @@ def top_chats(updates: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "chat_id", "n_messages", "n_senders")
 
 
-def approx_senders(updates: DataFrame, relative_sd: float = 0.03) -> DataFrame:
-    """Per chat, a HyperLogLog++ estimate of distinct senders and the exact row count.
+def approx_senders(updates: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Per chat, a HyperLogLog estimate of distinct senders and the exact row count.
 
     The sketch merges map-side, so a chat holding a large share of rows still
-    ships one small sketch per task. At a relative standard deviation of 3 %
-    a sketch has 2,048 registers (about 1.5 KB per chat): errors stay far
-    inside 15 % while millions of chats fit in memory.
+    ships one small sketch per task. Sketches of few senders list them, so
+    that small chats are counted exactly, and grow only as senders are added.
     """
     rows = message_updates(updates).select(
         F.col("message.chat.id").alias("chat_id"), F.col("message.from.id").alias("sender")
     )
     return rows.groupBy("chat_id").agg(
-        F.approx_count_distinct("sender", relative_sd).alias("senders_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sender", log_registers)), F.lit(0).cast("long")).alias(
+            "senders_estimate"
+        ),
         F.count(F.lit(1)).alias("n_messages"),
     )
 

@@ -16,6 +16,7 @@ from parley.functions.messages import (
     encode_value,
     fallback_if_blank,
     full_name,
+    parsed_value,
     record_key,
     value_text,
 )
@@ -91,10 +92,9 @@ def bad_record_reason(value: Column) -> Column:
     ``not_object`` (parses to an array, string or number) and ``no_message``
     (an object without a non-null ``message``).
     """
-    text = value_text(value)
-    parsed = F.try_parse_json(text)
-    kind = F.schema_of_variant(parsed)
-    message = F.try_variant_get(parsed, "$.message", "string")
+    parsed = parsed_value(value)
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
+    message = F.try_variant_get(parsed, "$[0].message", "string")
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(F.length(value) == 0, F.lit("empty"))

@@ -18,9 +18,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A saved model larger than this is refused rather than compiled.
-MAX_MODEL_NODES = 200_000
-
 
 @dataclass(frozen=True)
 class Node:
@@ -72,14 +69,12 @@ def node_rows(nodes: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def load_ensemble(nodes: DataFrame, max_nodes: int = MAX_MODEL_NODES) -> Ensemble:
+def load_ensemble(nodes: DataFrame) -> Ensemble:
     """Read and validate a node table; raise ``ModelError`` when it is malformed."""
     flat = node_rows(nodes).select(
         "tree_id", "tree_weight", "node_id", "prediction", "left_child", "right_child", "feature_index", "threshold"
     )
-    rows = flat.limit(max_nodes + 1).collect()
-    if len(rows) > max_nodes:
-        raise ModelError(f"model has more than {max_nodes} nodes")
+    rows = flat.collect()
     by_tree: dict[int, dict[int, Node]] = {}
     weights: dict[int, set[float]] = {}
     for r in rows:
@@ -225,12 +220,31 @@ def feature_importances(nodes: DataFrame) -> DataFrame:
     )
 
 
-def model_summary(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
+def _depths(edges: DataFrame) -> list[tuple[int, int]]:
+    """The depth of every tree that has edges (tree_id, parent, child), level by level on the driver.
+
+    Raises ``ModelError`` if a node is reached twice, as in a cycle.
+    """
+    below: dict[int, dict[int, list[int]]] = {}
+    for tree_id, parent, child in edges.collect():
+        below.setdefault(tree_id, {}).setdefault(parent, []).append(child)
+    depths = []
+    for tree_id, children in below.items():
+        depth, level, seen = 0, children.get(0, []), {0}
+        while level:
+            if seen.intersection(level) or len(set(level)) < len(level):
+                raise ModelError(f"tree {tree_id}: a node has two parents or lies on a cycle")
+            seen.update(level)
+            depth, level = depth + 1, [c for node in level for c in children.get(node, [])]
+        depths.append((tree_id, depth))
+    return depths
+
+
+def model_summary(nodes: DataFrame) -> DataFrame:
     """Weight, node and leaf counts and depth of each tree, plus the tree count.
 
-    Depth is found level by level with joins over the node table: the frontier
-    starts at each root and follows both children until only leaves remain.
-    Raises ``ModelError`` if a tree has no root or a child that does not exist.
+    Depth follows both children from each root until only leaves remain.
+    Raises ``ModelError`` if a tree has no root, a cycle or a child that does not exist.
     """
     flat = node_rows(nodes).select("tree_id", "tree_weight", "node_id", "left_child", "right_child")
     keys = flat.select("tree_id", "node_id").distinct()
@@ -249,28 +263,20 @@ def model_summary(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
     if rootless:
         raise ModelError(f"tree {rootless[0].tree_id}: no root node 0")
 
-    edges = children.select("tree_id", F.col("node_id").alias("parent"), "child")
-    frontier = keys.filter(F.col("node_id") == 0).select("tree_id", "node_id", F.lit(0).alias("depth"))
-    deepest = frontier
-    for level in range(1, max_depth + 1):
-        frontier = frontier.join(edges.withColumnRenamed("parent", "node_id"), ["tree_id", "node_id"]).select(
-            "tree_id", F.col("child").alias("node_id"), F.lit(level).alias("depth")
-        )
-        if frontier.limit(1).count() == 0:
-            break
-        deepest = deepest.unionByName(frontier)
-    depth = deepest.groupBy("tree_id").agg(F.max("depth").alias("depth"))
+    depth = nodes.sparkSession.createDataFrame(
+        _depths(children.select("tree_id", "node_id", "child").distinct()), "tree_id int, depth int"
+    )
     per_tree = flat.groupBy("tree_id").agg(
         F.first("tree_weight").alias("weight"),
         F.count(F.lit(1)).alias("n_nodes"),
         F.count_if(F.col("left_child") == -1).alias("n_leaves"),
     )
     everything = Window.partitionBy(F.lit(1))
-    return per_tree.join(depth, "tree_id").select(
+    return per_tree.join(depth, "tree_id", "left").select(
         "tree_id",
         "weight",
         "n_nodes",
         "n_leaves",
-        F.col("depth").cast("int").alias("depth"),
+        F.coalesce("depth", F.lit(0)).alias("depth"),
         F.count(F.lit(1)).over(everything).alias("n_trees"),
     )

@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="parley-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, configured)
         spark.conf.set(CHECKPOINT_CONF, configured)

@@ -15,7 +15,6 @@ hard-code brokers or paths:
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +37,7 @@ class TopicSource:
     topic: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     file_pattern: str | None = None
-    # Read with at least this many tasks: Kafka splits its partitions
-    # (``minPartitions``); a file source is repartitioned round-robin.
+    # Kafka splits its partitions to be read by at least this many tasks. Files keep their own splits.
     min_partitions: int | None = None
 
     @property
@@ -59,11 +57,9 @@ class TopicSource:
         if servers and topic:
             return cls(servers=servers, topic=topic, min_partitions=min_partitions)
         if path:
-            return cls(path=path, min_partitions=min_partitions)
+            return cls(path=path)
         if default_path:
-            # Stored record files may be few and large: read them with every core.
-            cores = spark.sparkContext.defaultParallelism
-            return cls(path=default_path, file_pattern=default_pattern, min_partitions=min_partitions or cores)
+            return cls(path=default_path, file_pattern=default_pattern)
         raise ValueError(f"no topic configured: set {SERVERS_CONF} and {TOPIC_CONF}, or {PATH_CONF}")
 
     def file_options(self) -> dict[str, str]:
@@ -73,10 +69,6 @@ class TopicSource:
         return opts
 
 
-def _kafka_offsets(topic: str, starts: dict[int, int]) -> str:
-    return json.dumps({topic: {str(p): int(o) for p, o in starts.items()}})
-
-
 def read_stream(
     spark: SparkSession,
     source: TopicSource,
@@ -85,23 +77,22 @@ def read_stream(
 ) -> DataFrame:
     """The topic as a streaming DataFrame with the record columns.
 
-    ``starting_offsets`` maps partition to the first offset to read; for Kafka
-    it becomes ``startingOffsets`` (only used when the checkpoint is new), for
-    files it is a filter with the same meaning.
+    The whole topic is read, from the earliest offset. ``starting_offsets``
+    maps some or all partitions to the first offset wanted; the others are
+    read from their beginning.
     """
     if source.is_kafka:
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source.servers)
             .option("subscribe", source.topic)
+            .option("startingOffsets", "earliest")
         )
-        if starting_offsets:
-            reader = reader.option("startingOffsets", _kafka_offsets(source.topic, starting_offsets))
         if source.min_partitions:
             reader = reader.option("minPartitions", str(source.min_partitions))
         for k, v in source.options.items():
             reader = reader.option(k, v)
-        return reader.load()
+        return from_offsets(reader.load(), starting_offsets or {})
     reader = spark.readStream.schema(TOPIC_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -110,8 +101,6 @@ def read_stream(
     records = reader.parquet(source.path)
     if starting_offsets:
         records = from_offsets(records, starting_offsets)
-    if source.min_partitions:
-        records = records.repartition(source.min_partitions)
     return records
 
 

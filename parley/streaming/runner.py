@@ -20,6 +20,7 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -53,20 +54,21 @@ def append_files(
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows as a new attempt, then mark the batch committed.
 
-    The marker is written only if the batch has none yet, so a replay after a
-    crash leaves the first committed attempt in place; unmarked attempts are
-    never read.
+    Every attempt adds a marker of its own, so a crash while one is written
+    never hides the batch: its replay adds another. Names begin with the time,
+    and readers take the earliest marked attempt of each batch.
     """
-    attempt = "a" + uuid.uuid4().hex
+    attempt = f"a{time.time_ns():020d}-{uuid.uuid4().hex}"
     df.write.parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
     marker = df.sparkSession.createDataFrame([(attempt,)], f"{ATTEMPT_COLUMN} string")
-    marker.write.mode("ignore").parquet(f"{out_dir}{COMMITS_SUFFIX}/{BATCH_COLUMN}={batch_id}")
+    marker.coalesce(1).write.mode("append").parquet(f"{out_dir}{COMMITS_SUFFIX}/{BATCH_COLUMN}={batch_id}")
 
 
 def committed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows of committed attempts only, with their ``batch_id``."""
+    """Rows of the earliest committed attempt at each batch, with their ``batch_id``."""
     written = spark.read.parquet(out_dir)
-    commits = spark.read.parquet(f"{out_dir}{COMMITS_SUFFIX}")
+    markers = spark.read.schema(f"{ATTEMPT_COLUMN} string, {BATCH_COLUMN} int").parquet(f"{out_dir}{COMMITS_SUFFIX}")
+    commits = markers.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     # One marker per micro-batch: the table grows with batches, not with data.
     return written.join(broadcast_if_small(commits), [BATCH_COLUMN, ATTEMPT_COLUMN]).drop(ATTEMPT_COLUMN)
 

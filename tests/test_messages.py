@@ -6,8 +6,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from parley.functions.messages import decoded_columns
+from parley.functions.messages import decoded_columns, message_text
 from parley.operators import messages as msg_ops
+from parley.operators.chats import approx_senders
+from parley.operators.messages import bad_record_reason
 from parley.sources.tables import CHAT_UPDATES, TOPIC_RECORDS
 
 
@@ -110,3 +112,28 @@ def test_hot_retried_key_keeps_its_earliest_copy(spark):
     kept = msg_ops.dedupe_retries(recs.repartition(8)).collect()
     by_key = {r.key_text: r.offset for r in kept}
     assert by_key == {"hot": 999, "cold": 1000}
+
+
+def test_decoding_and_quarantine_agree_on_what_is_json(spark):
+    values = {  # deliberately corrupted values, made up for this test
+        "{'message':'a'}": "not_json",
+        '{"message":"a"} xyz': "not_json",
+        '{"message":"a"},{"message":"b"}': "not_json",
+        '{"message":"a"': "not_json",
+        '["a"]': "not_object",
+        '{"message":"a"}': None,
+    }
+    records = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    for row in records.select("value", bad_record_reason(F.col("value")).alias("reason"), message_text(F.col("value")).alias("text")).collect():
+        assert row["reason"] == values[bytes(row["value"]).decode()]
+        assert row["text"] == ("a" if row["reason"] is None else None)
+
+
+def test_sender_estimates_of_many_small_chats(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id as update_id",
+        "named_struct('chat', named_struct('id', id div 6), 'from', named_struct('id', if(id < 6, null, id % (2 + id div 6 % 5)))) as message",
+    )
+    estimates = {r["chat_id"]: r["senders_estimate"] for r in approx_senders(rows).collect()}
+    assert estimates[0] == 0
+    assert all(estimates[chat] == min(6, 2 + chat % 5) for chat in range(1, 10_000))

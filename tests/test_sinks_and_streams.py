@@ -13,6 +13,7 @@ from parley.plans.common import saved_ensemble
 from parley.sources.sinks import replace_table, table_location
 from parley.sources.tables import read_table
 from parley.sources.topic import TopicSource
+from parley.streaming import runner
 from parley.streaming.runner import append_files, per_batch, read_batches, until_done
 
 
@@ -201,3 +202,12 @@ def test_replace_table_refuses_odd_names(spark, tmp_path):
 
     with pytest.raises(ValueError):
         replace_table(spark, spark.range(1), "x; DROP TABLE y", str(tmp_path))
+
+
+def test_batch_survives_a_crash_while_its_marker_is_written(spark, tmp_path):
+    out = str(tmp_path / "out")
+    (tmp_path / "out_commits" / "batch_id=0" / "_temporary").mkdir(parents=True)  # all that the crash left of a marker
+    rows = spark.range(5)
+    runner.write_batch(rows, out, 0)  # the replay
+    runner.write_batch(rows, out, 0)  # another replay
+    assert sorted(r["id"] for r in runner.read_batches(spark, out).collect()) == [0, 1, 2, 3, 4]
