@@ -20,6 +20,7 @@ from parley.llm.common import stored
 CAPACITY = 2048
 SEPARATOR = 0  # id that ends every document
 RANKS = "byte_bpe_50k.tiktoken"
+SPECIAL = {"<|endoftext|>": 50256}  # tokens of the vocabulary that are found whole wherever a text holds them
 SLICE_ROWS = 200_000  # pieces that one task ranks, about
 # How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,15 +28,15 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @lru_cache(maxsize=2)
 def tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer in ``folder``; special tokens in a text are ordinary text."""
+    """The byte-level tokenizer in ``folder``."""
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """A document's ids with the separator at its end; only the separator for a null or empty text."""
-    return np.array([*tokenizer(folder).encode_ordinary(text or ""), SEPARATOR], "<u4")
+    return np.array([*tokenizer(folder).encode(text or "", allowed_special="all"), SEPARATOR], "<u4")
 
 
 def piece_starts(length: int, capacity: int) -> list[int]:
