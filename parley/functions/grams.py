@@ -17,9 +17,9 @@ MAX_GRAM = 3
 NON_LETTERS = r"[^\p{L}\p{M}]+"
 
 
-def words(text: Column, max_chars: int = MAX_CHARS) -> Column:
-    """Non-empty words of the first ``max_chars`` code points of ``text``."""
-    head = F.substring(text, 1, max_chars)
+def words(text: Column, max_chars: int | None = MAX_CHARS) -> Column:
+    """Non-empty words of the first ``max_chars`` code points of ``text``, or of all of it."""
+    head = text if max_chars is None else F.substring(text, 1, max_chars)
     spaced = F.regexp_replace(head, NON_LETTERS, " ")
     return F.filter(F.split(spaced, " ", -1), lambda w: w != "")
 
@@ -37,7 +37,7 @@ def word_grams(word: Column, max_gram: int = MAX_GRAM) -> Column:
     return F.filter(F.flatten(per_length), lambda g: g != " ")
 
 
-def char_grams(text: Column, max_chars: int = MAX_CHARS) -> Column:
+def char_grams(text: Column, max_chars: int | None = MAX_CHARS) -> Column:
     """Every gram occurrence of a text, as an array (empty for no letters)."""
     return F.flatten(F.transform(words(text, max_chars), lambda w: word_grams(w)))
 

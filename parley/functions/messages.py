@@ -25,6 +25,7 @@ MESSAGE_FIELDS: tuple[str, ...] = (
 # The same fields as the stream consumer sees them: `message` is renamed `text`.
 DECODED_FIELDS: tuple[str, ...] = ("text",) + MESSAGE_FIELDS[1:]
 
+
 def value_text(value: Column) -> Column:
     """Record bytes as UTF-8 text; invalid bytes become U+FFFD, null stays null."""
     return F.make_valid_utf8(value.cast("string"))
@@ -63,9 +64,21 @@ def message_text(value: Column) -> Column:
     return decode_value(value)["message"]
 
 
-def as_long(field_text: Column) -> Column:
-    """A decoded number field as ``bigint``; null when absent or not an integer."""
-    return field_text.try_cast("bigint")
+def number_field(value: Column, name: str) -> Column:
+    """A whole-number field of a record value as ``bigint``; null when absent, not whole or sent as text."""
+    found = F.try_variant_get(parsed_value(value), f"$[0].{name}", "variant")
+    is_text = F.schema_of_variant(found).startswith("STRING")
+    return F.when(~is_text, F.try_variant_get(found, "$", "string").try_cast("bigint"))
+
+
+def valid_seconds(seconds: Column) -> Column:
+    """Unix seconds of the years 1 to 9999; null for others, such as a date sent in microseconds."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
+
+
+def message_date(value: Column) -> Column:
+    """When a record's message was sent, in Unix seconds; null without a valid number."""
+    return valid_seconds(number_field(value, "date"))
 
 
 def full_name(first: Column, last: Column) -> Column:

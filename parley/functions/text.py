@@ -80,16 +80,15 @@ def token_buckets(tokens: Column, num_features: int = NUM_FEATURES) -> Column:
     return F.transform(tokens, lambda t: token_bucket(t, num_features))
 
 
-def bucket_indices(buckets: Column) -> Column:
-    """Ascending distinct buckets: the indices of a sparse term-count vector."""
-    return F.array_sort(F.array_distinct(buckets))
+def run_ends(ordered: Column) -> Column:
+    """Where each run of equal elements ends in an ordered array: the place after its last element."""
+    places = F.transform(ordered, lambda b, i: F.when(~b.eqNullSafe(F.get(ordered, i + 1)), i + 1))
+    return F.filter(places, lambda end: end.isNotNull())
 
 
-def bucket_counts(buckets: Column, indices: Column) -> Column:
-    """Number of tokens in each bucket of ``indices``, as doubles."""
-    return F.transform(
-        indices, lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double")
-    )
+def run_lengths(ends: Column) -> Column:
+    """Lengths of the runs that end at ``ends``, as doubles."""
+    return F.transform(ends, lambda end, i: (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).cast("double"))
 
 
 def bucket_terms(buckets: Column) -> Column:

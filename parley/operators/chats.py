@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.operators.messages import message_updates
@@ -16,9 +16,13 @@ from parley.operators.util import broadcast_bounded, one_row
 BLANK = r"^[\t\n\x{0B}\f\r\x{85}\p{Z}]*$"
 
 
-def distinct_message_updates(updates: DataFrame) -> DataFrame:
-    """Message updates with each update id once (redelivered copies are identical)."""
-    return message_updates(updates).dropDuplicates(["update_id"])
+def distinct_message_updates(updates: DataFrame, **values: Column) -> DataFrame:
+    """Only ``values`` of the message updates, with each update id once (redelivered copies are identical).
+
+    Values are taken before the shuffle, so texts never travel.
+    """
+    slim = message_updates(updates).select("update_id", *[value.alias(name) for name, value in values.items()])
+    return slim.dropDuplicates(["update_id"])
 
 
 def top_chats(updates: DataFrame, k: int = 10) -> DataFrame:
@@ -29,8 +33,7 @@ def top_chats(updates: DataFrame, k: int = 10) -> DataFrame:
     ``takeOrdered``, not a global sort.
     """
     per_chat = (
-        distinct_message_updates(updates)
-        .select(F.col("message.chat.id").alias("chat_id"), F.col("message.from.id").alias("sender"))
+        distinct_message_updates(updates, chat_id=F.col("message.chat.id"), sender=F.col("message.from.id"))
         .groupBy("chat_id")
         .agg(F.count(F.lit(1)).alias("n_messages"), F.count_distinct("sender").alias("n_senders"))
     )
@@ -59,8 +62,10 @@ def approx_senders(updates: DataFrame, log_registers: int = 12) -> DataFrame:
 
 def length_quantiles(updates: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per chat type: message count and approximate 50th, 90th and 99th length percentiles."""
-    rows = distinct_message_updates(updates.filter(F.col("message.text").isNotNull())).select(
-        F.col("message.chat.type").alias("chat_type"), F.char_length("message.text").alias("length")
+    rows = distinct_message_updates(
+        updates.filter(F.col("message.text").isNotNull()),
+        chat_type=F.col("message.chat.type"),
+        length=F.char_length("message.text"),
     )
     per = rows.groupBy("chat_type").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -113,15 +118,22 @@ def update_quality_report(updates: DataFrame, late_seconds: int = 60) -> DataFra
     totals = updates.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("update_id").alias("n_updates")
     )
-    once = updates.dropDuplicates(["update_id"])
     text = F.col("message.text")
+    once = updates.select(
+        "update_id",
+        F.col("message").isNotNull().alias("is_message"),
+        F.col("edited_message").isNotNull().alias("is_edit"),
+        text.isNotNull().alias("has_text"),
+        F.coalesce(text.rlike(BLANK), F.lit(False)).alias("is_blank"),
+        F.col("message.date").alias("date"),
+    ).dropDuplicates(["update_id"])
     kinds = once.agg(
-        F.count_if(F.col("message").isNull()).alias("n_no_message"),
-        F.count_if(F.col("message").isNull() & F.col("edited_message").isNotNull()).alias("n_edits"),
-        F.count_if(F.col("message").isNotNull() & text.isNull()).alias("n_no_text"),
-        F.count_if(text.isNotNull() & text.rlike(BLANK)).alias("n_blank_text"),
+        F.count_if(~F.col("is_message")).alias("n_no_message"),
+        F.count_if(~F.col("is_message") & F.col("is_edit")).alias("n_edits"),
+        F.count_if(F.col("is_message") & ~F.col("has_text")).alias("n_no_text"),
+        F.count_if("is_blank").alias("n_blank_text"),
     )
-    dated = message_updates(once).select("update_id", F.col("message.date").alias("date"))
+    dated = once.filter("is_message").select("update_id", "date")
     late = with_previous_max(dated, "update_id", "date", "previous_max").agg(
         F.count_if(F.col("date") < F.col("previous_max") - late_seconds).alias("n_late")
     )

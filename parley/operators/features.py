@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from parley.functions.text import (
     LABEL_WORDS,
     NUM_FEATURES,
-    bucket_counts,
-    bucket_indices,
+    run_ends,
+    run_lengths,
     bucket_terms,
     token_buckets,
     tokenize,
@@ -43,12 +43,12 @@ def featurize(
     words: Sequence[str] = LABEL_WORDS,
 ) -> DataFrame:
     """Add ``indices`` (ascending distinct buckets) and ``values`` (their counts)."""
-    with_b = with_buckets(df, text_col, num_features, words, out="_buckets")
-    indices = bucket_indices(F.col("_buckets"))
+    buckets = with_buckets(df, text_col, num_features, words, out="_buckets")
+    runs = buckets.withColumn("_buckets", F.array_sort("_buckets")).withColumn("_ends", run_ends(F.col("_buckets")))
     return (
-        with_b.withColumn("indices", indices)
-        .withColumn("values", bucket_counts(F.col("_buckets"), F.col("indices")))
-        .drop("_buckets")
+        runs.withColumn("indices", F.transform("_ends", lambda end: F.get("_buckets", end - 1)))
+        .withColumn("values", run_lengths(F.col("_ends")))
+        .drop("_buckets", "_ends")
     )
 
 

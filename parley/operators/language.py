@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.functions.grams import MAX_GRAM, char_grams
+from parley.functions.grams import MAX_CHARS, MAX_GRAM, char_grams
 from parley.operators.util import broadcast_if_small
 
 UNKNOWN = "unknown"
@@ -60,9 +60,11 @@ def profile_weights(flat_profiles: DataFrame) -> DataFrame:
     ).filter(F.col("weight").isNotNull())
 
 
-def gram_occurrences(df: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFrame:
+def gram_occurrences(
+    df: DataFrame, key_cols: Sequence[str], text_col: str, max_chars: int | None = MAX_CHARS
+) -> DataFrame:
     """``(keys..., gram)``, one row per gram occurrence; a text without grams keeps one null-gram row."""
-    return df.select(*key_cols, F.explode_outer(char_grams(F.col(text_col))).alias("gram"))
+    return df.select(*key_cols, F.explode_outer(char_grams(F.col(text_col), max_chars)).alias("gram"))
 
 
 # Scores and language ranks are packed into one bigint so that choosing the
@@ -89,12 +91,14 @@ def detect(
     key_cols: Sequence[str],
     text_col: str = "text",
     out_col: str = "lang",
+    max_chars: int | None = MAX_CHARS,
 ) -> DataFrame:
     """``(keys..., lang)``: the best language of each row's text, or ``unknown``.
 
     ``key_cols`` must identify a row (they may also carry small per-row
     values). Every input row yields exactly one output row, with no join back.
-    The highest score wins and ties go to the smallest code.
+    The highest score wins and ties go to the smallest code. ``max_chars`` is how
+    much of a text is read; all of it if None.
     """
     keys = list(key_cols)
     codes = language_codes(weights)
@@ -102,7 +106,7 @@ def detect(
     # Rank 0 for the largest code, so a larger packed value also means a smaller code on ties.
     rank = F.lit(len(codes)) - F.array_position(code_array, F.col("lang"))
     candidates = weights.select("gram", rank.cast("long").alias("_rank"), F.col("weight").alias("_w"))
-    grams = gram_occurrences(df, keys, text_col)
+    grams = gram_occurrences(df, keys, text_col, max_chars)
     if 0 < len(codes) <= SINGLE_PASS_LANGUAGES:
         # One row per gram with a weight column per language: the join does not fan out, and
         # one aggregation keyed by row sums every language, then keeps the best packed score.
@@ -129,19 +133,30 @@ def detect_with_coverage(
     key_cols: Sequence[str],
     text_col: str = "text",
 ) -> DataFrame:
-    """``(keys..., lang, n_grams, n_matched)``: the detected language, the text's gram
+    """``(keys..., lang, n_grams, n_matched)``: the detected language, all the text's gram
     occurrences, and how many of them the winning language's profile holds.
 
+    The language is chosen as ``detect`` does, by the start of a very long text.
+
     The same single aggregation as ``detect``, with a match count per language
     beside each score; rows without a match get ``unknown`` and ``n_matched`` 0.
     """
     keys = list(key_cols)
     codes = language_codes(weights)
     n = len(codes)
+    text = F.col(text_col)
+
+    def marked(grams: Column, scored: bool, counted: bool) -> Column:
+        marks = F.lit(scored).alias("scored"), F.lit(counted).alias("counted")
+        return F.transform(grams, lambda gram: F.struct(gram.alias("gram"), *marks))
+
+    both = F.concat(marked(char_grams(text), True, False), marked(char_grams(text, None), False, True))
+    occurrences = F.when(F.char_length(text) > MAX_CHARS, both).otherwise(marked(char_grams(text), True, True))
+    grams = df.select(*keys, F.explode_outer(occurrences).alias("_g")).select(*keys, "_g.*")
+    n_grams = F.count(F.when(F.col("counted"), F.col("gram"))).alias("n_grams")
     if n == 0:
-        grams = gram_occurrences(df, keys, text_col)
         return grams.groupBy(*keys).agg(
-            F.lit(UNKNOWN).alias("lang"), F.count("gram").alias("n_grams"), F.lit(0).cast("long").alias("n_matched")
+            F.lit(UNKNOWN).alias("lang"), n_grams, F.lit(0).cast("long").alias("n_matched")
         )
     code_array = F.array(*[F.lit(c) for c in codes])
     rank = F.lit(n) - F.array_position(code_array, F.col("lang"))
@@ -149,11 +164,11 @@ def detect_with_coverage(
     wide = candidates.groupBy("gram").agg(
         *[F.max(F.when(F.col("_rank") == r, F.col("_w"))).alias(f"_w{r}") for r in range(n)]
     )
-    joined = gram_occurrences(df, keys, text_col).join(broadcast_if_small(wide), "gram", "left")
+    joined = grams.join(broadcast_if_small(wide), "gram", "left")
     sums = joined.groupBy(*keys).agg(
-        F.count("gram").alias("n_grams"),
-        *[F.sum(f"_w{r}").alias(f"_s{r}") for r in range(n)],
-        *[F.count(f"_w{r}").alias(f"_c{r}") for r in range(n)],
+        n_grams,
+        *[F.sum(F.when(F.col("scored"), F.col(f"_w{r}"))).alias(f"_s{r}") for r in range(n)],
+        *[F.count(F.when(F.col("counted"), F.col(f"_w{r}"))).alias(f"_c{r}") for r in range(n)],
     )
     packed = [F.shiftleft(F.col(f"_s{r}"), RANK_BITS) + F.lit(r) for r in range(n)]
     best = sums.withColumn("_best", F.greatest(*packed) if n > 1 else packed[0])
@@ -176,7 +191,7 @@ def gram_counts(df: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFr
     )
 
 
-def learn_profiles_flat(samples: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+def learn_profiles_flat(samples: DataFrame, lang_col: str = "lang", text_col: str = "text", max_chars: int | None = MAX_CHARS) -> DataFrame:
     """Flat profiles ``(lang, gram, n, freq, total)`` learned from tagged text.
 
     Uses rows whose language and text are both present. Gram occurrences are
@@ -184,7 +199,7 @@ def learn_profiles_flat(samples: DataFrame, lang_col: str = "lang", text_col: st
     gram or language does not land in one task unaggregated.
     """
     rows = samples.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    grams = rows.select(F.col(lang_col).alias("lang"), F.explode(char_grams(F.col(text_col))).alias("gram"))
+    grams = rows.select(F.col(lang_col).alias("lang"), F.explode(char_grams(F.col(text_col), max_chars)).alias("gram"))
     freq = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("freq")).withColumn(
         "n", F.char_length("gram").cast("int")
     )

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.messages import (
-    as_long,
     decode_value,
     decoded_columns,
     encode_value,
     fallback_if_blank,
     full_name,
+    message_date,
+    number_field,
     parsed_value,
     record_key,
     value_text,
@@ -133,12 +134,11 @@ def dedupe_retries(records: DataFrame) -> DataFrame:
 
 def late_records(records: DataFrame, min_delay_seconds: int = 60) -> DataFrame:
     """Records whose append time is more than ``min_delay_seconds`` after the message date."""
-    data = decode_value(F.col("value"))
     with_dates = records.select(
         "partition",
         "offset",
-        as_long(data["chat_id"]).alias("chat_id"),
-        (F.unix_timestamp(F.col("timestamp")) - as_long(data["date"])).alias("delay_seconds"),
+        number_field(F.col("value"), "chat_id").alias("chat_id"),
+        (F.unix_timestamp(F.col("timestamp")) - message_date(F.col("value"))).alias("delay_seconds"),
     )
     return with_dates.filter(F.col("delay_seconds") > min_delay_seconds)
 

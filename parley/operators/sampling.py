@@ -6,14 +6,15 @@ through one task; a window per class would put a whole class into one task.
 Instead every row gets a salted 64-bit hash, rows are ranked by it, and the
 cut is found from per-bucket counts:
 
-1. identical rows are collapsed to one row with a copy count, so a row that
-   is repeated a billion times is still one row to rank;
-2. the top bits of the hash give ``2**bucket_bits`` ordered buckets; their
+1. the top bits of the hash give ``2**bucket_bits`` ordered buckets; their
    row counts form a small table whose running sums show, per class, which
    buckets lie wholly or partly under the cut ``n``;
-3. rows of the kept buckets are ranked within their bucket (a window over
-   one bucket, about ``1 / 2**bucket_bits`` of a class), and each takes as
-   many copies as still fit under the cut.
+2. rows of buckets wholly under the cut are kept as they are read, with no
+   shuffle;
+3. only the one bucket per class that the cut runs through is ranked. Its
+   identical rows are first collapsed to one row with a copy count, so a row
+   repeated a billion times is one row to rank, and each takes as many copies
+   as still fit under the cut.
 
 The result depends only on the data, not on partitioning or reruns.
 """
@@ -63,23 +64,28 @@ def balance_classes(
             F.when(F.col("n_classes") == 2, F.min("class_total").over(everything)).otherwise(F.lit(0)),
         )
         .filter(F.col("n_before") < F.col("target"))
-        .select("class", "bucket", "n_before", "target")
+        .withColumn("whole", F.col("n_before") + F.col("n_bucket") <= F.col("target"))
+        .select("class", "bucket", "n_before", "target", "whole")
     )
     # At most 2 * 2**bucket_bits rows, whatever the data size.
     cuts = broadcast_bounded(cuts, 2 * 2**bucket_bits)
 
-    # Identical rows collapse to one row with a copy count, then only kept buckets remain.
-    distinct = classed.groupBy("class", "bucket", "h", *cols).agg(F.count(F.lit(1)).alias("copies"))
-    chosen = distinct.join(cuts, ["class", "bucket"])
-    in_bucket = Window.partitionBy("class", "bucket").orderBy("h", *cols).rowsBetween(Window.unboundedPreceding, -1)
-    taken = chosen.withColumn(
+    under_cut = classed.join(cuts, ["class", "bucket"])
+    straddling = (
+        under_cut.filter(~F.col("whole"))
+        .groupBy("class", "n_before", "target", "h", *cols)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    in_bucket = Window.partitionBy("class").orderBy("h", *cols).rowsBetween(Window.unboundedPreceding, -1)
+    taken = straddling.withColumn(
         "take",
         F.least(
             F.col("copies"),
             F.col("target") - F.col("n_before") - F.coalesce(F.sum("copies").over(in_bucket), F.lit(0)),
         ),
     ).filter(F.col("take") > 0)
-    return repeat_rows(taken.select(*cols, "class", "take"), "take")
+    whole = under_cut.filter("whole").select(*cols, "class")
+    return whole.unionByName(repeat_rows(taken.select(*cols, "class", "take"), "take"))
 
 
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:

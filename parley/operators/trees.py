@@ -1,23 +1,25 @@
-"""Boosted-tree ensembles stored as node tables, and scoring with them.
+"""Boosted-tree ensembles stored as node tables.
 
 A model is a table of nodes ``(tree_id, tree_weight, node)``: the layout
-Spark ML writes for a saved ``GBTClassificationModel``. Scoring compiles the
-ensemble once into a single column expression (a nested ``CASE WHEN`` per
-tree, summed with the tree weights). Every row is then scored inside one
-projection: no join, no shuffle and no Python, in batch and in streams alike.
+Spark ML writes for a saved ``GBTClassificationModel``. The table is checked,
+completed to a saved model and loaded, so that Spark ML itself scores rows:
+one projection, no join and no shuffle, in batch and in streams alike.
 
 The model itself is small and does not grow with the data; it is read once on
-the driver, as loading any Spark ML model does, with its size checked.
+the driver, as loading any Spark ML model does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parley.session import run_dir
+
 
 @dataclass(frozen=True)
 class Node:
@@ -39,15 +41,21 @@ class Tree:
     weight: float
     nodes: dict[int, Node] = field(default_factory=dict)
 
+    def in_order(self) -> list[Node]:
+        """All nodes from the root down, left branches first."""
+        found, stack = [], [0]
+        while stack:
+            node = self.nodes[stack.pop()]
+            found.append(node)
+            if not node.is_leaf:
+                stack += [node.right, node.left]
+        return found
+
 
 @dataclass(frozen=True)
 class Ensemble:
     trees: tuple[Tree, ...]
 
-    @property
-    def split_features(self) -> set[int]:
-        return {n.feature for t in self.trees for n in t.nodes.values() if not n.is_leaf}
-
 
 class ModelError(ValueError):
     """The node table does not describe a valid ensemble."""
@@ -126,59 +134,52 @@ def _validate_tree(tree_id: int, nodes: dict[int, Node]) -> None:
             stack.append(child)
 
 
-def _double(x: float) -> str:
-    """A SQL double literal that reads back as exactly ``x``."""
-    return f"{float(x)!r}D"
-
-
-def tree_sql(tree: Tree, feature: Callable[[int], str]) -> str:
-    """SQL for the leaf prediction a row reaches: left when feature <= threshold.
-
-    The whole ensemble is written as one SQL expression and parsed once by
-    Spark, instead of thousands of column-building calls.
-    """
-
-    def walk(node_id: int) -> str:
-        node = tree.nodes[node_id]
-        if node.is_leaf:
-            return _double(node.prediction)
-        return (
-            f"CASE WHEN {feature(node.feature)} <= {_double(node.threshold)} "
-            f"THEN {walk(node.left)} ELSE {walk(node.right)} END"
-        )
-
-    return walk(0)
-
-
-def bucket_feature(buckets_col: str) -> Callable[[int], str]:
-    """Feature lookup over a bucket-array column: the number of tokens in bucket ``f``."""
-    return lambda f: f"size(filter(`{buckets_col}`, b -> b = {int(f)}))"
-
-
-def weighted_outputs_sql(ensemble: Ensemble, feature: Callable[[int], str]) -> list[str]:
-    """``tree_weight * leaf`` of every tree, in tree order, as SQL."""
-    return [f"{_double(t.weight)} * ({tree_sql(t, feature)})" for t in ensemble.trees]
-
-
-def margin(ensemble: Ensemble, feature: Callable[[int], str]) -> Column:
-    """Weighted sum of the trees' leaves, added in tree order."""
-    return F.expr(" + ".join(f"({o})" for o in weighted_outputs_sql(ensemble, feature)))
+def to_classifier(spark: SparkSession, ensemble: Ensemble, num_features: int) -> GBTClassificationModel:
+    """Write the ensemble as a saved Spark ML model under the shared folder, and load it."""
+    path = run_dir(spark, "tree_model")
+    nodes = []
+    for tree in ensemble.trees:
+        order = tree.in_order()
+        place = {node.node_id: i for i, node in enumerate(order)} | {-1: -1}
+        for i, n in enumerate(order):
+            split = (-1, [], -1) if n.is_leaf else (n.feature, [n.threshold], -1)
+            left, right = (-1, -1) if n.is_leaf else (place[n.left], place[n.right])
+            nodes.append((tree.tree_id, (i, n.prediction, 0.0, [0.0, 0.0, 0.0], 0, 0.0, left, right, split)))
+    split = "struct<featureIndex:int,leftCategoriesOrThreshold:array<double>,numCategories:int>"
+    node = (
+        "struct<id:int,prediction:double,impurity:double,impurityStats:array<double>,rawCount:bigint,gain:double,"
+        f"leftChild:int,rightChild:int,split:{split}>"
+    )
+    spark.createDataFrame(nodes, f"treeID int, nodeData {node}").write.parquet(f"{path}/data")
+    trees = [(t.tree_id, _metadata(spark, "regression.DecisionTreeRegressionModel"), t.weight) for t in ensemble.trees]
+    spark.createDataFrame(trees, "_1 int, _2 string, _3 double").write.parquet(f"{path}/treesMetadata")
+    about = _metadata(
+        spark, "classification.GBTClassificationModel", numFeatures=num_features, numTrees=len(ensemble.trees)
+    )
+    spark.createDataFrame([(about,)], "value string").coalesce(1).write.text(f"{path}/metadata")
+    return GBTClassificationModel.load(path)
 
 
-def predict_class(margin_col: Column) -> Column:
-    """1.0 when the margin is above 0, else 0.0; null margin stays null."""
-    return F.when(margin_col.isNull(), F.lit(None).cast("double")).when(margin_col > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+def _metadata(spark: SparkSession, name: str, **more: int) -> str:
+    about = {
+        "class": f"org.apache.spark.ml.{name}",
+        "timestamp": 0,
+        "sparkVersion": spark.version,
+        "uid": "saved_trees",
+        "paramMap": {"impurity": "variance"},
+        "defaultParamMap": {},
+    }
+    return json.dumps(about | more)
 
 
-def tree_outputs(ensemble: Ensemble, buckets_col: str) -> Column:
-    """Array of ``tree_weight * leaf`` for every tree, in tree order.
+def tree_outputs(ensemble: Ensemble, leaves: Column) -> Column:
+    """``tree_weight * leaf`` of every tree, in tree order.
 
-    A 30-element array of deep ``CASE`` trees is beyond what the code
-    generator compiles quickly, so the array is built inside a one-element
-    ``transform``, which Spark evaluates without generating code.
+    ``leaves`` is an array with the number of the leaf that a row reaches in
+    each tree, counted from left to right.
     """
-    outputs = ", ".join(weighted_outputs_sql(ensemble, bucket_feature("tree_input")))
-    return F.expr(f"element_at(transform(array(`{buckets_col}`), tree_input -> array({outputs})), 1)")
+    outputs = [[t.weight * n.prediction for n in t.in_order() if n.is_leaf] for t in ensemble.trees]
+    return F.transform(leaves, lambda leaf, tree: F.get(F.get(F.lit(outputs), tree), leaf.cast("int")))
 
 
 def prefix_sums(outputs: Column) -> Column:

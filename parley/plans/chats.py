@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.functions.messages import valid_seconds
 from parley.operators import chats as chat_ops
 from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.util import spread
 from parley.plans import sql_parts
-from parley.plans.common import saved_ensemble, table, with_sentiment
+from parley.plans.common import saved_classifier, table, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
@@ -66,10 +67,10 @@ def score_chat_history(spark: SparkSession, base_dir: str, table_name: str = "ch
     rows = spread(msg_ops.message_updates(updates(spark, base_dir))).select(
         "update_id",
         F.col("message.chat.id").alias("chat_id"),
-        F.timestamp_seconds(F.col("message.date")).alias("date"),
+        F.timestamp_seconds(valid_seconds(F.col("message.date"))).alias("date"),
         F.col("message.text").alias("text"),
     )
-    scored = with_sentiment(rows, saved_ensemble(spark, base_dir), "text", "sentiment")
+    scored = with_sentiment(rows, saved_classifier(spark, base_dir), "text", "sentiment")
     detected = lang_ops.detect(
         scored, shipped_weights(spark, base_dir), ["update_id", "chat_id", "date", "sentiment"], "text"
     )
@@ -87,7 +88,7 @@ def sentiment_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = spread(msg_ops.message_updates(updates(spark, base_dir))).select(
         "update_id", F.col("message.from.id").alias("sender_id"), F.col("message.text").alias("text")
     )
-    scored = with_sentiment(rows, saved_ensemble(spark, base_dir), "text", "sentiment")
+    scored = with_sentiment(rows, saved_classifier(spark, base_dir), "text", "sentiment")
     per_sender = scored.groupBy("sender_id").agg(
         F.count_distinct("update_id").alias("n_messages"),
         F.count_distinct(F.when(F.col("sentiment").isNotNull(), F.col("update_id"))).alias("n_scored"),

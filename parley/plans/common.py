@@ -2,49 +2,39 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.labels import in_any_class, numeric_label
-from parley.functions.text import LABEL_WORDS, NUM_FEATURES, token_buckets, tokenize
-from parley.operators.trees import Ensemble, bucket_feature, load_ensemble, margin, predict_class
+from parley.functions.text import LABEL_WORDS, NUM_FEATURES
+from parley.operators.features import with_feature_vector
+from parley.operators.trees import load_ensemble, to_classifier
 from parley.session import run_dir
 from parley.sources.tables import read_table
 
-SCORE_BUCKETS = "_score_buckets"
-
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def saved_ensemble(spark: SparkSession, base_dir: str) -> Ensemble:
-    """The saved sentiment model (``gbt_nodes``), loaded and validated once."""
-    return load_ensemble(table(spark, base_dir, "gbt_nodes"))
+def saved_classifier(spark: SparkSession, base_dir: str) -> GBTClassificationModel:
+    """The saved sentiment model (``gbt_nodes``), checked and loaded once."""
+    return to_classifier(spark, load_ensemble(table(spark, base_dir, "gbt_nodes")), NUM_FEATURES)
 
 
 def with_sentiment(
     df: DataFrame,
-    ensemble: Ensemble,
+    classifier: GBTClassificationModel,
     text_col: str = "text",
     out_col: str = "sentiment",
     num_features: int = NUM_FEATURES,
     words: tuple[str, ...] = LABEL_WORDS,
 ) -> DataFrame:
-    """Add 1.0 (positive) or 0.0 (negative) from the tree model; null for a null text.
-
-    Token buckets are computed once per row in their own column, and the
-    compiled trees only look features up in it.
-    """
-    text = F.col(text_col)
-    with_b = df.withColumn(
-        SCORE_BUCKETS, F.when(text.isNotNull(), token_buckets(tokenize(text, words), num_features))
-    )
-    m = margin(ensemble, bucket_feature(SCORE_BUCKETS))
-    scored = with_b.withColumn(
-        out_col, F.when(F.col(SCORE_BUCKETS).isNull(), F.lit(None).cast("double")).otherwise(predict_class(m))
-    )
-    return scored.drop(SCORE_BUCKETS)
+    """Add 1.0 (positive) or 0.0 (negative) from the tree model; null for a null text."""
+    scorer = classifier.copy().setPredictionCol(out_col).setRawPredictionCol("").setProbabilityCol("")
+    scored = scorer.transform(with_feature_vector(df, text_col, num_features, words)).drop("features")
+    return scored.withColumn(out_col, F.when(F.col(text_col).isNotNull(), F.col(out_col)))
 
 
 def id_split(id_col: str = "id") -> Column:

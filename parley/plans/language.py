@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.functions.grams import has_letter
-from parley.functions.messages import as_long, decode_value
+from parley.functions.messages import decode_value, number_field
 from parley.operators import language as lang_ops
 from parley.operators.messages import record_texts
 from parley.operators.util import spread
@@ -133,7 +133,7 @@ def chat_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each chat's most frequent detected language and its share of the chat's records."""
     data = decode_value(F.col("value"))
     rows = _topic(spark, base_dir).select(
-        "partition", "offset", as_long(data["chat_id"]).alias("chat_id"), data["message"].alias("text")
+        "partition", "offset", number_field(F.col("value"), "chat_id").alias("chat_id"), data["message"].alias("text")
     ).filter(F.col("chat_id").isNotNull() & F.col("text").isNotNull())
     detected = lang_ops.detect(rows, shipped_weights(spark, base_dir), ["partition", "offset", "chat_id"], "text")
     per = detected.groupBy("chat_id", "lang").agg(F.count(F.lit(1)).alias("n"))
@@ -269,7 +269,7 @@ record_objects AS (
 ),
 texts AS (
   SELECT * FROM (
-    SELECT "partition", "offset", TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) AS chat_id,
+    SELECT "partition", "offset", CASE WHEN json_type(obj, '$.chat_id') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) END AS chat_id,
            json_extract_string(obj, '$.message') AS text
     FROM record_objects
   ) WHERE chat_id IS NOT NULL AND text IS NOT NULL

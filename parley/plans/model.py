@@ -1,19 +1,20 @@
 """Jobs around the boosted-tree sentiment model: fit, save, score and evaluate.
 
-Scoring with a saved model compiles its trees into one column expression (see
-``parley.operators.trees``), so evaluating millions of rows is a single map
-stage followed by a small grouped aggregation.
+A saved model scores rows in one projection, so evaluating millions of rows is
+a single map stage followed by a small grouped aggregation.
 """
 
 from __future__ import annotations
 
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.functions.text import join_tokens, token_buckets, tokenize
+from parley.functions.text import NUM_FEATURES, join_tokens, tokenize
 from parley.operators import training
 from parley.operators.corpus import class_counts as count_classes
+from parley.operators.features import with_feature_vector
 from parley.operators.sampling import balance_classes, reject_summary, with_reject_reason
 from parley.operators.trees import (
     feature_importances as importances,
@@ -21,24 +22,25 @@ from parley.operators.trees import (
     load_ensemble,
     model_summary,
     prefix_sums,
+    to_classifier,
     tree_outputs,
 )
 from parley.operators.util import spread
 from parley.plans import sql_parts
-from parley.plans.common import id_split, saved_ensemble, table, usable_labelled, with_sentiment
+from parley.plans.common import id_split, saved_classifier, table, usable_labelled, with_sentiment
 from parley.session import run_dir
 
 
 def _scored_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable labelled rows with ``label``, the evaluation ``split`` and the saved model's ``prediction``."""
     rows = usable_labelled(spread(table(spark, base_dir, "labelled_messages"))).withColumn("split", id_split())
-    return with_sentiment(rows, saved_ensemble(spark, base_dir), "message", "prediction")
+    return with_sentiment(rows, saved_classifier(spark, base_dir), "message", "prediction")
 
 
 def predict_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The saved model's class for every labelled row; null for a null message."""
     rows = spread(table(spark, base_dir, "labelled_messages").select("id", "message"))
-    return with_sentiment(rows, saved_ensemble(spark, base_dir), "message", "prediction").select("id", "prediction")
+    return with_sentiment(rows, saved_classifier(spark, base_dir), "message", "prediction").select("id", "prediction")
 
 
 def class_tallies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def preview_predictions(spark: SparkSession, base_dir: str, n: int = 100) -> Dat
     The ordered limit is a bounded top-k; only those rows are then scored.
     """
     rows = usable_labelled(table(spark, base_dir, "labelled_messages")).orderBy("id").limit(n)
-    scored = with_sentiment(rows, saved_ensemble(spark, base_dir), "message", "prediction")
+    scored = with_sentiment(rows, saved_classifier(spark, base_dir), "message", "prediction")
     return scored.select(
         "id",
         F.col("label").cast("double").alias("label"),
@@ -75,11 +77,13 @@ def staged_validation_error(spark: SparkSession, base_dir: str) -> DataFrame:
     one global aggregation then sums the mistakes of every prefix length, and
     ``stack`` turns the sums into one row per k.
     """
-    ensemble = saved_ensemble(spark, base_dir)
+    ensemble = load_ensemble(table(spark, base_dir, "gbt_nodes"))
+    classifier = to_classifier(spark, ensemble, NUM_FEATURES).setLeafCol("leaves")
     n_trees = len(ensemble.trees)
     rows = usable_labelled(table(spark, base_dir, "labelled_messages")).filter(id_split() == "validation")
-    with_b = spread(rows).select("label", token_buckets(tokenize(F.col("message"))).alias("_b"))
-    outputs = with_b.select("label", tree_outputs(ensemble, "_b").alias("outputs"))
+    scored = classifier.transform(with_feature_vector(spread(rows).select("label", "message"), "message"))
+    leaves = scored.select("label", vector_to_array("leaves").alias("leaves"))
+    outputs = leaves.select("label", tree_outputs(ensemble, F.col("leaves")).alias("outputs"))
     margins = outputs.select("label", prefix_sums(F.col("outputs")).alias("m"))
     wrong = margins.select(
         F.transform(
@@ -174,7 +178,7 @@ def compare_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     model, _ = training.load_model(spark, path)
     validation = examples.filter(F.col("split") == "validation")
     new = model.transform(validation).select("label", "message", F.col("prediction").alias("p_new"))
-    both = with_sentiment(new, saved_ensemble(spark, base_dir), "message", "p_saved")
+    both = with_sentiment(new, saved_classifier(spark, base_dir), "message", "p_saved")
     return both.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg((F.col("p_new") == F.col("p_saved")).cast("double")).alias("agree"),
@@ -183,11 +187,6 @@ def compare_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def nodes_of(spark: SparkSession, path: str):
-    """The ensemble of a model saved by ``fit_model``, ready for compiled scoring."""
-    return load_ensemble(training.saved_nodes(spark, path))
-
-
 # Reference SQL (DuckDB, over the tables as views under their names) -------------
 
 _USABLE = """

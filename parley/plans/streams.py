@@ -11,20 +11,20 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parley.functions.messages import DECODED_FIELDS, as_long, decode_value, value_text
+from parley.functions.messages import DECODED_FIELDS, decode_value, message_date, number_field, value_text
 from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.features import with_feature_vector
-from parley.operators.trees import Ensemble
 from parley.operators.util import spread
 from parley.plans import language as language_sql
 from parley.plans import sql_parts
 from parley.plans import topic as topic_sql
-from parley.plans.common import materialize, saved_ensemble, table, with_sentiment
+from parley.plans.common import materialize, saved_classifier, table, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.plans.topic import RECORD_KEY, enrich
 from parley.session import run_dir
@@ -97,14 +97,14 @@ def replay_from_offsets(spark: SparkSession, base_dir: str, starts: dict[int, in
     return replay(spark, stored_topic(spark, base_dir), starts, out, checkpoint)
 
 
-def score_stream(records: DataFrame, ensemble: Ensemble) -> DataFrame:
+def score_stream(records: DataFrame, classifier: GBTClassificationModel) -> DataFrame:
     """Record key, decoded text and the tree model's sentiment; stateless."""
     texts = msg_ops.record_texts(records)
-    return with_sentiment(texts, ensemble, "text", "sentiment").select("partition", "offset", "text", "sentiment")
+    return with_sentiment(texts, classifier, "text", "sentiment").select("partition", "offset", "text", "sentiment")
 
 
 def score_sentiment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream = score_stream(read_stream(spark, stored_topic(spark, base_dir)), saved_ensemble(spark, base_dir))
+    stream = score_stream(read_stream(spark, stored_topic(spark, base_dir)), saved_classifier(spark, base_dir))
     out, checkpoint = _folders(spark, "score_sentiment_stream")
     until_done(append_files(stream, out, checkpoint))
     return spark.read.parquet(out)
@@ -119,7 +119,7 @@ def run_enrichment(
     sink: str,
     checkpoint: str,
     weights: DataFrame,
-    ensemble: Ensemble,
+    classifier: GBTClassificationModel,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Decode the topic and add language and sentiment, micro-batch by micro-batch.
@@ -128,13 +128,13 @@ def run_enrichment(
     starts. Malformed records decode to null fields and are kept.
     """
     decoded = msg_ops.decode_records(read_stream(spark, source))
-    return per_batch(decoded, lambda batch: enrich(batch, weights, ensemble), sink, checkpoint, available_now)
+    return per_batch(decoded, lambda batch: enrich(batch, weights, classifier), sink, checkpoint, available_now)
 
 
 def enrich_message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     weights = materialize(spark, shipped_weights(spark, base_dir), "enrich_message_stream")
     out, checkpoint = _folders(spark, "enrich_message_stream")
-    until_done(run_enrichment(spark, stored_topic(spark, base_dir), out, checkpoint, weights, saved_ensemble(spark, base_dir)))
+    until_done(run_enrichment(spark, stored_topic(spark, base_dir), out, checkpoint, weights, saved_classifier(spark, base_dir)))
     return read_batches(spark, out)
 
 
@@ -246,9 +246,8 @@ def hourly_counts(records: DataFrame, lateness: str | None = None) -> DataFrame:
     state: hours older than the watermark are closed and later records for
     them are dropped.
     """
-    data = decode_value(F.col("value"))
     dated = records.select(
-        F.timestamp_seconds(as_long(data["date"])).alias("ts"), as_long(data["chat_id"]).alias("chat_id")
+        F.timestamp_seconds(message_date(F.col("value"))).alias("ts"), number_field(F.col("value"), "chat_id").alias("chat_id")
     ).filter(F.col("ts").isNotNull())
     if lateness:
         dated = dated.withWatermark("ts", lateness)
@@ -271,7 +270,7 @@ def hourly_message_counts_stream(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-def windowed_sentiment(records: DataFrame, ensemble: Ensemble, lateness: str = "10 minutes") -> DataFrame:
+def windowed_sentiment(records: DataFrame, classifier: GBTClassificationModel, lateness: str = "10 minutes") -> DataFrame:
     """Hourly sentiment counts by message time; records later than ``lateness`` are dropped.
 
     Append mode emits an hour once the watermark has passed it, so the output
@@ -279,9 +278,9 @@ def windowed_sentiment(records: DataFrame, ensemble: Ensemble, lateness: str = "
     """
     data = decode_value(F.col("value"))
     rows = records.select(
-        F.timestamp_seconds(as_long(data["date"])).alias("ts"), data["message"].alias("text")
+        F.timestamp_seconds(message_date(F.col("value"))).alias("ts"), data["message"].alias("text")
     ).filter(F.col("ts").isNotNull())
-    scored = with_sentiment(rows, ensemble, "text", "sentiment")
+    scored = with_sentiment(rows, classifier, "text", "sentiment")
     return (
         scored.withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 hour").alias("w"))
@@ -297,20 +296,20 @@ def windowed_sentiment(records: DataFrame, ensemble: Ensemble, lateness: str = "
 def run_windowed_sentiment(
     spark: SparkSession,
     source: TopicSource,
-    ensemble: Ensemble,
+    classifier: GBTClassificationModel,
     out: str,
     checkpoint: str,
     lateness: str = "10 minutes",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     records = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    until_done(append_files(windowed_sentiment(records, ensemble, lateness), out, checkpoint))
+    until_done(append_files(windowed_sentiment(records, classifier, lateness), out, checkpoint))
     return spark.read.parquet(out)
 
 
 def windowed_sentiment_with_late_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     out, checkpoint = _folders(spark, "windowed_sentiment_with_late_drop")
-    return run_windowed_sentiment(spark, stored_topic(spark, base_dir), saved_ensemble(spark, base_dir), out, checkpoint)
+    return run_windowed_sentiment(spark, stored_topic(spark, base_dir), saved_classifier(spark, base_dir), out, checkpoint)
 
 
 # Reference SQL (DuckDB, over the tables as views under their names) -------------
@@ -344,8 +343,8 @@ SELECT lang, count(*) AS n_messages FROM detected GROUP BY lang
 
 HOURLY_MESSAGE_COUNTS_STREAM_SQL = f"""WITH {topic_sql.RECORD_OBJECTS},
 dated AS (
-  SELECT TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) AS d,
-         TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) AS chat_id
+  SELECT CASE WHEN json_type(obj, '$.date') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) END AS d,
+         CASE WHEN json_type(obj, '$.chat_id') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) END AS chat_id
   FROM record_objects
 )
 SELECT to_timestamp(floor(d / 3600) * 3600) AS window_start, count(*) AS n_records, count(DISTINCT chat_id) AS n_chats

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.functions.messages import DECODED_FIELDS, as_long, decode_value
+from parley.functions.messages import DECODED_FIELDS, decode_value, message_date, number_field
 from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
-from parley.operators.trees import Ensemble
 from parley.operators.util import spread
 from parley.plans import sql_parts
-from parley.plans.common import saved_ensemble, table, usable_labelled, with_sentiment
+from parley.plans.common import saved_classifier, table, usable_labelled, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
@@ -62,17 +62,17 @@ def archive_topic_records(spark: SparkSession, base_dir: str, table_name: str =
     )
 
 
-def scored_records(spark: SparkSession, base_dir: str, ensemble: Ensemble | None = None) -> DataFrame:
+def scored_records(spark: SparkSession, base_dir: str, classifier: GBTClassificationModel | None = None) -> DataFrame:
     """Records with decoded text, numeric date and chat id, and the saved model's sentiment."""
     data = decode_value(F.col("value"))
     rows = spread(records(spark, base_dir)).select(
         "partition",
         "offset",
         data["message"].alias("text"),
-        as_long(data["date"]).alias("date"),
-        as_long(data["chat_id"]).alias("chat_id"),
+        message_date(F.col("value")).alias("date"),
+        number_field(F.col("value"), "chat_id").alias("chat_id"),
     )
-    return with_sentiment(rows, ensemble or saved_ensemble(spark, base_dir), "text", "sentiment")
+    return with_sentiment(rows, classifier or saved_classifier(spark, base_dir), "text", "sentiment")
 
 
 def sentiment_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,21 +138,21 @@ def model_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def enrich(decoded: DataFrame, weights: DataFrame, ensemble: Ensemble) -> DataFrame:
+def enrich(decoded: DataFrame, weights: DataFrame, classifier: GBTClassificationModel) -> DataFrame:
     """Decoded records plus ``lang`` and ``sentiment``; works on a batch or a micro-batch.
 
     Language detection aggregates gram scores per record, then joins back to
     the decoded fields on the record key.
     """
     langs = lang_ops.detect(decoded.select(*RECORD_KEY, "text"), weights, RECORD_KEY, "text")
-    scored = with_sentiment(decoded.join(langs, RECORD_KEY), ensemble, "text", "sentiment")
+    scored = with_sentiment(decoded.join(langs, RECORD_KEY), classifier, "text", "sentiment")
     return scored.select(*DECODED_FIELDS, "lang", "sentiment")
 
 
 def enrich_message_batch(spark: SparkSession, base_dir: str, table_name: str = "enriched_messages") -> DataFrame:
     """Backfill: every stored record decoded and enriched, written as a table that reruns replace."""
     decoded = msg_ops.decode_records(spread(records(spark, base_dir)))
-    enriched = enrich(decoded, shipped_weights(spark, base_dir), saved_ensemble(spark, base_dir))
+    enriched = enrich(decoded, shipped_weights(spark, base_dir), saved_classifier(spark, base_dir))
     return replace_table(spark, enriched, table_name, job_dir(spark, "enriched_tables"))
 
 
@@ -202,8 +202,8 @@ FROM ranked WHERE key IS NULL OR r = 1
 
 LATE_RECORDS_SQL = f"""WITH {RECORD_OBJECTS},
 dated AS (
-  SELECT "partition", "offset", TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) AS chat_id,
-         floor(epoch("timestamp"))::BIGINT - TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) AS delay_seconds
+  SELECT "partition", "offset", CASE WHEN json_type(obj, '$.chat_id') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) END AS chat_id,
+         floor(epoch("timestamp"))::BIGINT - CASE WHEN json_type(obj, '$.date') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) END AS delay_seconds
   FROM record_objects
 )
 SELECT * FROM dated WHERE delay_seconds > 60
@@ -221,8 +221,8 @@ ARCHIVE_TOPIC_RECORDS_SQL = """SELECT "partition", "offset", key, value FROM top
 _SCORED_RECORDS = f"""{RECORD_OBJECTS},
 fields AS (
   SELECT "partition", "offset", json_extract_string(obj, '$.message') AS text,
-         TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) AS date,
-         TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) AS chat_id
+         CASE WHEN json_type(obj, '$.date') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) END AS date,
+         CASE WHEN json_type(obj, '$.chat_id') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) END AS chat_id
   FROM record_objects
 ),
 texts AS (SELECT DISTINCT text FROM fields WHERE text IS NOT NULL),

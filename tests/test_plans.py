@@ -9,7 +9,7 @@ import io
 from parley.operators import language as lang_ops
 from parley.operators.messages import record_texts
 from parley.plans import chats, corpus, topic
-from parley.plans.common import saved_ensemble, with_sentiment
+from parley.plans.common import saved_classifier, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def test_scoring_is_a_projection(spark, small_dir, tmp_path):
     folder = str(tmp_path / "corpus")
     read_table(spark, small_dir, "labelled_messages").repartition(16).write.parquet(folder)
     rows = spark.read.parquet(folder).select("id", "message")
-    text = plan(with_sentiment(rows, saved_ensemble(spark, small_dir), "message", "prediction"))
+    text = plan(with_sentiment(rows, saved_classifier(spark, small_dir), "message", "prediction"))
     assert "Exchange" not in text and "Join" not in text
 
 

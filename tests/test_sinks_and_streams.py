@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parley.operators import messages as msg_ops
 from parley.plans.streams import replay, score_stream
-from parley.plans.common import saved_ensemble
+from parley.plans.common import saved_classifier
 from parley.sources.sinks import replace_table, table_location
 from parley.sources.tables import read_table
 from parley.sources.topic import TopicSource
@@ -43,11 +43,11 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
         shutil.copy(os.path.join(all_files, name), source_dir)
     source = TopicSource(path=source_dir)
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-    ensemble = saved_ensemble(spark, small_dir)
+    classifier = saved_classifier(spark, small_dir)
 
     def run():
         stream = spark.readStream.schema(read_table(spark, small_dir, "topic_records").schema).parquet(source_dir)
-        until_done(append_files(score_stream(stream, ensemble), out, checkpoint))
+        until_done(append_files(score_stream(stream, classifier), out, checkpoint))
 
     run()
     first = spark.read.parquet(out).count()
@@ -115,7 +115,7 @@ def test_hourly_counts_resume_from_their_state(spark, small_dir, tmp_path):
 
 
 def test_per_batch_enrichment_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
-    from parley.plans.common import saved_ensemble
+    from parley.plans.common import saved_classifier
     from parley.plans.language import shipped_weights
     from parley.plans.streams import run_enrichment
 
@@ -124,14 +124,14 @@ def test_per_batch_enrichment_restart_neither_loses_nor_repeats(spark, small_dir
     source_dir = str(tmp_path / "source")
     os.makedirs(source_dir)
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-    weights, ensemble = shipped_weights(spark, small_dir), saved_ensemble(spark, small_dir)
+    weights, classifier = shipped_weights(spark, small_dir), saved_classifier(spark, small_dir)
     for name in names[:2]:
         shutil.copy(os.path.join(all_files, name), source_dir)
-    until_done(run_enrichment(spark, TopicSource(path=source_dir), out, checkpoint, weights, ensemble))
+    until_done(run_enrichment(spark, TopicSource(path=source_dir), out, checkpoint, weights, classifier))
     first = read_batches(spark, out).count()
     for name in names[2:]:
         shutil.copy(os.path.join(all_files, name), source_dir)
-    until_done(run_enrichment(spark, TopicSource(path=source_dir), out, checkpoint, weights, ensemble))
+    until_done(run_enrichment(spark, TopicSource(path=source_dir), out, checkpoint, weights, classifier))
     result = read_batches(spark, out)
     total = read_table(spark, small_dir, "topic_records").count()
     assert 0 < first < total and result.count() == total

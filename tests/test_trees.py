@@ -1,13 +1,13 @@
-"""Tree ensembles: validation, compiled scoring and fitting."""
+"""Tree ensembles: validation, scoring and fitting."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from parley.functions.text import token_buckets, tokenize
+from parley.functions.text import NUM_FEATURES
 from parley.operators import training
-from parley.operators.trees import ModelError, bucket_feature, load_ensemble, margin, model_summary, predict_class
+from parley.operators.trees import ModelError, load_ensemble, model_summary, to_classifier
 from parley.plans.common import with_sentiment
 from parley.plans.model import fit_model
 from parley.sources.tables import GBT_NODES
@@ -31,10 +31,10 @@ def toy_nodes(spark, extra=()):
     return spark.createDataFrame(rows, GBT_NODES)
 
 
-def test_compiled_trees_follow_thresholds(spark):
-    ensemble = load_ensemble(toy_nodes(spark))
+def test_trees_follow_thresholds(spark):
+    classifier = to_classifier(spark, load_ensemble(toy_nodes(spark)), NUM_FEATURES)
     texts = spark.createDataFrame([("a",), ("b",), ("good good",), ("a good good",), (None,)], "text string")
-    scored = {r.text: r.sentiment for r in with_sentiment(texts, ensemble).collect()}
+    scored = {r.text: r.sentiment for r in with_sentiment(texts, classifier).collect()}
     # "b": -1 + 0.5 < 0; "good good": -1 + 2.0 > 0; "a": 1 + 0.5 > 0.
     assert scored == {"a": 1.0, "b": 0.0, "good good": 1.0, "a good good": 1.0, None: None}
 
@@ -57,7 +57,7 @@ def test_repeated_identical_node_rows_are_harmless(spark):
     assert (summary[0].n_nodes, summary[0].n_leaves, summary[0].depth, summary[0].n_trees) == (3, 2, 1, 2)
 
 
-def test_fitted_model_has_default_shape_and_compiles_to_the_same_predictions(spark, small_dir):
+def test_fitted_model_has_default_shape_and_keeps_its_predictions_as_a_node_table(spark, small_dir):
     path, examples = fit_model(spark, small_dir)
     nodes = training.saved_nodes(spark, path)
     per_tree = nodes.groupBy("tree_id").agg(F.first("tree_weight").alias("w")).orderBy("tree_id").collect()
@@ -66,10 +66,9 @@ def test_fitted_model_has_default_shape_and_compiles_to_the_same_predictions(spa
     assert max(r.depth for r in model_summary(nodes).collect()) <= 6
     model, _ = training.load_model(spark, path)
     by_ml = {r.id: r.prediction for r in model.transform(examples).select("id", "prediction").collect()}
-    ensemble = load_ensemble(nodes)
-    with_b = examples.select("id", token_buckets(tokenize(F.col("message"))).alias("_b"))
-    compiled = with_b.select("id", predict_class(margin(ensemble, bucket_feature("_b"))).alias("p")).collect()
-    assert {r.id: r.p for r in compiled} == by_ml
+    again = to_classifier(spark, load_ensemble(nodes), NUM_FEATURES)
+    from_nodes = with_sentiment(examples.drop("features"), again, "message", "p").select("id", "p").collect()
+    assert {r.id: r.p for r in from_nodes} == by_ml
 
 
 def test_empty_training_set_is_an_error(spark):
