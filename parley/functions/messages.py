@@ -42,6 +42,12 @@ def parsed_value(value: Column) -> Column:
     return F.when(single, parsed)
 
 
+def is_object(value: Column) -> Column:
+    """Whether a text or binary value is exactly one JSON object; false for null."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed_value(value), "$[0]", "variant"))
+    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+
+
 def decode_value(value: Column) -> Column:
     """The seven fields of a record value, every field as text.
 

@@ -25,6 +25,26 @@ def distinct_message_updates(updates: DataFrame, **values: Column) -> DataFrame:
     return slim.dropDuplicates(["update_id"])
 
 
+def message_versions(updates: DataFrame) -> DataFrame:
+    """The message version that each update carries; updates without a chat or message id are left out."""
+    version = F.coalesce("message", "edited_message")
+    return updates.select(
+        version["chat"]["id"].alias("chat_id"),
+        version["message_id"].alias("message_id"),
+        "update_id",
+        version["text"].alias("text"),
+        version["date"].alias("date"),
+        F.col("message").isNull().alias("is_edited"),
+    ).filter("chat_id is not null and message_id is not null")
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The version with the largest update id of every message, whatever order updates arrived in."""
+    values = [c for c in versions.columns if c not in ("chat_id", "message_id")]
+    newest = versions.groupBy("chat_id", "message_id").agg(F.max(F.struct(*values)).alias("v"))
+    return newest.select("chat_id", "message_id", "v.*")
+
+
 def top_chats(updates: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` chats with most distinct message updates, with their distinct senders.
 

@@ -191,7 +191,9 @@ def gram_counts(df: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFr
     )
 
 
-def learn_profiles_flat(samples: DataFrame, lang_col: str = "lang", text_col: str = "text", max_chars: int | None = MAX_CHARS) -> DataFrame:
+def learn_profiles_flat(
+    samples: DataFrame, lang_col: str = "lang", text_col: str = "text", max_chars: int | None = MAX_CHARS
+) -> DataFrame:
     """Flat profiles ``(lang, gram, n, freq, total)`` learned from tagged text.
 
     Uses rows whose language and text are both present. Gram occurrences are
@@ -234,10 +236,12 @@ def profiles_from_flat(
     )
 
 
-def build_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+def build_profiles(
+    samples: DataFrame, lang_col: str = "lang", text_col: str = "text", max_chars: int | None = MAX_CHARS
+) -> DataFrame:
     """Profiles in the stored format, one row per language of the tagged rows."""
     rows = samples.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    grams = rows.select(F.col(lang_col).alias("lang"), F.explode(char_grams(F.col(text_col))).alias("gram"))
+    grams = rows.select(F.col(lang_col).alias("lang"), F.explode(char_grams(F.col(text_col), max_chars)).alias("gram"))
     freq = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("freq"))
     languages = rows.select(F.col(lang_col).alias("lang"))
     return profiles_from_flat(freq, languages)

@@ -76,6 +76,15 @@ def updates_to_records(updates: DataFrame) -> DataFrame:
     return key_messages(encode_messages(flatten_updates(updates)))
 
 
+def lost_records(updates: DataFrame, published: DataFrame) -> DataFrame:
+    """``(update_id, key, value)`` of message updates whose key is not among ``published`` records."""
+    ids = message_updates(updates).select("update_id").distinct().withColumn("key", record_key(F.col("update_id")))
+    lost = ids.join(published.select(F.col("key").cast("string").alias("key")), "key", "left_anti")
+    found = updates.join(lost.withColumnRenamed("update_id", "lost_id"), F.expr("update_id <=> lost_id"))
+    encoded = encode_messages(flatten_updates(found)).dropDuplicates(["update_id"])
+    return encoded.select("update_id", record_key(F.col("update_id")).alias("key"), "value")
+
+
 def decode_records(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
     """Record id columns plus the seven decoded fields (``message`` renamed ``text``)."""
     return records.select(*keep, *decoded_columns(F.col("value")))

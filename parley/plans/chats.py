@@ -13,12 +13,12 @@ from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.util import spread
 from parley.plans import sql_parts
-from parley.plans.common import saved_classifier, table, with_sentiment
+from parley.plans.common import materialize, saved_classifier, table, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
 from parley.sources.tables import CHAT_UPDATES
-from parley.streaming.runner import append_files, until_done
+from parley.streaming.runner import Sink, append_files, per_batch, until_done
 
 log = logging.getLogger(__name__)
 
@@ -99,15 +99,19 @@ def sentiment_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def publish_stream(updates_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Publish a stream of raw updates as keyed JSON records into a folder, exactly once.
+def publish_stream(updates_stream: DataFrame, sink: str | Sink, checkpoint: str, available_now: bool = True):
+    """Publish a stream of raw updates as keyed JSON records, into a folder exactly once.
+
+    ``sink`` may also be ``topic_sink(servers, topic)``, which gets every record at least once.
 
     The file sink's commit log and the checkpoint make a restart neither lose
     nor repeat records. Records that failed to encode (null value) are kept
     out and counted by the caller.
     """
     records = msg_ops.updates_to_records(updates_stream)
-    return append_files(records, out_dir, checkpoint, available_now)
+    if isinstance(sink, str):
+        return append_files(records, sink, checkpoint, available_now)
+    return per_batch(records, lambda batch: batch, sink, checkpoint, available_now)
 
 
 def publish_chat_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,6 +128,31 @@ def publish_chat_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return published
 
 
+def republish_lost_messages(updates: DataFrame, published: DataFrame, sink: Sink) -> DataFrame:
+    """Publish messages that never reached the topic; returns their ``update_id`` and ``value``.
+
+    A record's key is stable for its update, so a message is lost when
+    ``published`` lacks its key. Only keys are compared; texts are read for
+    lost messages alone.
+    """
+    spark = updates.sparkSession
+    lost = materialize(spark, msg_ops.lost_records(updates, published), "republish_lost_messages")
+    sink(lost.select("key", "value"), 0)
+    return lost.select("update_id", "value")
+
+
+def current_messages(spark: SparkSession, base_dir: str, table_name: str = "current_messages") -> DataFrame:
+    """Rebuild the table of every message's current version, edits applied."""
+    current = chat_ops.current_versions(chat_ops.message_versions(updates(spark, base_dir)))
+    return replace_table(spark, current, table_name, job_dir(spark, "message_tables"))
+
+
+def apply_updates(spark: SparkSession, new: DataFrame, table_name: str = "current_messages") -> DataFrame:
+    """Apply a later batch of raw updates to the table of current messages."""
+    versions = spark.table(table_name).unionByName(chat_ops.message_versions(new))
+    return replace_table(spark, chat_ops.current_versions(versions), table_name, job_dir(spark, "message_tables"))
+
+
 # Reference SQL (DuckDB, over the tables as views under their names) -------------
 
 _FULL_NAME = "concat_ws(' ', message.\"from\".first_name, message.\"from\".last_name)"
@@ -202,3 +231,11 @@ SELECT sender_id, count(DISTINCT update_id) AS n_messages,
                  / (count(DISTINCT update_id) FILTER (WHERE sentiment IS NOT NULL)) END AS positive_share
 FROM scored GROUP BY sender_id
 """
+
+CURRENT_MESSAGES_SQL = """WITH versions AS (
+  SELECT update_id, coalesce(message, edited_message) AS m, message IS NULL AS is_edited FROM chat_updates
+)
+SELECT m.chat.id AS chat_id, m.message_id AS message_id, update_id, m.text AS text, m.date AS date, is_edited
+FROM versions WHERE m.chat.id IS NOT NULL AND m.message_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY m.chat.id, m.message_id ORDER BY update_id DESC) = 1
+"""

@@ -20,7 +20,7 @@ from parley.plans import sql_parts
 from parley.plans.common import materialize, table
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
-from parley.sources.tables import LANG_PROFILES
+from parley.sources.tables import LANG_PROFILES, read_profiles
 
 
 def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,6 +168,24 @@ def profile_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_lang.withColumn("coverage", F.col("n_matched") / F.col("n_grams"))
 
 
+def profile_switch_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the topic's language tags would change with profiles learned anew from the samples.
+
+    The new profiles are saved as a folder of JSON records and read back from
+    it, as a job that uses them would. Both are applied to whole texts.
+    """
+    folder = run_dir(spark, "profile_switch_impact") + "/profiles"
+    lang_ops.build_profiles(spread(samples(spark, base_dir)), max_chars=None).write.json(folder)
+    learned = lang_ops.profile_weights(lang_ops.flatten_profiles(read_profiles(spark, folder)))
+    texts, key = record_texts(_topic(spark, base_dir)), ["partition", "offset"]
+    tagged = [
+        lang_ops.detect(texts, materialize(spark, weights, "profile_switch_impact"), key, "text", column, None)
+        for weights, column in ((shipped_weights(spark, base_dir), "shipped_lang"), (learned, "new_lang"))
+    ]
+    pairs = tagged[0].join(tagged[1], key)
+    return pairs.groupBy("shipped_lang", "new_lang").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
 # Reference SQL (DuckDB, over the tables as views under their names) -------------
 
 _RECORD_TEXTS = """

@@ -15,6 +15,7 @@ from parley.functions.text import NUM_FEATURES, join_tokens, tokenize
 from parley.operators import training
 from parley.operators.corpus import class_counts as count_classes
 from parley.operators.features import with_feature_vector
+from parley.operators.messages import lower_median_offsets
 from parley.operators.sampling import balance_classes, reject_summary, with_reject_reason
 from parley.operators.trees import (
     feature_importances as importances,
@@ -110,13 +111,12 @@ def saved_model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_summary(table(spark, base_dir, "gbt_nodes"))
 
 
-def _balanced(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+def _balanced(spark: SparkSession, corpus: DataFrame, out: str) -> DataFrame:
     """The balanced corpus with reject reasons, written once and read back.
 
     Writing it cuts the lineage: the reject report, fitting (many passes) and
     evaluation all read the same files instead of re-balancing the corpus.
     """
-    corpus = table(spark, base_dir, "labelled_messages")
     with_reject_reason(balance_classes(corpus)).write.parquet(f"{out}/balanced")
     return spark.read.parquet(f"{out}/balanced")
 
@@ -136,11 +136,11 @@ def _check_reload(spark: SparkSession, model, path: str, rows: DataFrame) -> Non
 
 
 def fit_model(
-    spark: SparkSession, base_dir: str, settings: training.BoostSettings = training.BoostSettings()
+    spark: SparkSession, corpus: DataFrame, settings: training.BoostSettings = training.BoostSettings()
 ) -> tuple[str, DataFrame]:
-    """Fit and save the model; returns the saved path and the examples it used."""
+    """Fit and save a model of a labelled corpus; returns the saved path and the examples it used."""
     out = run_dir(spark, "sentiment_model")
-    balanced = _balanced(spark, base_dir, out)
+    balanced = _balanced(spark, corpus, out)
     for row in reject_summary(balanced).collect():
         print(f"balanced rows {row.outcome}: {row.n_rows}")
     examples = training.labelled_examples(balanced, settings)
@@ -152,7 +152,7 @@ def fit_model(
 
 def fit_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the 30-tree model on the training split, save it, and return its nodes."""
-    path, _ = fit_model(spark, base_dir)
+    path, _ = fit_model(spark, table(spark, base_dir, "labelled_messages"))
     nodes = training.saved_nodes(spark, path)
     return flat_nodes(nodes).select(
         "tree_id", "tree_weight", "node_id", "prediction",
@@ -161,12 +161,15 @@ def fit_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return train_and_report(spark, table(spark, base_dir, "labelled_messages"))
+
+
+def train_and_report(spark: SparkSession, corpus: DataFrame) -> DataFrame:
     """The trainer: report class and reject counts, fit, save, and evaluate per split."""
     settings = training.BoostSettings()
-    corpus = table(spark, base_dir, "labelled_messages")
     counts = count_classes(corpus).first()
     print(f"corpus rows: {counts.n_total} total, {counts.n_positive} positive, {counts.n_negative} negative")
-    path, examples = fit_model(spark, base_dir, settings)
+    path, examples = fit_model(spark, corpus, settings)
     model, _ = training.load_model(spark, path)
     scored = model.transform(examples)
     return training.evaluation_report(scored)
@@ -174,7 +177,7 @@ def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retrain, then compare the new and the saved model on the validation rows."""
-    path, examples = fit_model(spark, base_dir)
+    path, examples = fit_model(spark, table(spark, base_dir, "labelled_messages"))
     model, _ = training.load_model(spark, path)
     validation = examples.filter(F.col("split") == "validation")
     new = model.transform(validation).select("label", "message", F.col("prediction").alias("p_new"))
@@ -187,6 +190,34 @@ def compare_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def retrain_drift_report(spark: SparkSession, base_dir: str, since: int | None = None) -> DataFrame:
+    """Errors of a model retrained on new posts and of the saved one, on the same rows.
+
+    Posts from ``since`` on (Unix microseconds; by default the median of all
+    posts) are new: seven tenths of their ids train the model. The rest of
+    them and all older posts are held out.
+    """
+    usable = usable_labelled(spread(table(spark, base_dir, "labelled_messages")))
+    created = F.unix_micros("created_at")
+    if since is None:
+        times = usable.filter("created_at is not null").select(F.lit(0).alias("partition"), created.alias("offset"))
+        median = lower_median_offsets(times).first()
+        since = median.start_offset if median else 0
+    rows = usable.withColumn("split", F.when(created < since, F.lit("older")).otherwise(id_split()))
+    settings = training.BoostSettings()
+    out = run_dir(spark, "retrain_drift_report")
+    train = _balanced(spark, rows.filter("split = 'train'"), out)
+    model = training.fit(spread(training.labelled_examples(train, settings)), settings)
+    training.save_model(spark, model, out, settings)
+    scored = with_sentiment(rows, model, "message", "p_new")
+    both = with_sentiment(scored, saved_classifier(spark, base_dir), "message", "p_saved")
+    return both.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("p_new") != F.col("label")).cast("double")).alias("new_error"),
+        F.avg((F.col("p_saved") != F.col("label")).cast("double")).alias("saved_error"),
+    )
+
+
 # Reference SQL (DuckDB, over the tables as views under their names) -------------
 
 _USABLE = """

@@ -26,11 +26,12 @@ from parley.plans import sql_parts
 from parley.plans import topic as topic_sql
 from parley.plans.common import materialize, saved_classifier, table, with_sentiment
 from parley.plans.language import shipped_weights
-from parley.plans.topic import RECORD_KEY, enrich
+from parley.plans.topic import RECORD_KEY, enrich, enriched_records
 from parley.session import run_dir
 from parley.sources.topic import TopicSource, read_stream
 from parley.streaming.runner import (
     BATCH_COLUMN,
+    Sink,
     append_files,
     committed,
     latest_rows,
@@ -116,7 +117,7 @@ def score_sentiment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_enrichment(
     spark: SparkSession,
     source: TopicSource,
-    sink: str,
+    sink: str | Sink,
     checkpoint: str,
     weights: DataFrame,
     classifier: GBTClassificationModel,
@@ -138,12 +139,38 @@ def enrich_message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_batches(spark, out)
 
 
+def run_enriched_publishing(
+    spark: SparkSession,
+    source: TopicSource,
+    sink: str | Sink,
+    checkpoint: str,
+    weights: DataFrame,
+    classifier: GBTClassificationModel,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Publish every record of the topic with its language and sentiment.
+
+    ``sink`` is a folder, ``topic_sink(servers, topic)`` or ``show_batch``.
+    """
+    records = read_stream(spark, source)
+    return per_batch(records, lambda b: enriched_records(b, weights, classifier), sink, checkpoint, available_now)
+
+
+def publish_enriched_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched records of the stored topic, published to a folder."""
+    weights = materialize(spark, shipped_weights(spark, base_dir), "publish_enriched_stream")
+    out, checkpoint = _folders(spark, "publish_enriched_stream")
+    classifier = saved_classifier(spark, base_dir)
+    until_done(run_enriched_publishing(spark, stored_topic(spark, base_dir), out, checkpoint, weights, classifier))
+    return read_batches(spark, out)
+
+
 def train_then_enrich_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the sentiment model from the corpus, print its report, then enrich the stream with it."""
     from parley.plans.model import fit_model
     from parley.operators import training
 
-    path, examples = fit_model(spark, base_dir)
+    path, examples = fit_model(spark, table(spark, base_dir, "labelled_messages"))
     model, settings = training.load_model(spark, path)
     for row in training.evaluation_report(model.transform(examples)).collect():
         print(f"training report: {row.asDict()}")

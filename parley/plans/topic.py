@@ -7,7 +7,8 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.functions.messages import DECODED_FIELDS, decode_value, message_date, number_field
+from parley.functions.grams import MAX_CHARS
+from parley.functions.messages import DECODED_FIELDS, decode_value, message_date, number_field, value_text
 from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.util import spread
@@ -138,15 +139,34 @@ def model_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def enrich(decoded: DataFrame, weights: DataFrame, classifier: GBTClassificationModel) -> DataFrame:
+def enrich(
+    decoded: DataFrame,
+    weights: DataFrame,
+    classifier: GBTClassificationModel,
+    keep: tuple[str, ...] = (),
+    max_chars: int | None = MAX_CHARS,
+) -> DataFrame:
     """Decoded records plus ``lang`` and ``sentiment``; works on a batch or a micro-batch.
 
     Language detection aggregates gram scores per record, then joins back to
-    the decoded fields on the record key.
+    the decoded fields on the record key. Columns named by ``keep`` stay.
     """
-    langs = lang_ops.detect(decoded.select(*RECORD_KEY, "text"), weights, RECORD_KEY, "text")
+    langs = lang_ops.detect(decoded.select(*RECORD_KEY, "text"), weights, RECORD_KEY, "text", max_chars=max_chars)
     scored = with_sentiment(decoded.join(langs, RECORD_KEY), classifier, "text", "sentiment")
-    return scored.select(*DECODED_FIELDS, "lang", "sentiment")
+    return scored.select(*keep, *DECODED_FIELDS, "lang", "sentiment")
+
+
+def enriched_records(records: DataFrame, weights: DataFrame, classifier: GBTClassificationModel) -> DataFrame:
+    """Topic records with their language and sentiment, as ``key, value`` records to publish.
+
+    The value is a compact JSON object without null fields. The language is
+    judged from the whole text, and a malformed record keeps only ``lang``.
+    """
+    decoded = msg_ops.decode_records(records, (*RECORD_KEY, "key"))
+    enriched = enrich(decoded, weights, classifier, keep=("key",), max_chars=None)
+    return enriched.select(
+        value_text(F.col("key")).alias("key"), F.to_json(F.struct(*DECODED_FIELDS, "lang", "sentiment")).alias("value")
+    )
 
 
 def enrich_message_batch(spark: SparkSession, base_dir: str, table_name: str = "enriched_messages") -> DataFrame:

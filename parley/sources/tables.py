@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parley.functions.messages import is_object
+
 _PERSON = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -143,6 +146,13 @@ def read_corpus_json(spark: SparkSession, path: str, schema: T.StructType | None
     return spark.read.schema(schema or LABELLED_MESSAGES).json(path)
 
 
+def read_crawl(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Read crawled labelled posts from JSON lines; lines that are not an object are written to ``quarantine``."""
+    lines = spark.read.text(path, lineSep="\n").select("value", is_object(F.col("value")).alias("good"))
+    lines.filter(~F.col("good")).select("value").write.parquet(quarantine)
+    return lines.filter("good").select(F.from_json("value", LABELLED_MESSAGES).alias("row")).select("row.*")
+
+
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """Read language profiles stored as JSON, one object per line or file.
 

@@ -15,6 +15,7 @@ hard-code brokers or paths:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,13 +127,16 @@ def from_offsets(records: DataFrame, starts: dict[int, int]):
     return records.filter(cond)
 
 
+def sink_options(servers: str, topic: str, compression: str = "gzip") -> dict[str, str]:
+    """Options of a Kafka writer, in batch and in streams."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.compression.type": compression}
+
+
 def write_records(records: DataFrame, servers: str, topic: str, compression: str = "gzip") -> None:
     """Publish ``key, value`` records to a Kafka topic (batch)."""
-    (
-        records.select("key", "value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("kafka.compression.type", compression)
-        .save()
-    )
+    records.select("key", "value").write.format("kafka").options(**sink_options(servers, topic, compression)).save()
+
+
+def topic_sink(servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """A sink for micro-batches of ``key, value`` records: a Kafka topic."""
+    return lambda batch, batch_id: write_records(batch, servers, topic)

@@ -73,17 +73,34 @@ def committed(spark: SparkSession, out_dir: str) -> DataFrame:
     return written.join(broadcast_if_small(commits), [BATCH_COLUMN, ATTEMPT_COLUMN]).drop(ATTEMPT_COLUMN)
 
 
+Sink = Callable[[DataFrame, int], None]
+
+
+def show_batch(batch: DataFrame, batch_id: int) -> None:
+    """A sink that prints the first rows of every micro-batch to the console."""
+    print(f"batch {batch_id}")
+    batch.show(truncate=False)
+
+
 def per_batch(
     stream: DataFrame,
     transform: Callable[[DataFrame], DataFrame],
-    out_dir: str,
+    sink: str | Sink,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Apply a batch ``transform`` to every micro-batch and write it as a committed attempt."""
+    """Apply a batch ``transform`` to every micro-batch and pass it to ``sink``.
+
+    A folder gets every batch exactly once, as a committed attempt. Any other
+    sink gets a batch again if the stream stopped while it was being written.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(spread(batch)), out_dir, batch_id)
+        rows = transform(spread(batch))
+        if isinstance(sink, str):
+            write_batch(rows, sink, batch_id)
+        else:
+            sink(rows, batch_id)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:

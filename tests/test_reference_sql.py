@@ -39,6 +39,7 @@ CASES = [
     (topic.archive_topic_records, topic.ARCHIVE_TOPIC_RECORDS_SQL),
     (chats.flatten_chat_updates, chats.FLATTEN_CHAT_UPDATES_SQL),
     (chats.dedupe_chat_updates, chats.DEDUPE_CHAT_UPDATES_SQL),
+    (chats.current_messages, chats.CURRENT_MESSAGES_SQL),
     (chats.top_chats_by_volume, chats.TOP_CHATS_BY_VOLUME_SQL),
     (chats.chat_update_quality_report, chats.CHAT_UPDATE_QUALITY_REPORT_SQL),
     (streams.read_topic_stream, streams.READ_TOPIC_STREAM_SQL),

@@ -10,7 +10,7 @@ from parley.operators import training
 from parley.operators.trees import ModelError, load_ensemble, model_summary, to_classifier
 from parley.plans.common import with_sentiment
 from parley.plans.model import fit_model
-from parley.sources.tables import GBT_NODES
+from parley.sources.tables import GBT_NODES, read_table
 
 
 def node(i, pred, left=-1, right=-1, feature=-1, threshold=None):
@@ -58,7 +58,7 @@ def test_repeated_identical_node_rows_are_harmless(spark):
 
 
 def test_fitted_model_has_default_shape_and_keeps_its_predictions_as_a_node_table(spark, small_dir):
-    path, examples = fit_model(spark, small_dir)
+    path, examples = fit_model(spark, read_table(spark, small_dir, "labelled_messages"))
     nodes = training.saved_nodes(spark, path)
     per_tree = nodes.groupBy("tree_id").agg(F.first("tree_weight").alias("w")).orderBy("tree_id").collect()
     assert [r.tree_id for r in per_tree] == list(range(30))
