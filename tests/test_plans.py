@@ -66,3 +66,10 @@ def test_balancing_broadcasts_its_cut_table(spark, small_dir):
     text = plan(corpus.balance_classes(spark, small_dir))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
+    # Rows under the cut are kept as read; only the bucket that the cut runs through is shuffled.
+    assert "Union" in text
+
+
+def test_update_reports_leave_texts_unread(spark, small_dir):
+    scan = plan(chats.top_chats_by_volume(spark, small_dir)).split("ReadSchema:")[1].split("\n")[0]
+    assert "text" not in scan

@@ -10,7 +10,7 @@ from parley.operators import training
 from parley.operators.trees import ModelError, load_ensemble, model_summary, to_classifier
 from parley.plans.common import with_sentiment
 from parley.plans.model import fit_model
-from parley.sources.tables import GBT_NODES, read_table
+from parley.sources.tables import GBT_NODES, read_crawl, read_table
 
 
 def node(i, pred, left=-1, right=-1, feature=-1, threshold=None):
@@ -57,8 +57,11 @@ def test_repeated_identical_node_rows_are_harmless(spark):
     assert (summary[0].n_nodes, summary[0].n_leaves, summary[0].depth, summary[0].n_trees) == (3, 2, 1, 2)
 
 
-def test_fitted_model_has_default_shape_and_keeps_its_predictions_as_a_node_table(spark, small_dir):
-    path, examples = fit_model(spark, read_table(spark, small_dir, "labelled_messages"))
+def test_fitted_model_has_default_shape_and_keeps_its_predictions_as_a_node_table(spark, small_dir, tmp_path):
+    # The corpus comes as JSON lines, as a crawler writes it.
+    read_table(spark, small_dir, "labelled_messages").write.json(f"{tmp_path}/crawl")
+    corpus = read_crawl(spark, f"{tmp_path}/crawl", f"{tmp_path}/quarantine")
+    path, examples = fit_model(spark, corpus)
     nodes = training.saved_nodes(spark, path)
     per_tree = nodes.groupBy("tree_id").agg(F.first("tree_weight").alias("w")).orderBy("tree_id").collect()
     assert [r.tree_id for r in per_tree] == list(range(30))
