@@ -224,19 +224,19 @@ def feature_importances(nodes: DataFrame) -> DataFrame:
 def _depths(edges: DataFrame) -> list[tuple[int, int]]:
     """The depth of every tree that has edges (tree_id, parent, child), level by level on the driver.
 
-    Raises ``ModelError`` if a node is reached twice, as in a cycle.
+    A node defined twice has the children of both definitions, and the longest
+    path counts. Raises ``ModelError`` on a cycle.
     """
     below: dict[int, dict[int, list[int]]] = {}
     for tree_id, parent, child in edges.collect():
         below.setdefault(tree_id, {}).setdefault(parent, []).append(child)
     depths = []
     for tree_id, children in below.items():
-        depth, level, seen = 0, children.get(0, []), {0}
+        depth, level = 0, set(children.get(0, []))
         while level:
-            if seen.intersection(level) or len(set(level)) < len(level):
-                raise ModelError(f"tree {tree_id}: a node has two parents or lies on a cycle")
-            seen.update(level)
-            depth, level = depth + 1, [c for node in level for c in children.get(node, [])]
+            depth, level = depth + 1, {c for node in level for c in children.get(node, [])}
+            if depth > len(children):  # longer than any path that passes each inner node once
+                raise ModelError(f"tree {tree_id}: a node lies on a cycle")
         depths.append((tree_id, depth))
     return depths
 

@@ -50,6 +50,16 @@ def test_conflicting_or_broken_models_are_refused(spark):
         model_summary(toy_nodes(spark, [(2, 0.1, node(0, 0.0, 1, 9, 3, 0.5)), (2, 0.1, node(1, 1.0))])).collect()
 
 
+def test_depth_has_no_bound_and_cycles_are_refused(spark):
+    # Inner nodes 0, 2, 4, ... each have a leaf on the left and the next inner node on the right.
+    deep = [(2, 0.1, node(i, 0.0, i + 1, i + 2, 3, 0.5)) for i in range(0, 200, 2)]
+    deep += [(2, 0.1, node(i, 1.0)) for i in [*range(1, 200, 2), 200]]
+    assert {r.tree_id: r.depth for r in model_summary(toy_nodes(spark, deep)).collect()}[2] == 100
+    cycle = [(2, 0.1, node(0, 0.0, 1, 2, 3, 0.5)), (2, 0.1, node(1, 0.0, 0, 2, 3, 0.5)), (2, 0.1, node(2, 1.0))]
+    with pytest.raises(ModelError, match="cycle"):
+        model_summary(toy_nodes(spark, cycle)).collect()
+
+
 def test_repeated_identical_node_rows_are_harmless(spark):
     nodes = toy_nodes(spark, [(0, 1.0, node(1, -1.0))])
     assert len(load_ensemble(nodes).trees) == 2
