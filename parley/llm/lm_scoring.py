@@ -1,8 +1,8 @@
 """Scores documents by a bigram language model of the corpus, with stupid backoff.
 
 The score of a word after another is the share of the first word's occurrences
-that the second follows. Where a pair is too rare to be counted, it is 0.4
-times the word's own share. Pair counts are a table partitioned by hash, joined
+that the second follows. Where a pair has an unknown word, it is 0.4 times the
+word's own share. Pair counts are a table partitioned by hash, joined
 to the pairs of each document and summed.
 """
 
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from parley.llm.common import stored, words
 
 RAREST = 1e-6  # share of all words below which a word is unknown; at most 1/RAREST words are known
-MIN_COUNT = 2  # occurrences below which a pair is not in the count table
 BACKOFF = 0.4
 ID_BITS = 20
 ROWS_AT_ONCE = 200_000  # rows of pairs that a task holds before it passes them on
@@ -82,7 +81,7 @@ def document_pairs(docs: DataFrame, hashes: np.ndarray, shares: np.ndarray) -> D
     )
 
 
-def score_documents(docs: DataFrame, rarest: float = RAREST, min_count: int = MIN_COUNT) -> DataFrame:
+def score_documents(docs: DataFrame, rarest: float = RAREST) -> DataFrame:
     """Score every document (doc_id, text): doc_id, n_words, log_score and mean_log_score.
 
     Words are lower-cased and split at white space. A document without words
@@ -101,7 +100,7 @@ def score_documents(docs: DataFrame, rarest: float = RAREST, min_count: int = MI
         first, second = pair.to_numpy() >> ID_BITS, pair.to_numpy() & ((1 << ID_BITS) - 1)
         return pd.Series(np.log(n.to_numpy() / counts[first]) - np.log(BACKOFF) - shares[second])
 
-    pair_counts = found.filter("pair >= 0").groupBy("pair").agg(F.sum("n").alias("total")).filter(F.col("total") >= min_count)
+    pair_counts = found.filter("pair >= 0").groupBy("pair").agg(F.sum("n").alias("total"))
     gains = stored(pair_counts.select("pair", gain("pair", "total").alias("gain")), "lm_scoring")
     return (
         found.join(gains, "pair", "left")
