@@ -1,113 +1,120 @@
-"""Scores documents by a bigram language model of the corpus, with stupid backoff.
+"""Scores documents by a bigram language model of the corpus that they make up.
 
 The score of a word after another is the share of the first word's occurrences
-that the second follows. Where a pair has an unknown word, it is 0.4 times the
-word's own share. Pair counts are a table partitioned by hash, joined
-to the pairs of each document and summed.
+that the second follows; a text's first word scores its share of all words. As
+every pair of a scored text is counted, none needs a backoff.
+
+The log score of a text is thus a weighted sum of the log counts of its grams,
+which are its words and pairs of words. Counts are a table partitioned by hash,
+joined to the grams of each document and summed.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.llm.common import stored, words
 
-RAREST = 1e-6  # share of all words below which a word is unknown; at most 1/RAREST words are known
-BACKOFF = 0.4
-ID_BITS = 20
-ROWS_AT_ONCE = 200_000  # rows of pairs that a task holds before it passes them on
+# Grams with at least this many occurrences per word of the corpus are looked up in the tasks instead of joined, which
+# saves a shuffled row for each document that has them. There are at most 2/COMMON. Scores don't depend on it.
+COMMON = 1e-6
+MIX = np.int64(0x1E3779B97F4A7C15)  # makes the hash of a pair depend on the order of its words
+DOCS_AT_ONCE = 200
 
 
 def word_hashes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes"))
 
 
-def vocabulary(docs: DataFrame, rarest: float = RAREST) -> DataFrame:
-    """``hash`` and ``n`` of the words that make up at least ``rarest`` of all words; the rest is one row with a null hash."""
-    if rarest * (1 << ID_BITS) < 1.001:
-        raise ValueError(f"rarest must be above {1.001 / (1 << ID_BITS):.3g}: word numbers have {ID_BITS} bits")
-    counts = stored(word_hashes(docs).select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")), "lm_scoring")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known = F.when(F.col("n") >= rarest * total, F.col("hash"))
-    return counts.groupBy(known.alias("hash")).agg(F.sum("n").alias("n"))
+def pair_hashes(own: np.ndarray) -> np.ndarray:
+    return own[:-1] * MIX + own[1:]
 
 
-def document_pairs(docs: DataFrame, hashes: np.ndarray, shares: np.ndarray) -> DataFrame:
-    """Per document, its distinct pairs of known words, and one row with what it scores if no pair is counted.
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """``gram`` and ``n`` of all words and pairs that occur more than once, and the number of all words with a null gram.
 
-    Rows are doc_id, pair, n, base and n_words. The row with ``base`` has a
-    negative pair of its own, so that these rows spread over all partitions.
-    ``hashes`` is sorted and ``shares`` holds log shares of the known words and
-    then of the unknown ones.
+    A gram without a row occurs once. Its log count is 0, so that scores need no row for it.
     """
 
-    def rows_of(doc_id: str | None, own: np.ndarray) -> tuple[np.ndarray, ...]:
-        at = np.searchsorted(hashes, own)
-        ids = np.where(hashes[np.minimum(at, len(hashes) - 1)] == own, at, len(hashes)) if len(hashes) else at
-        known = (ids[:-1] < len(hashes)) & (ids[1:] < len(hashes))
-        found, n = np.unique((ids[:-1][known] << ID_BITS) + ids[1:][known], return_counts=True)
-        base, n_words = np.zeros(len(found) + 1), np.zeros(len(found) + 1, int)
-        base[-1] = shares[ids].sum() + np.log(BACKOFF) * max(0, len(ids) - 1)
-        n_words[-1] = len(ids)
-        own_pair = -1 - zlib.crc32((doc_id or "").encode())
-        return np.repeat(np.array([doc_id], object), len(base)), np.append(found, own_pair), np.append(n, 0), base, n_words
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, size = [], 0
-            for doc_id, own in zip(batch["doc_id"], batch["hashes"]):
-                parts.append(rows_of(doc_id, own))
-                size += len(parts[-1][0])
-                if size >= ROWS_AT_ONCE:
-                    yield frame(parts)
-                    parts, size = [], 0
-            if parts:
-                yield frame(parts)
-
-    def frame(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-        names = ("doc_id", "pair", "n", "base", "n_words")
-        return pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*parts))})
-
-    # Ids travel as text, which keeps null apart from numbers at full precision.
-    rows = word_hashes(docs).withColumn("doc_id", F.col("doc_id").cast("string"))
-    return rows.mapInPandas(pairs, "doc_id string, pair long, n int, base double, n_words int").withColumn(
-        "doc_id", F.col("doc_id").cast("long")
-    )
+            own = batch["hashes"].flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(batch["hashes"].value_lengths().to_numpy(zero_copy_only=False))
+            inside = np.ones(max(0, len(own) - 1), bool)
+            inside[ends[(ends > 0) & (ends < len(own))] - 1] = False  # the next word is another document's
+            grams, n = np.unique(np.concatenate([own, pair_hashes(own)[inside]]), return_counts=True)
+            yield pa.record_batch({"gram": pa.array(grams), "n": pa.array(n)})
+            yield pa.record_batch({"gram": pa.nulls(1, pa.int64()), "n": pa.array([len(own)])})
+
+    found = word_hashes(docs).select("hashes").mapInArrow(count, "gram long, n long")
+    counts = found.groupBy("gram").agg(F.sum("n").alias("n"))
+    return stored(counts.filter("n > 1 or gram is null"), "lm_scoring")
+
+
+def document_grams(docs: DataFrame, common: np.ndarray, logs: np.ndarray, n_all: int) -> DataFrame:
+    """Per document, a row for each gram that is not common, and one with what the rest scores.
+
+    Rows are doc_id, gram, weight, base and n_words. The row with ``base`` has
+    weight 0 and a made-up gram, so that these rows spread over all partitions. ``common`` is sorted, and ``logs`` holds the log counts.
+    """
+
+    def rows_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = batch["hashes"].value_lengths().to_numpy(zero_copy_only=False)
+        grams, weights, lengths, spread = [], [], [], []
+        for own in np.split(batch["hashes"].flatten().to_numpy(zero_copy_only=False), np.cumsum(sizes)[:-1]):
+            pairs, n_pairs = np.unique(pair_hashes(own), return_counts=True)
+            firsts, n_firsts = np.unique(own[:-1], return_counts=True)
+            grams += [pairs, firsts, own[:1]]
+            weights += [n_pairs, -n_firsts, np.ones(len(own[:1]), int)]
+            lengths.append(len(pairs) + len(firsts) + len(own[:1]))
+            spread.append(own.sum())
+        gram, weight, doc = np.concatenate(grams), np.concatenate(weights), np.repeat(np.arange(len(sizes)), lengths)
+        at = np.minimum(np.searchsorted(common, gram), len(common) - 1)
+        known = common[at] == gram if len(common) else np.zeros(len(gram), bool)
+        base = np.bincount(doc[known], weight[known] * logs[at[known]], len(sizes)) - np.log(max(1, n_all)) * (sizes > 0)
+        rest, none = ~known, np.zeros(np.count_nonzero(~known), int)
+        places = np.arange(len(sizes))
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(pa.array(np.append(doc[rest], places))),
+                "gram": pa.array(np.append(gram[rest], np.array(spread) + places)),
+                "weight": pa.array(np.append(weight[rest], 0 * places)),
+                "base": pa.array(np.append(none.astype(float), base)),
+                "n_words": pa.array(np.append(none, sizes).astype("int64")),
+            }
+        )
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+                yield rows_of(batch.slice(start, DOCS_AT_ONCE))
+
+    hashed = word_hashes(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+    return hashed.mapInArrow(rows, "doc_id long, gram long, weight long, base double, n_words long")
 
 
-def score_documents(docs: DataFrame, rarest: float = RAREST) -> DataFrame:
+def score_documents(docs: DataFrame, common: float = COMMON) -> DataFrame:
     """Score every document (doc_id, text): doc_id, n_words, log_score and mean_log_score.
 
     Words are lower-cased and split at white space. A document without words
     scores 0 with a null mean. Rows that share an id are scored together.
     """
-    table = vocabulary(docs, rarest).toPandas()  # at most 1/rarest rows and one
-    known = table.dropna().astype({"hash": "int64"}).sort_values("hash")
-    unknown = table["n"][table["hash"].isna()].sum()
-    counts = np.append(known["n"].to_numpy(float), max(1, unknown))
-    shares = np.log(counts / counts.sum())
-    found = document_pairs(docs, known["hash"].to_numpy(), shares)
-
-    @F.pandas_udf("double")
-    def gain(pair: pd.Series, n: pd.Series) -> pd.Series:
-        """What a counted pair scores above its backoff."""
-        first, second = pair.to_numpy() >> ID_BITS, pair.to_numpy() & ((1 << ID_BITS) - 1)
-        return pd.Series(np.log(n.to_numpy() / counts[first]) - np.log(BACKOFF) - shares[second])
-
-    pair_counts = found.filter("pair >= 0").groupBy("pair").agg(F.sum("n").alias("total"))
-    gains = stored(pair_counts.select("pair", gain("pair", "total").alias("gain")), "lm_scoring")
+    counts = gram_counts(docs)
+    n_all = counts.filter("gram is null").agg(F.sum("n")).first()[0] or 0
+    table = counts.filter(F.col("gram").isNotNull() & (F.col("n") >= common * n_all)).toPandas().sort_values("gram")
+    found = document_grams(docs, table["gram"].to_numpy("int64"), np.log(table["n"].to_numpy(float)), n_all)
+    logs = counts.filter(F.col("gram").isNotNull() & (F.col("n") < common * n_all)).select("gram", F.log("n").alias("log_n"))
     return (
-        found.join(gains, "pair", "left")
+        found.join(logs, "gram", "left")
         .groupBy("doc_id")
         .agg(
             F.sum("n_words").alias("n_words"),
-            F.sum(F.col("base") + F.col("n") * F.coalesce("gain", F.lit(0.0))).alias("log_score"),
+            F.sum(F.col("base") + F.col("weight") * F.coalesce("log_n", F.lit(0.0))).alias("log_score"),
         )
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )
