@@ -7,14 +7,15 @@ user name, only count when the parts that complete them stand nearby.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCOPE = 200  # characters between the starts of parts that belong together
+SCOPE = 200  # characters at most between the end of a part and the start of the next that belongs to it
 
 # Secrets by their form. Letters of the key words count in either case.
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -22,14 +23,17 @@ ASSIGN_LENGTH = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-# Parts that mean little alone.
+# Parts that mean little alone. Key words may end a longer name, such as DB_USER or db-host.
 IDENTIFIER = re.compile(
-    r"""\b(?ai:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}"""
+    r"""(?<![^\W_])(?ai:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}"""
 )
 WEAK_SECRET = re.compile(
-    r"""(?ai:\b(?:pwd|pass|credential|client_?secret|password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}"""
+    r"""(?ai:(?<![^\W_])(?:pwd|pass|credential|client_?secret|password|passwd|secret|token|api_?key"""
+    r"""|secret_?access_?key|access_?key|secret_?key))["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}"""
+)
+ENDPOINT = re.compile(
+    r"""\b(?ai:[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+)|(?<![^\W_])(?ai:(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.-]{3,}(?::\d+)?)"""
 )
-ENDPOINT = re.compile(r"""\b(?ai:[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.-]{3,}(?::\d+)?)""")
 
 KINDS = ("assign", "access", "hex", "identifier", "weak_secret", "endpoint")
 SPAN = "array<struct<kind:string,start:int,end:int>>"
@@ -41,6 +45,20 @@ class Span(NamedTuple):
     end: int
 
 
+class Reach:
+    """Spans by start, each with the furthest end so far, as spans may overlap."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        spans = sorted(spans)
+        self.starts = [s.start for s in spans]
+        self.ends = list(accumulate((s.end for s in spans), max))
+
+    def within(self, gap: int, span: Span) -> bool:
+        """Whether at most ``gap`` characters lie between ``span`` and one of these; -1 asks for a shared character."""
+        before = bisect_right(self.starts, span.end + gap)
+        return before > 0 and self.ends[before - 1] >= span.start - gap
+
+
 def secrets_by_form(text: str) -> list[Span]:
     """Spans that count alone, leftmost and non-overlapping within a kind."""
     spans = []
@@ -64,23 +82,11 @@ def linked_parts(text: str, known: list[Span]) -> list[Span]:
         for kind, pattern in ((3, IDENTIFIER), (4, WEAK_SECRET), (5, ENDPOINT))
         for m in pattern.finditer(text)
     ]
-    identifiers = sorted(s.start for s in [*known, *weak] if s.kind in (1, 3))
-    secrets = sorted(s.start for s in [*known, *weak] if s.kind in (0, 2, 4))
-
-    def near(starts: list[int], at: int) -> bool:
-        return bisect_left(starts, at - SCOPE) < bisect_right(starts, at + SCOPE)
-
-    taken = sorted((s.start, s.end) for s in known)
-    ends = []  # the furthest end so far, as spans of different kinds may overlap
-    for _, end in taken:
-        ends.append(max(end, ends[-1] if ends else 0))
-
-    def overlaps(span: Span) -> bool:
-        before = bisect_left(taken, (span.end,))
-        return before > 0 and ends[before - 1] > span.start
-
+    taken = Reach(known)
+    identifiers = Reach([s for s in [*known, *weak] if s.kind in (1, 3)])
+    secrets = Reach([s for s in [*known, *weak] if s.kind in (0, 2, 4)])
     needs = {3: (secrets,), 4: (identifiers,), 5: (identifiers, secrets)}
-    return [s for s in weak if all(near(starts, s.start) for starts in needs[s.kind]) and not overlaps(s)]
+    return [s for s in weak if all(parts.within(SCOPE, s) for parts in needs[s.kind]) and not taken.within(-1, s)]
 
 
 def find_secrets(text: str | None) -> list[Span]:
