@@ -8,11 +8,21 @@ from html.parser import HTMLParser
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike"
-    " strong sub sup time tt u var".split()
+    " strong sub sup time tt u var"
+    # Formulas are part of the sentence that they stand in.
+    " math annotation maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace"
+    " msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Never text of an article: code, drawings, page titles and form controls.
-SKIPPED = frozenset("script style template noscript title svg math iframe object button select textarea".split())
+# Never text of an article: code and page titles.
+SKIPPED = frozenset("script style template title".split())
+# Elements of their own that a paragraph or link goes on after.
+WITHIN_TEXT = frozenset("button iframe noscript object select svg textarea".split())
+# Parts of a drawing; their labels are text of the drawing.
+DRAWN = frozenset(
+    "circle clippath defs desc ellipse g image line lineargradient marker mask path pattern polygon polyline"
+    " radialgradient rect stop symbol text textpath tspan use".split()
+)
 # An element that is left open ends where its next sibling starts, inside these parents.
 ENDED_BY_SIBLING = {
     "li": ("ul", "ol", "menu"),
@@ -21,6 +31,7 @@ ENDED_BY_SIBLING = {
     "tr": ("table", "thead", "tbody", "tfoot"),
     "td": ("tr", "table"),
     "th": ("tr", "table"),
+    "option": ("select", "optgroup", "datalist"),
 }
 SIBLINGS = {"dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -87,13 +98,17 @@ class PageTree(HTMLParser):
             self._text.append("\n")
         elif tag in INLINE:
             self._in_link = self._in_link or tag == "a"
+        elif tag in DRAWN or tag in WITHIN_TEXT:
+            self._end_block(self._in_link)
+            if tag in WITHIN_TEXT:
+                self._start(tag, attrs)
         elif tag not in VOID or tag == "hr":
             self._end_block()
             if tag not in VOID:
                 self._start(tag, attrs)
 
     def _start(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.tags[self._open[-1]] == "p":
+        if self.tags[self._open[-1]] == "p" and tag not in WITHIN_TEXT:
             self._open.pop()
         for depth in range(len(self._open) - 1, 0, -1):
             name = self.tags[self._open[depth]]
@@ -111,7 +126,7 @@ class PageTree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in SKIPPED and tag in ("svg", "math", "iframe", "object"):
+        if tag in ("svg", "iframe", "object") or any(self.tags[e] == "svg" for e in self._open):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,7 +136,7 @@ class PageTree(HTMLParser):
         elif tag == "a":
             self._in_link = False
         elif tag not in INLINE and tag not in VOID:
-            self._end_block()
+            self._end_block(self._in_link and (tag in DRAWN or tag in WITHIN_TEXT))
             for depth in range(len(self._open) - 1, 0, -1):
                 if self.tags[self._open[depth]] == tag:
                     del self._open[depth:]
@@ -133,12 +148,12 @@ class PageTree(HTMLParser):
             if self._in_link:
                 self.link_chars[self._open[-1]] += len(data)
 
-    def _end_block(self) -> None:
+    def _end_block(self, in_link: bool = False) -> None:
         text = " ".join("".join(self._text).split())
         if text:
             self.blocks.append((self._open[-1], text))
         self._text = []
-        self._in_link = False
+        self._in_link = in_link
 
     def features(self) -> list[list[float]]:
         """``FEATURES`` of every element, over all the text below it."""

@@ -40,6 +40,23 @@ def test_broken_markup_and_character_references(trees):
         assert html_extract.main_text(empty, trees) == ""
 
 
+def test_formulas_and_open_elements_lose_no_text(trees):
+    first, last = "First part, with enough words to read.", "Last part, with as many words to read."
+    formula = "<math><mi>x</mi><mo>=</mo><mn>1</mn></math>"
+    page = f"<nav><a href=/>Home</a></nav><article><p>{first} If {formula}, then stop.</p><p>{last}</p></article><footer>End</footer>"
+    assert html_extract.main_text(page, trees) == f"{first} If x=1, then stop. {last}"
+    for tag in ("button", "svg", "object", "noscript", "select", "textarea", "iframe"):
+        for page in (f"<article><p>{first} <{tag}></p><p>{last}</p></article>", f"<article><p>{first}</p><{tag}><p>{last}</p></article>"):
+            assert html_extract.main_text(f"<nav><a href=/>Home</a></nav>{page}<footer>End</footer>", trees) == f"{first} {last}"
+
+
+def test_a_paragraph_and_a_link_go_on_after_a_drawing():
+    tree = PageTree("<p>One <a href=/><svg><path d=M0 /><text>two</text></svg> three</a> four<svg/> five</p>")
+    assert tree.tags == ["page", "p", "svg", "svg"]
+    assert tree.blocks == [(1, "One"), (2, "two"), (1, "three four"), (1, "five")]
+    assert tree.link_chars == [0, len(" three"), len("two"), 0]
+
+
 def test_nothing_is_kept_below_a_dropped_element():
     #          page, side, text in it, main, text in it
     parents = [-1, 0, 1, 0, 3]
