@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import exact_dedup, html_extract, lm_scoring, mixing, packing, quality_classifier, quality_rules
-from parley.llm import secret_scan, simhash_dedup, url_filter
+from parley.llm import exact_dedup, html_extract, lexical_search, lm_scoring, mixing, packing, periodic_runs
+from parley.llm import quality_classifier, quality_rules, secret_scan, simhash_dedup, url_filter, vector_search
 from parley.llm.common import stored, word_count
 
 URL_RULES = (
@@ -98,3 +98,37 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by a bigram model of all documents."""
     return lm_scoring.score_documents(read(spark, tables_dir, "documents"))
+
+
+def find_repetitions(docs: DataFrame) -> DataFrame:
+    """Stretches of every document (doc_id, text) that repeat with a period: their number, the longest, and digests.
+
+    ``runs_sha256`` covers a line for each run, ``collapsed_sha256`` the text
+    without repetitions. ``exponent_milli`` says how often the longest run
+    repeats its period, in thousandths.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # The longest run; of equally long ones that with the smallest start, then period.
+    by_length = F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("shorter")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", F.array_max(by_length)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, to find texts that leaked into the corpus."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
+    """The nearest other embeddings of every twentieth one, by id."""
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return vector_search.nearest_vectors(vectors, vectors.filter(F.col("vec_id") % every == 0))
