@@ -13,6 +13,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from parley.llm.bin_packing import Slot, pack_lengths
 from parley.llm.common import stored
@@ -20,6 +21,7 @@ from parley.llm.common import stored
 CAPACITY = 2048
 SEPARATOR = 0  # id that ends every document
 RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 SPECIAL = {"<|endoftext|>": 50256}  # tokens of the vocabulary that are found whole wherever a text holds them
 SLICE_ROWS = 200_000  # pieces that one task ranks, about
 # How the vocabulary splits text before merging bytes.
@@ -34,9 +36,19 @@ def tokenizer(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def patient_tokenizer(folder: str) -> Tokenizer:
+    """The same tokenizer, slower but without a limit on runs of white space."""
+    return Tokenizer.from_file(os.path.join(folder, VOCABULARY))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """A document's ids with the separator at its end; only the separator for a null or empty text."""
-    return np.array([*tokenizer(folder).encode(text or "", allowed_special="all"), SEPARATOR], "<u4")
+    try:
+        ids = tokenizer(folder).encode(text or "", allowed_special="all")
+    except ValueError:  # its pattern can't go back over hundreds of thousands of spaces
+        ids = patient_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return np.array([*ids, SEPARATOR], "<u4")
 
 
 def piece_starts(length: int, capacity: int) -> list[int]:

@@ -34,6 +34,11 @@ def layout(random: Random) -> str:
     for _ in range(random.choice((0, 0, 1, 2))):
         inner = _wrap(random.choice(('<div id="page">', '<div class="container">', '<div class="row">', "<div>")), inner)
     parts = [_side(random, kind) for kind in before] + [inner] + [_side(random, kind) for kind in after]
+    if random.random() < 0.2:  # a few words outside all parts
+        parts.insert(random.randint(0, len(parts)), _sentences(random, random.randint(1, 8), ""))
+    if random.random() < 0.1:  # a page of text alone
+        text = _sentences(random, random.randint(3, 200), MARK)
+        return random.choice((text, f"<html><body>{text}</body></html>"))
     return "<html><body>" + "".join(parts) + random.choice(("</body></html>", ""))
 
 

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import math
 import re
-from html.parser import HTMLParser
+from collections import Counter
+from html import unescape
+
+# A comment, a tag, or other markup such as <!doctype html> and <![endif]>. As in browsers, a tag ends at the first >
+# outside quoted values, and what the end of the page cuts off belongs to it. No text is read twice.
+MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|=|[^>=]++)*+)(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=>]++)\s*+(?:=\s*+(?:"([^"]*+)|'([^']*+)|([^\s>]*+)))?""")
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike"
@@ -16,6 +27,9 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Never text of an article: code and page titles.
 SKIPPED = frozenset("script style template title".split())
+# Elements around all parts of a page.
+WHOLE_PAGE = frozenset("page html body".split())
+BARE_TEXT = "#text"
 # Elements of their own that a paragraph or link goes on after.
 WITHIN_TEXT = frozenset("button iframe noscript object select svg textarea".split())
 # Parts of a drawing; their labels are text of the drawing.
@@ -66,93 +80,115 @@ FEATURES = (
     "is_paragraph",
     "is_heading",
     "is_list",
+    "is_bare_text",
 )
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """Parses a page, however broken, into block elements and blocks of text in page order.
 
     ``tags``, ``parents`` and ``words`` are lists over elements, parents before
     children; ``blocks`` holds (element, text). Element 0 stands for the page.
+    Text outside all parts of the page becomes an element of its own.
     """
 
     def __init__(self, html: str | None) -> None:
-        super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.words = ["page"], [-1], [frozenset()]
         self.blocks: list[tuple[int, str]] = []
         self.link_chars: list[int] = [0]
         self._open = [0]
+        self._names: Counter[str] = Counter()  # of the open elements
         self._text: list[str] = []
-        self._skipping: str | None = None
+        self._linked = 0  # characters of links in the current block
         self._in_link = False
-        self.feed(html or "")
-        self.close()
+        self._read(html or "")
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipping:
-            return
-        if tag in SKIPPED:
-            self._skipping = tag
-        elif tag == "br":
+    def _read(self, html: str) -> None:
+        place = 0
+        while found := MARKUP.search(html, place):
+            self._add(html[place : found.start()])
+            place = found.end()
+            if not found["tag"]:
+                continue
+            tag = found["tag"].lower()
+            if found["end"]:
+                self._end_tag(tag)
+            elif tag in SKIPPED:
+                end = re.compile(f"</{tag}(?![^\\s/>])[^>]*+", re.IGNORECASE).search(html, place)
+                place = end.end() + 1 if end else len(html)
+            else:
+                self._start_tag(tag, found["attributes"])
+        self._add(html[place:])
+
+    def _add(self, data: str) -> None:
+        if data:
+            text = unescape(data)
+            self._text.append(text)
+            self._linked += len(text) * self._in_link
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        if tag == "br":
             self._text.append("\n")
         elif tag in INLINE:
             self._in_link = self._in_link or tag == "a"
         elif tag in DRAWN or tag in WITHIN_TEXT:
             self._end_block(self._in_link)
             if tag in WITHIN_TEXT:
-                self._start(tag, attrs)
+                self._start(tag, attributes)
         elif tag not in VOID or tag == "hr":
             self._end_block()
             if tag not in VOID:
-                self._start(tag, attrs)
+                self._start(tag, attributes)
+        if attributes.endswith("/") and (tag in ("svg", "iframe", "object") or self._names["svg"]):
+            self._end_tag(tag)
 
-    def _start(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if self.tags[self._open[-1]] == "p" and tag not in WITHIN_TEXT:
-            self._open.pop()
-        for depth in range(len(self._open) - 1, 0, -1):
-            name = self.tags[self._open[depth]]
-            if name in SIBLINGS.get(tag, (tag,)) and tag in ENDED_BY_SIBLING:
-                del self._open[depth:]
-                break
-            if name in ENDED_BY_SIBLING.get(tag, (name,)):
-                break
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+            self._close(len(self._open) - 1)
+        siblings = SIBLINGS.get(tag, (tag,))
+        if tag in ENDED_BY_SIBLING and any(self._names[s] for s in siblings):
+            for depth in range(len(self._open) - 1, 0, -1):
+                name = self.tags[self._open[depth]]
+                if name in siblings:
+                    self._close(depth)
+                    break
+                if name in ENDED_BY_SIBLING[tag]:
+                    break
+        values = {name.lower(): "".join(value) for name, *value in reversed(ATTRIBUTE.findall(attributes))}
+        marks = unescape(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+        self._add_element(tag, frozenset(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", marks).lower())))
+        self._open.append(len(self.tags) - 1)
+        self._names[tag] += 1
+
+    def _add_element(self, tag: str, words: frozenset[str]) -> None:
         self.parents.append(self._open[-1])
-        self._open.append(len(self.tags))
         self.tags.append(tag)
         self.link_chars.append(0)
-        self.words.append(frozenset(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", marks).lower())))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag in ("svg", "iframe", "object") or any(self.tags[e] == "svg" for e in self._open):
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._skipping:
-            if tag == self._skipping:
-                self._skipping = None
-        elif tag == "a":
+        self.words.append(words)
+
+    def _close(self, depth: int) -> None:
+        self._names.subtract(self.tags[e] for e in self._open[depth:])
+        del self._open[depth:]
+
+    def _end_tag(self, tag: str) -> None:
+        if tag == "a":
             self._in_link = False
         elif tag not in INLINE and tag not in VOID:
             self._end_block(self._in_link and (tag in DRAWN or tag in WITHIN_TEXT))
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self.tags[self._open[depth]] == tag:
-                    del self._open[depth:]
-                    break
-
-    def handle_data(self, data: str) -> None:
-        if not self._skipping:
-            self._text.append(data)
-            if self._in_link:
-                self.link_chars[self._open[-1]] += len(data)
+            if self._names[tag]:
+                self._close(next(d for d in range(len(self._open) - 1, 0, -1) if self.tags[self._open[d]] == tag))
 
     def _end_block(self, in_link: bool = False) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((self._open[-1], text))
-        self._text = []
+            element = self._open[-1]
+            if self.tags[element] in WHOLE_PAGE:
+                self._add_element(BARE_TEXT, frozenset())
+                element = len(self.tags) - 1
+            self.blocks.append((element, text))
+            self.link_chars[element] += self._linked
+        self._text, self._linked = [], 0
         self._in_link = in_link
 
     def features(self) -> list[list[float]]:
@@ -196,6 +232,7 @@ class PageTree(HTMLParser):
                 float(tag == "p"),
                 float(bool(re.fullmatch("h[1-6]", tag))),
                 float(tag in ("ul", "ol", "li", "dl")),
+                float(tag == BARE_TEXT),
             ]
             for e, (tag, words) in enumerate(zip(self.tags, self.words))
         ]

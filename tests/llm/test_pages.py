@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from random import Random
 
 import numpy as np
@@ -50,6 +51,27 @@ def test_formulas_and_open_elements_lose_no_text(trees):
             assert html_extract.main_text(f"<nav><a href=/>Home</a></nav>{page}<footer>End</footer>", trees) == f"{first} {last}"
 
 
+def test_odd_declarations_are_no_text(trees):
+    article = "A paragraph with enough words to be read as the main text of this page, and a few more."
+    for markup in ("<![ if !IE ]>", "<![foo]>", "<![]>", "<![endif]-->", "<!-- a > b -->", "<!-->", "<?php echo 1 ?>", "</ x>"):
+        page = f"{markup}<nav><a href=/>Home</a></nav>{markup}<article><p>{article}{markup}</p></article>{markup}<footer>End</footer>{markup}"
+        assert html_extract.main_text(page, trees) == article
+        assert html_extract.main_text(markup, trees) == ""
+
+
+def test_text_outside_all_parts_is_judged_like_any_other(trees):
+    article = "A paragraph with enough words to be read as the main text of this page, and a few more. " * 3
+    assert html_extract.main_text(f"<body>Log in<article><p>{article}</p></article>All rights reserved</body>", trees) == article.strip()
+    assert html_extract.main_text(article, trees) == article.strip()
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a href="', "<![if ", "<!--", "<div>", "</p", "= ", "<li>", "<textarea>", "<b c=   "])
+def test_a_megabyte_of_open_markup_is_read_once(part):
+    before = time.process_time()
+    PageTree(part * (1_000_000 // len(part)))
+    assert time.process_time() - before < 20
+
+
 def test_a_paragraph_and_a_link_go_on_after_a_drawing():
     tree = PageTree("<p>One <a href=/><svg><path d=M0 /><text>two</text></svg> three</a> four<svg/> five</p>")
     assert tree.tags == ["page", "p", "svg", "svg"]
