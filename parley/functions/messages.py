@@ -8,7 +8,7 @@ and nested values as JSON text, so nothing is lost in the round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fields of the topic value, in the order they are written.
@@ -31,50 +31,61 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parsed_value(value: Column) -> Column:
-    """The one JSON value that a record holds, as element 0 of a variant array; null if it is not valid JSON.
+# Spark's JSON reader turns 1.50 into 1.5. So every number outside strings is first put in quotes, between two of these
+# characters (never used in texts), which keep it as written and tell it apart from a string.
+NUMBER_MARK = "\ufdd0"
+_NUMBERS = r"""\G((?:[^"\-\d]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,\]}])"""
+_FIELDS = f"array<struct<{', '.join(f'{name}: string' for name in MESSAGE_FIELDS)}>>"
 
-    Inside brackets, text after the value makes the whole invalid, and a
-    second value would be element 1.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), value_text(value), F.lit("]")))
-    single = F.try_variant_get(parsed, "$[0]", "variant").isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(single, parsed)
 
+def with_fields(records: DataFrame, value: str = "value", out: str = "fields") -> DataFrame:
+    """Add the fields of each record's value as a struct; null unless the value is exactly one JSON object.
+
+    The value is parsed once. Read the fields with ``text_field`` and ``number_field``.
+    """
+    marked = F.regexp_replace(value_text(F.col(value)), _NUMBERS, f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"')
+    rows = records.withColumn("_marked", marked)
+    # Inside brackets, text after the object makes the whole invalid, and a second object would be another element.
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), F.col("_marked"), F.lit("]")), _FIELDS, options)
+    rows = rows.withColumn("_parsed", F.when(F.col("_marked").rlike(r"\}\s*$"), parsed))
 
-def is_object(value: Column) -> Column:
-    """Whether a text or binary value is exactly one JSON object; false for null."""
-    kind = F.schema_of_variant(F.try_variant_get(parsed_value(value), "$[0]", "variant"))
-    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    def field(name: str) -> Column:
+        # The reader escapes emoji inside objects and arrays. Only such fields are read again, as a variant keeps them.
+        found = F.get("_parsed", 0)[name]
+        escaped = found.rlike(r"^[\[{]") & found.contains("\\uD")
+        return F.when(escaped, F.try_variant_get(F.try_parse_json("_marked"), f"$.{name}", "string")).otherwise(found)
 
+    fields = F.struct(*[field(name).alias(name) for name in MESSAGE_FIELDS])
+    single = F.when((F.size("_parsed") == 1) & F.get("_parsed", 0).isNotNull(), F.array(fields))
+    # Filters on the fields are not moved below a generator, where they would parse the value again.
+    return rows.select(*[F.col(c) for c in records.columns], F.explode_outer(single).alias(out))
 
-def decode_value(value: Column) -> Column:
-    """The seven fields of a record value, every field as text.
 
-    Strings come back unchanged, numbers as their digits and nested values as
-    JSON text. Null, empty, invalid and non-object values (truncated JSON,
-    arrays, plain words, text after the object) give all seven fields null.
-    """
-    parsed = parsed_value(value)
-    return F.struct(*[F.try_variant_get(parsed, f"$[0].{f}", "string").alias(f) for f in MESSAGE_FIELDS])
+def text_field(name: str, fields: str = "fields") -> Column:
+    """A field as text: strings unchanged, numbers as written, objects and arrays as JSON."""
+    found = F.col(f"{fields}.{name}")
+    plain = F.regexp_replace(found, f'"?{NUMBER_MARK}([-+.0-9eE]+){NUMBER_MARK}"?', "$1")
+    return F.when(found.contains(NUMBER_MARK), plain).otherwise(found)
 
 
-def decoded_columns(value: Column) -> list[Column]:
-    """The seven decoded fields, with ``message`` renamed ``text``."""
-    data = decode_value(value)
-    return [data[src].alias(dst) for src, dst in zip(MESSAGE_FIELDS, DECODED_FIELDS)]
+def number_field(name: str, fields: str = "fields") -> Column:
+    """A whole-number field as ``bigint``; null when absent, not whole or sent as text."""
+    found = F.col(f"{fields}.{name}")
+    number = F.translate(found, NUMBER_MARK, "").try_cast("decimal(38,9)")
+    return F.when(found.startswith(NUMBER_MARK) & (number == F.floor(number)), number.try_cast("bigint"))
 
 
-def message_text(value: Column) -> Column:
-    """Only the ``message`` field of a record value, as text."""
-    return decode_value(value)["message"]
+def decoded_columns(fields: str = "fields") -> list[Column]:
+    """The seven fields as text, with ``message`` renamed ``text``."""
+    return [text_field(src, fields).alias(dst) for src, dst in zip(MESSAGE_FIELDS, DECODED_FIELDS)]
 
 
-def number_field(value: Column, name: str) -> Column:
-    """A whole-number field of a record value as ``bigint``; null when absent, not whole or sent as text."""
-    found = F.try_variant_get(parsed_value(value), f"$[0].{name}", "variant")
-    is_text = F.schema_of_variant(found).startswith("STRING")
-    return F.when(~is_text, F.try_variant_get(found, "$", "string").try_cast("bigint"))
+def is_json(value: Column) -> Column:
+    """Whether a value holds exactly one JSON value of any kind."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), value_text(value), F.lit("]")))
+    single = F.try_variant_get(parsed, "$[0]", "variant").isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(single, F.lit(False))
 
 
 def valid_seconds(seconds: Column) -> Column:
@@ -82,9 +93,9 @@ def valid_seconds(seconds: Column) -> Column:
     return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
 
 
-def message_date(value: Column) -> Column:
+def message_date(fields: str = "fields") -> Column:
     """When a record's message was sent, in Unix seconds; null without a valid number."""
-    return valid_seconds(number_field(value, "date"))
+    return valid_seconds(number_field("date", fields))
 
 
 def full_name(first: Column, last: Column) -> Column:

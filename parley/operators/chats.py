@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.operators.messages import message_updates
-from parley.operators.util import broadcast_bounded, one_row
+from parley.operators.util import one_row
+from parley.session import run_dir
 
 # A text made only of Unicode white space (tab, line breaks, vertical tab, form
 # feed, next line and the space, line and paragraph separators), or empty.
@@ -100,36 +98,43 @@ def length_quantiles(updates: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def with_previous_max(
-    df: DataFrame, order_col: str, value_col: str, out_col: str, rows_per_block: int = 2_000_000
-) -> DataFrame:
+def with_previous_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add the largest ``value_col`` among rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique. A global running maximum would need one
-    ordered partition; instead rows are cut into ordered blocks at approximate
-    quantiles, each block computes its own running maximum, and the maxima of
-    all earlier blocks (a table with one row per block) are added back.
+    ``order_col`` must be unique. Rows are stored in ranges of it, one for each
+    task. Every range computes its own running maximum, and the largest value of
+    all ranges before it (a table with one row for each range) is added.
+    """
+    ranges = df.repartitionByRange(order_col).withColumn("_range", F.spark_partition_id())
+    path = run_dir(df.sparkSession, "previous_max") + "/ranges"
+    ranges.write.parquet(path)  # so that all that follows sees the same ranges
+    stored = df.sparkSession.read.parquet(path)
+    largest = stored.groupBy("_range").agg(F.max(value_col).alias("_largest"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = largest.select("_range", F.max("_largest").over(earlier).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    out = stored.withColumn("_within", F.max(value_col).over(within)).join(F.broadcast(before), "_range")
+    return out.withColumn(out_col, F.greatest("_before", "_within")).drop("_range", "_within", "_before")
+
+
+def conversations(seconds: DataFrame, silence: int = 1800) -> DataFrame:
+    """Split each chat's records into conversations, at silences of more than ``silence`` seconds.
+
+    ``seconds`` has one row for each chat_id and date (Unix seconds) with the
+    counts n_records, n_scored and n_positive. So a busy chat has at most as
+    many rows as its history has seconds.
     """
-    n = df.count()
-    n_blocks = max(1, math.ceil(n / rows_per_block))
-    if n_blocks == 1:
-        blocked = df.withColumn("_block", F.lit(0.0))
-    else:
-        probs = [i / n_blocks for i in range(1, n_blocks)]
-        # Blocks within about a quarter of their target size are good enough, and
-        # a coarser sketch keeps its memory small.
-        cuts = sorted(set(df.approxQuantile(order_col, probs, min(0.01, 0.25 / n_blocks))))
-        splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol="_block", handleInvalid="keep")
-        blocked = bucketizer.transform(df.withColumn("_order", F.col(order_col).cast("double"))).drop("_order")
-    block_max = blocked.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select("_block", F.max("_block_max").over(earlier).alias("_before_block"))
-    prefix = broadcast_bounded(prefix, n_blocks + 1)
-    within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = blocked.withColumn("_in_block", F.max(value_col).over(within)).join(prefix, "_block", "left")
-    return out.withColumn(out_col, F.greatest("_before_block", "_in_block")).drop(
-        "_block", "_in_block", "_before_block"
+    in_order = Window.partitionBy("chat_id").orderBy("date")
+    starts = F.coalesce(F.col("date") - F.lag("date").over(in_order) > silence, F.lit(True))
+    numbered = seconds.withColumn("_start", starts.cast("long")).withColumn("_number", F.sum("_start").over(in_order))
+    return (
+        numbered.groupBy("chat_id", "_number")
+        .agg(
+            F.min("date").alias("started_at"),
+            F.max("date").alias("ended_at"),
+            *[F.sum(c).alias(c) for c in ("n_records", "n_scored", "n_positive")],
+        )
+        .drop("_number")
     )
 
 

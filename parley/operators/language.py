@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.grams import MAX_CHARS, MAX_GRAM, char_grams
+from parley.operators import util
 from parley.operators.util import broadcast_if_small
 
 UNKNOWN = "unknown"
@@ -67,22 +68,40 @@ def gram_occurrences(
     return df.select(*key_cols, F.explode_outer(char_grams(F.col(text_col), max_chars)).alias("gram"))
 
 
-# Scores and language ranks are packed into one bigint so that choosing the
-# best language is a plain hash aggregation (max of a number) rather than a
-# sort-based one. A text contributes at most ~50,000 gram occurrences of
-# weight below 2e7, so scores stay far below 2**63 / 2**RANK_BITS.
-RANK_BITS = 20
-MAX_LANGUAGES = 2**RANK_BITS - 1
+# Scores and language ranks are packed into one bigint, so that choosing the best language is a plain hash aggregation
+# (max of a number). The rank takes only the bits that the number of languages needs. With 128 languages that leaves
+# room for texts of over a billion grams.
 # Up to this many languages, one aggregation keeps a running sum per language.
 SINGLE_PASS_LANGUAGES = 128
 
 
+# Weights too large to broadcast are joined by a shuffle, and each of the most frequent grams is dealt over many tasks.
+COMMON_GRAMS = 2_000
+
+
 def language_codes(weights: DataFrame) -> list[str]:
     """The languages of a weight table in ascending code order (one row per profile)."""
-    names = weights.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    return [r.lang for r in names]
+    return [r.lang for r in weights.select("lang").distinct().orderBy("lang").collect()]
+
+
+def join_weights(grams: DataFrame, keys: Sequence[str], weights: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Add the weight columns of each gram occurrence; null for grams without a weight.
+
+    Weights of at most ``max_rows`` rows are broadcast. Larger ones are
+    shuffled: then a few grams make up most occurrences, so the rows of each
+    common one get as many copies as there are tasks, and its occurrences are
+    spread over them by their text.
+    """
+    if weights.count() <= (util.MAX_BROADCAST_ROWS if max_rows is None else max_rows):
+        return grams.join(F.broadcast(weights), "gram", "left")
+    tasks = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS)
+    common = F.broadcast(counts.select("gram", F.lit(True).alias("_common")))
+    part = F.when(F.col("_common") | F.col("gram").isNull(), F.pmod(F.xxhash64(*keys, "gram"), F.lit(tasks))).otherwise(0)
+    dealt = grams.join(common, "gram", "left").withColumn("_part", part).drop("_common")
+    copies = F.when(F.col("_common"), F.expr(f"sequence(0L, {tasks - 1}L)")).otherwise(F.expr("array(0L)"))
+    spread = weights.join(common, "gram", "left").withColumn("_part", F.explode(copies)).drop("_common")
+    return dealt.join(spread, ["gram", "_part"], "left").drop("_part")
 
 
 def detect(
@@ -102,6 +121,7 @@ def detect(
     """
     keys = list(key_cols)
     codes = language_codes(weights)
+    bits = len(codes).bit_length()
     code_array = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")
     # Rank 0 for the largest code, so a larger packed value also means a smaller code on ties.
     rank = F.lit(len(codes)) - F.array_position(code_array, F.col("lang"))
@@ -113,16 +133,16 @@ def detect(
         wide = candidates.groupBy("gram").agg(
             *[F.max(F.when(F.col("_rank") == r, F.col("_w"))).alias(f"_w{r}") for r in range(len(codes))]
         )
-        joined = grams.join(broadcast_if_small(wide), "gram", "left")
+        joined = join_weights(grams, keys, wide)
         sums = joined.groupBy(*keys).agg(*[F.sum(f"_w{r}").alias(f"_s{r}") for r in range(len(codes))])
-        packed = [F.shiftleft(F.col(f"_s{r}"), RANK_BITS) + F.lit(r) for r in range(len(codes))]
+        packed = [F.shiftleft(F.col(f"_s{r}"), bits) + F.lit(r) for r in range(len(codes))]
         best = sums.select(*keys, (F.greatest(*packed) if len(packed) > 1 else packed[0]).alias("_best"))
     else:
-        joined = grams.join(broadcast_if_small(candidates), "gram", "left")
+        joined = join_weights(grams, keys, candidates)
         scores = joined.groupBy(*keys, "_rank").agg(F.sum("_w").alias("_score"))
-        packed_score = F.shiftleft(F.col("_score"), RANK_BITS) + F.col("_rank")
+        packed_score = F.shiftleft(F.col("_score"), bits) + F.col("_rank")
         best = scores.groupBy(*keys).agg(F.max(packed_score).alias("_best"))
-    position = F.lit(len(codes)) - F.pmod(F.col("_best"), F.lit(2**RANK_BITS))
+    position = F.lit(len(codes)) - F.pmod(F.col("_best"), F.lit(2**bits))
     found = F.when(F.col("_best").isNotNull(), F.element_at(code_array, position.cast("int")))
     return best.select(*keys, F.coalesce(found, F.lit(UNKNOWN)).alias(out_col))
 
@@ -164,15 +184,15 @@ def detect_with_coverage(
     wide = candidates.groupBy("gram").agg(
         *[F.max(F.when(F.col("_rank") == r, F.col("_w"))).alias(f"_w{r}") for r in range(n)]
     )
-    joined = grams.join(broadcast_if_small(wide), "gram", "left")
+    joined = join_weights(grams, keys, wide)
     sums = joined.groupBy(*keys).agg(
         n_grams,
         *[F.sum(F.when(F.col("scored"), F.col(f"_w{r}"))).alias(f"_s{r}") for r in range(n)],
         *[F.count(F.when(F.col("counted"), F.col(f"_w{r}"))).alias(f"_c{r}") for r in range(n)],
     )
-    packed = [F.shiftleft(F.col(f"_s{r}"), RANK_BITS) + F.lit(r) for r in range(n)]
+    packed = [F.shiftleft(F.col(f"_s{r}"), n.bit_length()) + F.lit(r) for r in range(n)]
     best = sums.withColumn("_best", F.greatest(*packed) if n > 1 else packed[0])
-    winner = F.pmod(F.col("_best"), F.lit(2**RANK_BITS)).cast("int")
+    winner = F.pmod(F.col("_best"), F.lit(2 ** n.bit_length())).cast("int")
     matched = F.element_at(F.array(*[F.col(f"_c{r}") for r in range(n)]), winner + 1)
     found = F.when(F.col("_best").isNotNull(), F.element_at(code_array, (F.lit(n) - winner).cast("int")))
     return best.select(

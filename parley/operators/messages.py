@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.messages import (
-    decode_value,
     decoded_columns,
     encode_value,
     fallback_if_blank,
     full_name,
+    is_json,
     message_date,
     number_field,
-    parsed_value,
     record_key,
+    text_field,
     value_text,
+    with_fields,
 )
 
 RECORD_ID: tuple[str, ...] = ("partition", "offset")
@@ -87,35 +88,29 @@ def lost_records(updates: DataFrame, published: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
     """Record id columns plus the seven decoded fields (``message`` renamed ``text``)."""
-    return records.select(*keep, *decoded_columns(F.col("value")))
+    return with_fields(records).select(*keep, *decoded_columns())
 
 
 def record_texts(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
     """Record id columns plus the decoded ``text`` only."""
-    return records.select(*keep, decode_value(F.col("value"))["message"].alias("text"))
+    return with_fields(records).select(*keep, text_field("message").alias("text"))
 
 
-def bad_record_reason(value: Column) -> Column:
-    """Why a record value is unusable, or null for a good record.
+def with_bad_reason(records: DataFrame) -> DataFrame:
+    """Add why a record's value is unusable as ``reason``, null for a good record.
 
     ``null``, ``empty`` (zero bytes), ``not_json`` (does not parse),
     ``not_object`` (parses to an array, string or number) and ``no_message``
     (an object without a non-null ``message``).
     """
-    parsed = parsed_value(value)
-    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
-    message = F.try_variant_get(parsed, "$[0].message", "string")
-    return (
+    value = F.col("value")
+    reason = (
         F.when(value.isNull(), F.lit("null"))
         .when(F.length(value) == 0, F.lit("empty"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
-        .when(message.isNull(), F.lit("no_message"))
+        .when(F.col("fields").isNull(), F.when(is_json(value), F.lit("not_object")).otherwise(F.lit("not_json")))
+        .when(F.col("fields.message").isNull(), F.lit("no_message"))
     )
-
-
-def with_bad_reason(records: DataFrame) -> DataFrame:
-    return records.withColumn("reason", bad_record_reason(F.col("value")))
+    return with_fields(records).withColumn("reason", reason).drop("fields")
 
 
 def quarantined(marked: DataFrame) -> DataFrame:
@@ -143,11 +138,11 @@ def dedupe_retries(records: DataFrame) -> DataFrame:
 
 def late_records(records: DataFrame, min_delay_seconds: int = 60) -> DataFrame:
     """Records whose append time is more than ``min_delay_seconds`` after the message date."""
-    with_dates = records.select(
+    with_dates = with_fields(records).select(
         "partition",
         "offset",
-        number_field(F.col("value"), "chat_id").alias("chat_id"),
-        (F.unix_timestamp(F.col("timestamp")) - message_date(F.col("value"))).alias("delay_seconds"),
+        number_field("chat_id").alias("chat_id"),
+        (F.unix_timestamp(F.col("timestamp")) - message_date()).alias("delay_seconds"),
     )
     return with_dates.filter(F.col("delay_seconds") > min_delay_seconds)
 
@@ -189,29 +184,32 @@ def dedupe_updates(updates: DataFrame) -> DataFrame:
     return slim.dropDuplicates(["update_id"])
 
 
-def lower_median_offsets(records: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Per partition, the offset at 0-based position ``floor((n - 1) / 2)`` of its sorted offsets.
+def lower_medians(rows: DataFrame, group: str, value: str) -> dict[int, int]:
+    """Per group, the whole number at 0-based position ``floor((n - 1) / 2)`` of its sorted values.
 
-    Exact, without sorting a whole partition in one task: an approximate
-    quantile sketch (rank error at most ``n / accuracy``) brackets the median
-    tightly, counts give the rank of the bracket's start, and only offsets
-    inside the bracket are ranked.
+    Exact, without sorting: each pass counts the values between a lower and an
+    upper bound in 1,024 equal steps, and the step that holds the median gives
+    the next bounds. Only counts leave the tasks, so equal values are never
+    brought together. There are few groups, such as a topic's partitions.
     """
-    margin = 3.0 / accuracy
-    stats = records.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("offset", [0.5 - margin, 0.5 + margin], accuracy).alias("q"),
-    )
-    target = F.floor((F.col("n") - 1) / 2) + 1  # 1-based rank of the wanted offset
-    stats = stats.select(
-        "partition", target.alias("rank"), F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi")
-    )
-    # One row per topic partition.
-    joined = records.select("partition", "offset").join(F.broadcast(stats), "partition")
-    below = joined.groupBy("partition").agg(F.count_if(F.col("offset") < F.col("lo")).alias("n_below"))
-    window_rows = joined.filter((F.col("offset") >= F.col("lo")) & (F.col("offset") <= F.col("hi")))
-    w = Window.partitionBy("partition").orderBy("offset")
-    ranked = window_rows.withColumn("r", F.row_number().over(w)).join(F.broadcast(below), "partition")
-    return ranked.filter(F.col("r") + F.col("n_below") == F.col("rank")).select(
-        "partition", F.col("offset").alias("start_offset")
-    )
+    steps = 1024
+    stats = rows.groupBy(group).agg(F.count(value).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+    bounds = {r[group]: (r["low"], r["high"], (r["n"] - 1) // 2) for r in stats.filter("n > 0").collect()}
+    while any(low < high for low, high, _ in bounds.values()):
+        wide = [(g, low, high, (high - low) // steps + 1) for g, (low, high, _) in bounds.items() if low < high]
+        table = rows.sparkSession.createDataFrame(wide, f"`{group}` {dict(rows.dtypes)[group]}, _low long, _high long, _step long")
+        within = rows.join(F.broadcast(table), group).filter(F.col(value).between(F.col("_low"), F.col("_high")))
+        counts = within.groupBy(group, F.expr(f"(`{value}` - _low) div _step").alias("place")).count().orderBy(group, "place")
+        found = set()
+        for r in counts.collect():
+            low, high, position = bounds[r[group]]
+            if r[group] in found:
+                continue
+            if position >= r["count"]:
+                bounds[r[group]] = (low, high, position - r["count"])
+                continue
+            step = (high - low) // steps + 1
+            first = low + r["place"] * step
+            bounds[r[group]] = (first, min(high, first + step - 1), position)
+            found.add(r[group])
+    return {g: low for g, (low, _, _) in bounds.items()}

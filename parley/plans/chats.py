@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.functions.messages import valid_seconds
+from parley.functions.messages import record_key, valid_seconds
 from parley.operators import chats as chat_ops
 from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
@@ -16,6 +16,7 @@ from parley.plans import sql_parts
 from parley.plans.common import materialize, saved_classifier, table, with_sentiment
 from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
+from parley.sources.buckets import BucketTable
 from parley.sources.sinks import replace_table
 from parley.sources.tables import CHAT_UPDATES
 from parley.streaming.runner import Sink, append_files, per_batch, until_done
@@ -141,16 +142,49 @@ def republish_lost_messages(updates: DataFrame, published: DataFrame, sink: Sink
     return lost.select("update_id", "value")
 
 
+def message_table(spark: SparkSession, name: str = "current_messages") -> BucketTable:
+    return BucketTable(spark, name, ["chat_id", "message_id"])
+
+
 def current_messages(spark: SparkSession, base_dir: str, table_name: str = "current_messages") -> DataFrame:
     """Rebuild the table of every message's current version, edits applied."""
     current = chat_ops.current_versions(chat_ops.message_versions(updates(spark, base_dir)))
-    return replace_table(spark, current, table_name, job_dir(spark, "message_tables"))
+    return message_table(spark, table_name).write(current)
 
 
 def apply_updates(spark: SparkSession, new: DataFrame, table_name: str = "current_messages") -> DataFrame:
-    """Apply a later batch of raw updates to the table of current messages."""
-    versions = spark.table(table_name).unionByName(chat_ops.message_versions(new))
-    return replace_table(spark, chat_ops.current_versions(versions), table_name, job_dir(spark, "message_tables"))
+    """Apply a later batch of raw updates to the table of current messages, rewriting only the buckets they fall in."""
+    return message_table(spark, table_name).upsert(chat_ops.message_versions(new), chat_ops.current_versions)
+
+
+def erase_senders(senders: DataFrame, history: BucketTable, topic: BucketTable, messages: BucketTable) -> DataFrame:
+    """Delete all that some senders (sender_id) wrote; returns what was deleted for each.
+
+    ``history`` holds raw updates by update_id, ``topic`` published records by
+    key and ``messages`` current messages. The history tells which records and
+    messages are a sender's, so it is rewritten last, and a stopped run can be
+    repeated. Only buckets with rows to delete are rewritten.
+    """
+    spark = senders.sparkSession
+    version = F.coalesce("message", "edited_message")
+    wanted = senders.select("sender_id").filter("sender_id is not null").distinct()
+    written = history.read().select("update_id", version["from"]["id"].alias("sender_id")).join(wanted, "sender_id")
+    per_update = written.groupBy("sender_id", "update_id").agg(F.count("*").alias("n_history"))
+    theirs = materialize(spark, per_update.withColumn("key", record_key(F.col("update_id"))), "erase_senders")
+    records = topic.read().join(theirs, "key").groupBy("sender_id").agg(F.count("*").alias("n_records"))
+    current = messages.read().join(theirs, "update_id").select("sender_id", "chat_id", "message_id")
+    current = materialize(spark, current, "erase_senders")
+    report = (
+        wanted.join(theirs.groupBy("sender_id").agg(F.sum("n_history").alias("n_history")), "sender_id", "left")
+        .join(records, "sender_id", "left")
+        .join(current.groupBy("sender_id").agg(F.count("*").alias("n_current")), "sender_id", "left")
+        .fillna(0, ["n_history", "n_records", "n_current"])
+    )
+    report = materialize(spark, report, "erase_senders")
+    topic.delete(theirs)
+    messages.delete(current)
+    history.delete(theirs)
+    return report
 
 
 # Reference SQL (DuckDB, over the tables as views under their names) -------------

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.functions.grams import has_letter
-from parley.functions.messages import decode_value, number_field
+from parley.functions.messages import number_field, text_field, with_fields
 from parley.operators import language as lang_ops
 from parley.operators.messages import record_texts
 from parley.operators.util import spread
@@ -131,9 +131,8 @@ def unknown_language_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chat_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each chat's most frequent detected language and its share of the chat's records."""
-    data = decode_value(F.col("value"))
-    rows = _topic(spark, base_dir).select(
-        "partition", "offset", number_field(F.col("value"), "chat_id").alias("chat_id"), data["message"].alias("text")
+    rows = with_fields(_topic(spark, base_dir)).select(
+        "partition", "offset", number_field("chat_id").alias("chat_id"), text_field("message").alias("text")
     ).filter(F.col("chat_id").isNotNull() & F.col("text").isNotNull())
     detected = lang_ops.detect(rows, shipped_weights(spark, base_dir), ["partition", "offset", "chat_id"], "text")
     per = detected.groupBy("chat_id", "lang").agg(F.count(F.lit(1)).alias("n"))

@@ -15,7 +15,7 @@ from parley.functions.text import NUM_FEATURES, join_tokens, tokenize
 from parley.operators import training
 from parley.operators.corpus import class_counts as count_classes
 from parley.operators.features import with_feature_vector
-from parley.operators.messages import lower_median_offsets
+from parley.operators.messages import lower_medians
 from parley.operators.sampling import balance_classes, reject_summary, with_reject_reason
 from parley.operators.trees import (
     feature_importances as importances,
@@ -200,9 +200,7 @@ def retrain_drift_report(spark: SparkSession, base_dir: str, since: int | None =
     usable = usable_labelled(spread(table(spark, base_dir, "labelled_messages")))
     created = F.unix_micros("created_at")
     if since is None:
-        times = usable.filter("created_at is not null").select(F.lit(0).alias("partition"), created.alias("offset"))
-        median = lower_median_offsets(times).first()
-        since = median.start_offset if median else 0
+        since = lower_medians(usable.select(F.lit(0).alias("all"), created.alias("created")), "all", "created").get(0, 0)
     rows = usable.withColumn("split", F.when(created < since, F.lit("older")).otherwise(id_split()))
     settings = training.BoostSettings()
     out = run_dir(spark, "retrain_drift_report")

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parley.functions.messages import DECODED_FIELDS, decode_value, message_date, number_field, value_text
+from parley.functions.messages import DECODED_FIELDS, message_date, number_field, text_field, value_text, with_fields
+from parley.operators import chats as chat_ops
 from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.features import with_feature_vector
-from parley.operators.util import spread
 from parley.plans import language as language_sql
 from parley.plans import sql_parts
 from parley.plans import topic as topic_sql
@@ -30,16 +30,13 @@ from parley.plans.topic import RECORD_KEY, enrich, enriched_records
 from parley.session import run_dir
 from parley.sources.topic import TopicSource, read_stream
 from parley.streaming.runner import (
-    BATCH_COLUMN,
     Sink,
     append_files,
-    committed,
     latest_rows,
     per_batch,
     read_batches,
     until_done,
     updated_state,
-    write_batch,
 )
 
 log = logging.getLogger(__name__)
@@ -210,40 +207,49 @@ def tag_stream_with_learned_profiles(spark: SparkSession, base_dir: str) -> Data
     return read_batches(spark, out)
 
 
-def dedupe_retries_stream(
-    spark: SparkSession, source: TopicSource, out: str, checkpoint: str, available_now: bool = True
+# Running state -------------------------------------------------------------------
+
+
+def dedupe_retries_stream(spark: SparkSession, source: TopicSource, out: str, checkpoint: str) -> DataFrame:
+    """Drop producer retries from a topic stream: the first copy of each key is kept, as in the batch job.
+
+    The state holds the earliest copy of each key so far (by timestamp, then
+    partition, then offset). An earlier copy that arrives later replaces it, so
+    the order of arrival doesn't matter. Records without a key are all kept.
+    """
+    alone = F.when(F.col("key").isNull(), F.struct("partition", "offset"))
+    copies = read_stream(spark, source).select("key", alone.alias("alone"), F.struct("timestamp", "partition", "offset", "value").alias("r"))
+    first = copies.groupBy("key", "alone").agg(F.min("r").alias("r"))
+    until_done(updated_state(first, out, checkpoint))
+    return latest_rows(spark, out, ["key", "alone"]).select(
+        "r.partition", "r.offset", value_text(F.col("key")).alias("key_text"), value_text(F.col("r.value")).alias("value_text")
+    )
+
+
+def run_conversations(
+    spark: SparkSession, source: TopicSource, classifier: GBTClassificationModel, out: str, checkpoint: str, silence: int = 1800
 ) -> DataFrame:
-    """Drop producer retries from a topic stream: the first copy of each key is kept.
+    """Conversations of every chat so far, those still open included.
 
-    Each micro-batch keeps its earliest copy per key (timestamp, then
-    partition, then offset), drops keys that earlier batches already kept,
-    and commits both its records and its kept keys under its batch id. A
-    replayed batch compares only with batches before it and keeps the first
-    committed attempt. The kept-key table lives on disk beside the output.
+    The state counts records for each chat and second of message time. Late
+    records are counted where their date puts them, and conversations are cut
+    from the counts when they are read, so one record can join two of them.
     """
-    keys_dir = f"{out}_keys"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        records = spread(batch)
-        first = msg_ops.dedupe_retries(records.select("key", "value", "partition", "offset", "timestamp"))
-        first = first.withColumn("_key", F.col("key_text"))
-        earlier = committed(spark, keys_dir).filter(F.col(BATCH_COLUMN) < batch_id).select("_key")
-        kept = first.join(earlier, "_key", "left_anti")
-        write_batch(kept, out, batch_id)
-        mine = committed(spark, out).filter(F.col(BATCH_COLUMN) == batch_id)
-        write_batch(mine.filter(F.col("_key").isNotNull()).select("_key"), keys_dir, batch_id)
-
-    # An empty, committed key table before the first batch, so every batch can read it.
-    write_batch(spark.createDataFrame([], "_key string"), keys_dir, -1)
-    stream = read_stream(spark, source)
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    until_done(writer.start())
-    return read_batches(spark, out).drop("_key")
+    rows = with_fields(read_stream(spark, source)).select(
+        number_field("chat_id").alias("chat_id"), number_field("date").alias("date"), text_field("message").alias("text")
+    )
+    scored = with_sentiment(rows.filter("chat_id is not null and date is not null"), classifier, "text", "sentiment")
+    seconds = scored.groupBy("chat_id", "date").agg(
+        F.count("*").alias("n_records"), F.count("sentiment").alias("n_scored"), F.count_if(F.col("sentiment") == 1.0).alias("n_positive")
+    )
+    until_done(updated_state(seconds, out, checkpoint))
+    return chat_ops.conversations(latest_rows(spark, out, ["chat_id", "date"]), silence)
 
 
-# Running state -------------------------------------------------------------------
+def conversation_sentiment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long, busy and positive each conversation in the stored topic was."""
+    out, checkpoint = _folders(spark, "conversation_sentiment_stream")
+    return run_conversations(spark, stored_topic(spark, base_dir), saved_classifier(spark, base_dir), out, checkpoint)
 
 
 def language_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,8 +279,8 @@ def hourly_counts(records: DataFrame, lateness: str | None = None) -> DataFrame:
     state: hours older than the watermark are closed and later records for
     them are dropped.
     """
-    dated = records.select(
-        F.timestamp_seconds(message_date(F.col("value"))).alias("ts"), number_field(F.col("value"), "chat_id").alias("chat_id")
+    dated = with_fields(records).select(
+        F.timestamp_seconds(message_date()).alias("ts"), number_field("chat_id").alias("chat_id")
     ).filter(F.col("ts").isNotNull())
     if lateness:
         dated = dated.withWatermark("ts", lateness)
@@ -300,12 +306,10 @@ def hourly_message_counts_stream(spark: SparkSession, base_dir: str) -> DataFram
 def windowed_sentiment(records: DataFrame, classifier: GBTClassificationModel, lateness: str = "10 minutes") -> DataFrame:
     """Hourly sentiment counts by message time; records later than ``lateness`` are dropped.
 
-    Append mode emits an hour once the watermark has passed it, so the output
-    is final and state for closed hours is freed.
+    An hour is final once the watermark has passed it, and its state is freed.
     """
-    data = decode_value(F.col("value"))
-    rows = records.select(
-        F.timestamp_seconds(message_date(F.col("value"))).alias("ts"), data["message"].alias("text")
+    rows = with_fields(records).select(
+        F.timestamp_seconds(message_date()).alias("ts"), text_field("message").alias("text")
     ).filter(F.col("ts").isNotNull())
     scored = with_sentiment(rows, classifier, "text", "sentiment")
     return (
@@ -329,9 +333,10 @@ def run_windowed_sentiment(
     lateness: str = "10 minutes",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Hours so far. The last ones, which the watermark hasn't passed, are included, so a finished stream is complete."""
     records = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    until_done(append_files(windowed_sentiment(records, classifier, lateness), out, checkpoint))
-    return spark.read.parquet(out)
+    until_done(updated_state(windowed_sentiment(records, classifier, lateness), out, checkpoint))
+    return latest_rows(spark, out, ["window_start"])
 
 
 def windowed_sentiment_with_late_drop(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,3 +382,23 @@ dated AS (
 SELECT to_timestamp(floor(d / 3600) * 3600) AS window_start, count(*) AS n_records, count(DISTINCT chat_id) AS n_chats
 FROM dated WHERE d IS NOT NULL GROUP BY 1
 """
+
+CONVERSATION_SENTIMENT_STREAM_SQL = f"""WITH RECURSIVE {topic_sql.RECORD_OBJECTS},
+fields AS (
+  SELECT "partition" AS p, "offset" AS o, json_extract_string(obj, '$.message') AS text,
+         CASE WHEN json_type(obj, '$.date') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.date') AS BIGINT) END AS d,
+         CASE WHEN json_type(obj, '$.chat_id') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.chat_id') AS BIGINT) END AS chat_id
+  FROM record_objects
+),
+texts AS (SELECT DISTINCT text FROM fields WHERE text IS NOT NULL),
+{sql_parts.tree_margin_ctes('texts', 'text')},
+starts AS (
+  SELECT f.*, s.prediction, CASE WHEN d - lag(d) OVER w <= 1800 THEN 0 ELSE 1 END AS start
+  FROM fields f LEFT JOIN predicted s USING (text) WHERE d IS NOT NULL AND chat_id IS NOT NULL
+  WINDOW w AS (PARTITION BY chat_id ORDER BY d, p, o)
+),
+numbered AS (SELECT *, sum(start) OVER (PARTITION BY chat_id ORDER BY d, p, o) AS number FROM starts)
+SELECT chat_id, min(d) AS started_at, max(d) AS ended_at, count(*) AS n_records, count(prediction) AS n_scored,
+       count_if(prediction = 1) AS n_positive
+FROM numbered GROUP BY chat_id, number
+"""

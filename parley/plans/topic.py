@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.grams import MAX_CHARS
-from parley.functions.messages import DECODED_FIELDS, decode_value, message_date, number_field, value_text
+from parley.functions.messages import DECODED_FIELDS, message_date, number_field, text_field, value_text, with_fields
 from parley.operators import language as lang_ops
 from parley.operators import messages as msg_ops
 from parley.operators.util import spread
@@ -65,13 +65,12 @@ def archive_topic_records(spark: SparkSession, base_dir: str, table_name: str =
 
 def scored_records(spark: SparkSession, base_dir: str, classifier: GBTClassificationModel | None = None) -> DataFrame:
     """Records with decoded text, numeric date and chat id, and the saved model's sentiment."""
-    data = decode_value(F.col("value"))
-    rows = spread(records(spark, base_dir)).select(
+    rows = with_fields(spread(records(spark, base_dir))).select(
         "partition",
         "offset",
-        data["message"].alias("text"),
-        message_date(F.col("value")).alias("date"),
-        number_field(F.col("value"), "chat_id").alias("chat_id"),
+        text_field("message").alias("text"),
+        message_date().alias("date"),
+        number_field("chat_id").alias("chat_id"),
     )
     return with_sentiment(rows, classifier or saved_classifier(spark, base_dir), "text", "sentiment")
 

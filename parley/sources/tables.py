@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parley.functions.messages import is_object
+from parley.functions.messages import with_fields
 
 _PERSON = T.StructType(
     [
@@ -148,7 +148,7 @@ def read_corpus_json(spark: SparkSession, path: str, schema: T.StructType | None
 
 def read_crawl(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """Read crawled labelled posts from JSON lines; lines that are not an object are written to ``quarantine``."""
-    lines = spark.read.text(path, lineSep="\n").select("value", is_object(F.col("value")).alias("good"))
+    lines = with_fields(spark.read.text(path, lineSep="\n")).select("value", F.col("fields").isNotNull().alias("good"))
     lines.filter(~F.col("good")).select("value").write.parquet(quarantine)
     return lines.filter("good").select(F.from_json("value", LABELLED_MESSAGES).alias("row")).select("row.*")
 

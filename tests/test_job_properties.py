@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from parley.functions.messages import decoded_columns
+from parley.functions.messages import decoded_columns, with_fields
 from parley.operators.corpus import class_counts
 from parley.plans import chats, corpus
 from parley.sources.tables import read_table
@@ -80,7 +80,7 @@ def test_balanced_set_has_exactly_the_minority_size(spark, tables):
 def test_encoded_values_decode_to_the_flattened_fields(spark, tables):
     flat = chats.flatten_chat_updates(spark, tables)
     encoded = chats.encode_message_records(spark, tables)
-    decoded = encoded.select("update_id", *decoded_columns(F.col("value").cast("binary")))
+    decoded = with_fields(encoded).select("update_id", *decoded_columns())
     want = flat.select(
         "update_id", "text", "user_full_name", "from_username", F.col("date").cast("string").alias("date"),
         "chat_title", "chat_name", F.col("chat_id").cast("string").alias("chat_id"),

@@ -6,10 +6,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from parley.functions.messages import decoded_columns, message_text
+from parley.functions.messages import decoded_columns, text_field, with_fields
 from parley.operators import messages as msg_ops
 from parley.operators.chats import approx_senders
-from parley.operators.messages import bad_record_reason
 from parley.sources.tables import CHAT_UPDATES, TOPIC_RECORDS
 
 
@@ -50,7 +49,7 @@ def test_encode_then_decode_round_trips(spark):
     assert first["chat_id"] == -1001873264519 and first["date"] == 1704067200
     second = json.loads(values[2])
     assert list(second) == ["user_full_name", "date", "chat_title", "chat_id"]
-    decoded = encoded.select("update_id", *decoded_columns(F.col("value").cast("binary"))).collect()
+    decoded = with_fields(encoded).select("update_id", *decoded_columns()).collect()
     back = {r.update_id: r for r in decoded}
     assert back[1].text == 'він сказав "так"\nі пішов 😀'
     assert back[1].chat_id == "-1001873264519" and back[1].date == "1704067200"
@@ -124,7 +123,7 @@ def test_decoding_and_quarantine_agree_on_what_is_json(spark):
         '{"message":"a"}': None,
     }
     records = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
-    for row in records.select("value", bad_record_reason(F.col("value")).alias("reason"), message_text(F.col("value")).alias("text")).collect():
+    for row in with_fields(msg_ops.with_bad_reason(records)).select("value", "reason", text_field("message").alias("text")).collect():
         assert row["reason"] == values[bytes(row["value"]).decode()]
         assert row["text"] == ("a" if row["reason"] is None else None)
 

@@ -7,10 +7,11 @@ import io
 
 
 from parley.operators import language as lang_ops
-from parley.operators.messages import record_texts
+from parley.operators.messages import late_records, record_texts
 from parley.plans import chats, corpus, topic
 from parley.plans.common import saved_classifier, with_sentiment
 from parley.plans.language import shipped_weights
+from parley.plans.streams import hourly_counts
 from parley.sources.tables import read_table
 
 
@@ -31,6 +32,12 @@ def test_decoding_reads_only_the_needed_columns(spark, small_dir):
     assert "Exchange" not in text
 
 
+def test_each_record_value_is_parsed_once(spark, small_dir):
+    records = read_table(spark, small_dir, "topic_records")
+    for rows in (topic.decode_topic_records(spark, small_dir), hourly_counts(records), late_records(records)):
+        assert plan(rows).count("from_json(") == 1
+
+
 def test_scoring_is_a_projection(spark, small_dir, tmp_path):
     # Many small files, so no spreading is needed and only the scoring remains.
     folder = str(tmp_path / "corpus")

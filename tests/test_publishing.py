@@ -6,17 +6,17 @@ import json
 
 from pyspark.sql import functions as F
 
-from parley.functions.messages import message_date, number_field
+from parley.functions.messages import message_date, number_field, with_fields
 from parley.operators import chats as chat_ops
 from parley.operators import language as lang_ops
 from parley.operators.messages import updates_to_records
 from parley.plans import chats
 from parley.plans.common import saved_classifier
 from parley.plans.language import shipped_weights
-from parley.plans.streams import run_enriched_publishing, windowed_sentiment
+from parley.plans.streams import run_enriched_publishing, run_windowed_sentiment
 from parley.sources.tables import CHAT_UPDATES, TOPIC_RECORDS, read_crawl, read_table
 from parley.sources.topic import TopicSource, sink_options
-from parley.streaming.runner import append_files, until_done
+from parley.streaming.runner import until_done
 
 
 def update(update_id, message_id, text, edited=False):
@@ -28,7 +28,7 @@ def update(update_id, message_id, text, edited=False):
 def test_numbers_sent_as_text_and_impossible_dates_are_no_dates(spark):
     values = ['{"date":5}', '{"date":"5"}', '{"date":1739695215000000}', '{"date":1.5}', "{}", "5", None]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string").orderBy("i")
-    found = rows.select(number_field(F.col("value"), "date").alias("n"), message_date(F.col("value")).alias("d")).collect()
+    found = with_fields(rows).orderBy("i").select(number_field("date").alias("n"), message_date().alias("d")).collect()
     assert [r.n for r in found] == [5, None, 1739695215000000, None, None, None, None]
     assert [r.d for r in found] == [5] + [None] * 6
 
@@ -92,13 +92,14 @@ def test_malformed_lines_of_a_crawl_are_set_aside(spark, tmp_path):
     assert {r.value for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == set(lines[1:4])
 
 
-def test_late_records_are_dropped_and_timely_ones_kept(spark, small_dir, tmp_path):
+def test_finished_hours_and_dropped_records_add_up(spark, small_dir, tmp_path):
     hour, classifier = 3600, saved_classifier(spark, small_dir)
-    # Made-up dates: the second batch brings one record for a closed hour, the third closes the hour after it.
-    for i, dates in enumerate(([10 * hour, 14 * hour], [10 * hour + 1, 14 * hour + 1], [20 * hour])):
+    # Made-up dates: the second batch brings one record for a closed hour, the last hour is still open at the end.
+    batches = [10 * hour, 14 * hour], [10 * hour + 1, 14 * hour + 1], [20 * hour, 20 * hour + 5]
+    for i, dates in enumerate(batches):
         rows = [(None, json.dumps({"message": "a", "date": d}).encode(), "t", 0, 10 * i + k, None, 0) for k, d in enumerate(dates)]
         spark.createDataFrame(rows, TOPIC_RECORDS).write.mode("append").parquet(f"{tmp_path}/topic")
-        stream = windowed_sentiment(spark.readStream.schema(TOPIC_RECORDS).parquet(f"{tmp_path}/topic"), classifier)
-        until_done(append_files(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
-    counts = {r.window_start.hour: r.n_messages for r in spark.read.parquet(f"{tmp_path}/out").collect()}
-    assert counts == {10: 1, 14: 2}
+        hours = run_windowed_sentiment(spark, TopicSource(path=f"{tmp_path}/topic"), classifier, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    counts = {r.window_start.hour: r.n_messages for r in hours.collect()}
+    assert counts == {10: 1, 14: 2, 20: 2}
+    assert sum(counts.values()) + 1 == sum(map(len, batches))  # one was dropped

@@ -64,6 +64,7 @@ MODEL_CASES = [
     (chats.score_chat_history, chats.SCORE_CHAT_HISTORY_SQL),
     (chats.sentiment_by_sender, chats.SENTIMENT_BY_SENDER_SQL),
     (streams.score_sentiment_stream, streams.SCORE_SENTIMENT_STREAM_SQL),
+    (streams.conversation_sentiment_stream, streams.CONVERSATION_SENTIMENT_STREAM_SQL),
     (streams.enrich_message_stream, topic.ENRICH_MESSAGE_BATCH_SQL),
 ]
 

@@ -101,7 +101,7 @@ def test_previous_max_over_several_blocks_matches_a_plain_window(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") * 3).alias("k"), F.pmod(F.col("id") * 7919, F.lit(1000)).alias("v")
     )
-    blocked = with_previous_max(df, "k", "v", "prev", rows_per_block=400)
+    blocked = with_previous_max(df, "k", "v", "prev")
     plain = df.withColumn(
         "prev", F.max("v").over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, -1))
     )
