@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.functions.grams import MAX_CHARS
@@ -17,6 +17,7 @@ from parley.plans.common import saved_classifier, table, usable_labelled, with_s
 from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
 from parley.sources.sinks import replace_table
+from parley.sources.topic import TopicSource, read_batch, write_log
 
 
 RECORD_KEY = ["partition", "offset"]
@@ -63,6 +64,49 @@ def archive_topic_records(spark: SparkSession, base_dir: str, table_name: str =
     )
 
 
+def rekey_by_chat(records: DataFrame, path: str, partitions: int = 6) -> DataFrame:
+    """Copy records to a log keyed by chat, in order of arrival, and read it back with each record's position in its chat.
+
+    Every task writes one range of one partition, so a large partition is
+    written by many. A rerun replaces the log.
+    """
+    arrival = ["timestamp", "source_partition", "source_offset"]
+    keyed = with_fields(records).select(
+        text_field("chat_id").alias("key"),
+        "value",
+        "timestamp",
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+    )
+    spread = F.when(F.col("key").isNull(), F.xxhash64("source_partition", "source_offset")).otherwise(F.xxhash64("key"))
+    dealt = keyed.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
+    in_order = dealt.repartitionByRange("partition", *arrival).sortWithinPartitions("partition", *arrival)
+    write_log(in_order.select(F.col("key").cast("binary").alias("key"), "value", "partition", "timestamp"), path, partitions, replace=True)
+    rows = read_batch(records.sparkSession, TopicSource(log=path))
+    return with_positions(rows.select("partition", "offset", F.col("key").cast("string").alias("key"), "value"))
+
+
+def with_positions(rows: DataFrame, stretch: int = 1_000_000) -> DataFrame:
+    """Add ``position``: 1 for the first record of each key by offset, null without a key.
+
+    Records are numbered within stretches of offsets, after those that the
+    key has in earlier stretches, so a very common key is numbered by many tasks.
+    """
+    cut = rows.withColumn("_stretch", F.floor(F.col("offset") / stretch))
+    earlier = Window.partitionBy("key").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = cut.filter("key is not null").groupBy("key", "_stretch").agg(F.count("*").alias("_n"))
+    before = counts.select("key", "_stretch", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("key", "_stretch").orderBy("offset")
+    numbered = cut.filter("key is not null").withColumn("_row", F.row_number().over(within)).join(before, ["key", "_stretch"])
+    placed = numbered.select(*rows.columns, (F.col("_before") + F.col("_row")).alias("position"))
+    return placed.unionByName(rows.filter("key is null").withColumn("position", F.lit(None).cast("long")))
+
+
+def rekey_topic_by_chat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored topic copied to one where each chat's messages stay together in order."""
+    return rekey_by_chat(records(spark, base_dir), f"{job_dir(spark, 'rekeyed_topic')}/messages_by_chat")
+
+
 def scored_records(spark: SparkSession, base_dir: str, classifier: GBTClassificationModel | None = None) -> DataFrame:
     """Records with decoded text, numeric date and chat id, and the saved model's sentiment."""
     rows = with_fields(spread(records(spark, base_dir))).select(

@@ -9,29 +9,35 @@ The source is named by configuration (session settings), so a job does not
 hard-code brokers or paths:
 
 * ``parley.topic.servers`` and ``parley.topic.name``: a Kafka topic;
+* ``parley.topic.log``: a partitioned log in a shared folder (see ``parley.sources.log``);
 * ``parley.topic.path``: a folder (or file) of record files;
 * ``parley.topic.minPartitions``: the least number of tasks reading it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.readwriter import DataStreamReader
 
+from parley.sources import log
 from parley.sources.tables import TOPIC_RECORDS
 
 SERVERS_CONF = "parley.topic.servers"
 TOPIC_CONF = "parley.topic.name"
+LOG_CONF = "parley.topic.log"
 PATH_CONF = "parley.topic.path"
 MIN_PARTITIONS_CONF = "parley.topic.minPartitions"
 
 
 @dataclass(frozen=True)
 class TopicSource:
-    """A Kafka topic, or a folder of record files with the topic's columns."""
+    """A Kafka topic, a log with offsets, or a folder of record files with the topic's columns."""
 
     path: str | None = None
     servers: str | None = None
@@ -40,6 +46,9 @@ class TopicSource:
     file_pattern: str | None = None
     # Kafka splits its partitions to be read by at least this many tasks. Files keep their own splits.
     min_partitions: int | None = None
+    # How many partitions a Kafka topic has. If known, a replay begins reading at its start offsets.
+    partitions: int | None = None
+    log: str | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -57,11 +66,13 @@ class TopicSource:
         min_partitions = int(configured) if configured else None
         if servers and topic:
             return cls(servers=servers, topic=topic, min_partitions=min_partitions)
+        if log := spark.conf.get(LOG_CONF, None):
+            return cls(log=log)
         if path:
             return cls(path=path)
         if default_path:
             return cls(path=default_path, file_pattern=default_pattern)
-        raise ValueError(f"no topic configured: set {SERVERS_CONF} and {TOPIC_CONF}, or {PATH_CONF}")
+        raise ValueError(f"no topic configured: set {SERVERS_CONF} and {TOPIC_CONF}, {LOG_CONF} or {PATH_CONF}")
 
     def file_options(self) -> dict[str, str]:
         opts = dict(self.options)
@@ -70,6 +81,20 @@ class TopicSource:
         return opts
 
 
+def kafka_start(source: TopicSource, starts: dict[int, int]) -> str:
+    """Kafka's ``startingOffsets``. It needs an offset for every partition, so without their number all are read."""
+    if not starts or not source.partitions:
+        return "earliest"
+    earliest = -2
+    offsets = {str(p): starts.get(p, earliest) for p in range(source.partitions)}
+    return json.dumps({source.topic: offsets})
+
+
+def _log_reader(reader: DataFrameReader | DataStreamReader, source: TopicSource, starts: dict[int, int]) -> DataFrame:
+    offsets = json.dumps({str(partition): offset for partition, offset in starts.items()})
+    return reader.format(log.FORMAT).options(startingOffsets=offsets, **source.options).load(source.log)
+
+
 def read_stream(
     spark: SparkSession,
     source: TopicSource,
@@ -82,12 +107,15 @@ def read_stream(
     maps some or all partitions to the first offset wanted; the others are
     read from their beginning.
     """
+    if source.log:
+        log.register(spark)
+        return _log_reader(spark.readStream, source, starting_offsets or {})
     if source.is_kafka:
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source.servers)
             .option("subscribe", source.topic)
-            .option("startingOffsets", "earliest")
+            .option("startingOffsets", kafka_start(source, starting_offsets or {}))
         )
         if source.min_partitions:
             reader = reader.option("minPartitions", str(source.min_partitions))
@@ -107,6 +135,9 @@ def read_stream(
 
 def read_batch(spark: SparkSession, source: TopicSource) -> DataFrame:
     """The whole topic as a batch DataFrame."""
+    if source.log:
+        log.register(spark)
+        return _log_reader(spark.read, source, {})
     if source.is_kafka:
         reader = (
             spark.read.format("kafka")
@@ -140,3 +171,20 @@ def write_records(records: DataFrame, servers: str, topic: str, compression: str
 def topic_sink(servers: str, topic: str) -> Callable[[DataFrame, int], None]:
     """A sink for micro-batches of ``key, value`` records: a Kafka topic."""
     return lambda batch, batch_id: write_records(batch, servers, topic)
+
+
+def write_log(records: DataFrame, path: str, partitions: int = 6, replace: bool = False) -> None:
+    """Publish records (key, value and, if known, partition and timestamp) to a log, in their order (batch)."""
+    log.register(records.sparkSession)
+    if "timestamp" not in records.columns:
+        records = records.withColumn("timestamp", F.current_timestamp())
+    mode = "overwrite" if replace else "append"
+    records.write.format(log.FORMAT).mode(mode).option("partitions", partitions).save(path)
+
+
+def publish_to_log(records: DataFrame, path: str, checkpoint: str, partitions: int = 6) -> StreamingQuery:
+    """Publish a stream of ``key, value`` records to a log, exactly once, until all present are written."""
+    log.register(records.sparkSession)
+    rows = records.select("key", "value", F.current_timestamp().alias("timestamp"))
+    options = {"path": path, "partitions": partitions, "checkpointLocation": checkpoint}
+    return rows.writeStream.format(log.FORMAT).options(**options).trigger(availableNow=True).start()
