@@ -1,12 +1,13 @@
-"""Scores documents by a bigram language model of the corpus that they make up.
+"""Scores documents by stupid backoff, with a bigram model of all other documents.
 
-The score of a word after another is the share of the first word's occurrences
-that the second follows; a text's first word scores its share of all words. As
-every pair of a scored text is counted, none needs a backoff.
+A word after another scores the share of the first word's occurrences that it
+follows. Where no other document has the pair, it scores 0.4 times its own share
+of all words. A word that no other document has counts as 0.4 occurrences. A
+document's own words never count, so a text of unique words looks unlikely.
 
-The log score of a text is thus a weighted sum of the log counts of its grams,
-which are its words and pairs of words. Counts are a table partitioned by hash,
-joined to the grams of each document and summed.
+Counts of words and pairs are a table partitioned by hash, joined to the grams
+of each document and summed. The sum starts as if every pair backed off. Pairs
+found elsewhere correct it, and then the counts of their rare words are joined.
 """
 
 from __future__ import annotations
@@ -20,101 +21,165 @@ from pyspark.sql import functions as F
 
 from parley.llm.common import stored, words
 
+BACKOFF = 0.4
 # Grams with at least this many occurrences per word of the corpus are looked up in the tasks instead of joined, which
 # saves a shuffled row for each document that has them. There are at most 2/COMMON. Scores don't depend on it.
 COMMON = 1e-6
 MIX = np.int64(0x1E3779B97F4A7C15)  # makes the hash of a pair depend on the order of its words
-DOCS_AT_ONCE = 200
+WORDS_AT_ONCE = 200_000
+
+GRAMS = "doc_id long, gram long, own int, pair float, first long, own_first int, second long, own_second int, base double, n_words long"
 
 
 def word_hashes(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    return docs.select(
+        F.col("doc_id").cast("long"), F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes")
+    )
 
 
-def pair_hashes(own: np.ndarray) -> np.ndarray:
-    return own[:-1] * MIX + own[1:]
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, words and numbers of words of a few documents at a time."""
+    for batch in batches:
+        ends = np.cumsum(batch["hashes"].value_lengths().to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + WORDS_AT_ONCE)))
+            part = batch.slice(start, stop - start)
+            yield part["doc_id"], part["hashes"].flatten().to_numpy(), np.diff(ends[start:stop], prepend=before)
+            start = stop
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` of all words and pairs that occur more than once, and the number of all words with a null gram.
-
-    A gram without a row occurs once. Its log count is 0, so that scores need no row for it.
-    """
+    """``gram`` and ``n`` of all words and pairs that occur more than once, and the number of all words with a null gram."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch["hashes"].flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(batch["hashes"].value_lengths().to_numpy(zero_copy_only=False))
-            inside = np.ones(max(0, len(own) - 1), bool)
-            inside[ends[(ends > 0) & (ends < len(own))] - 1] = False  # the next word is another document's
-            grams, n = np.unique(np.concatenate([own, pair_hashes(own)[inside]]), return_counts=True)
+        for _, own, sizes in in_parts(batches):
+            document = np.repeat(np.arange(len(sizes)), sizes)
+            pairs = (own[:-1] * MIX + own[1:])[document[:-1] == document[1:]]
+            grams, n = np.unique(np.concatenate([own, pairs]), return_counts=True)
             yield pa.record_batch({"gram": pa.array(grams), "n": pa.array(n)})
             yield pa.record_batch({"gram": pa.nulls(1, pa.int64()), "n": pa.array([len(own)])})
 
-    found = word_hashes(docs).select("hashes").mapInArrow(count, "gram long, n long")
+    found = word_hashes(docs).select(F.lit(None).cast("long").alias("doc_id"), "hashes").mapInArrow(count, "gram long, n long")
     counts = found.groupBy("gram").agg(F.sum("n").alias("n"))
     return stored(counts.filter("n > 1 or gram is null"), "lm_scoring")
 
 
-def document_grams(docs: DataFrame, common: np.ndarray, logs: np.ndarray, n_all: int) -> DataFrame:
-    """Per document, a row for each gram that is not common, and one with what the rest scores.
+def document_grams(docs: DataFrame, common: np.ndarray, counts: np.ndarray, n_all: int) -> DataFrame:
+    """The grams of each document whose counts must be joined, and a row with the sum of all else as ``base``.
 
-    Rows are doc_id, gram, weight, base and n_words. The row with ``base`` has
-    weight 0 and a made-up gram, so that these rows spread over all partitions. ``common`` is sorted, and ``logs`` holds the log counts.
+    Rows of pairs hold in ``pair`` what a found pair adds besides its own
+    count, and name those of its words that are not ``common`` (sorted, with
+    their ``counts``). Rows of words have no ``pair``.
     """
 
-    def rows_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes = batch["hashes"].value_lengths().to_numpy(zero_copy_only=False)
-        grams, weights, lengths, spread = [], [], [], []
-        for own in np.split(batch["hashes"].flatten().to_numpy(zero_copy_only=False), np.cumsum(sizes)[:-1]):
-            pairs, n_pairs = np.unique(pair_hashes(own), return_counts=True)
-            firsts, n_firsts = np.unique(own[:-1], return_counts=True)
-            grams += [pairs, firsts, own[:1]]
-            weights += [n_pairs, -n_firsts, np.ones(len(own[:1]), int)]
-            lengths.append(len(pairs) + len(firsts) + len(own[:1]))
-            spread.append(own.sum())
-        gram, weight, doc = np.concatenate(grams), np.concatenate(weights), np.repeat(np.arange(len(sizes)), lengths)
-        at = np.minimum(np.searchsorted(common, gram), len(common) - 1)
-        known = common[at] == gram if len(common) else np.zeros(len(gram), bool)
-        base = np.bincount(doc[known], weight[known] * logs[at[known]], len(sizes)) - np.log(max(1, n_all)) * (sizes > 0)
-        rest, none = ~known, np.zeros(np.count_nonzero(~known), int)
-        places = np.arange(len(sizes))
+    def look_up(grams: np.ndarray) -> np.ndarray:
+        if not len(common):
+            return np.zeros(len(grams), np.int64)
+        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+        return np.where(common[at] == grams, counts[at], 0)
+
+    def rows_of(ids: pa.Array, own: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        document = np.repeat(np.arange(len(sizes)), sizes)
+        log_others = np.log(np.maximum(1, n_all - sizes))
+        distinct, word = np.unique(own, return_inverse=True)
+        total = look_up(distinct)
+        # Each word of a document once: its count there, and its log count elsewhere if it is common.
+        keys, at, place, here = np.unique(
+            document * len(distinct) + word, return_index=True, return_inverse=True, return_counts=True
+        )
+        known = total[word[at]] > 0
+        elsewhere = np.log(np.maximum(BACKOFF, total[word[at]] - here)) * known
+        base = np.bincount(document[at], here * elsewhere, len(sizes)) - sizes * log_others
+        base += np.maximum(0, sizes - 1) * np.log(BACKOFF)
+        # Each pair of a document once.
+        left = np.flatnonzero(document[:-1] == document[1:])
+        _, first, times = np.unique(place[left] * len(distinct) + word[left + 1], return_index=True, return_counts=True)
+        left = left[first]
+        a, b, holder = place[left], place[left + 1], document[left]
+        gain = log_others[holder] - np.log(BACKOFF) - elsewhere[a] - elsewhere[b]
+        gram = own[left] * MIX + own[left + 1]
+        others = look_up(gram)
+        looked_up, others = others > 0, others - times
+        found = looked_up & (others > 0)
+        base += np.bincount(holder[found], (times * (np.log(np.maximum(1, others)) + gain))[found], len(sizes))
+        joined, rare = ~looked_up, ~known
+        n_pairs, n_rare, n = np.count_nonzero(joined), np.count_nonzero(rare), len(sizes)
+
+        def column(pairs: np.ndarray, rest: np.ndarray, last: np.ndarray, kind: pa.DataType, shown: np.ndarray | None = None) -> pa.Array:
+            values = np.concatenate([pairs, rest, last])
+            return pa.array(values, mask=None if shown is None else ~shown).cast(kind)
+
+        none, no_word, pair_only = np.zeros(n_rare, int), np.zeros(n, int), np.arange(n_pairs + n_rare + n) < n_pairs
+        last_only = np.arange(n_pairs + n_rare + n) >= n_pairs + n_rare
+
+        def of_word(values: np.ndarray, side: np.ndarray, kind: pa.DataType) -> pa.Array:
+            shown = np.concatenate([rare[side[joined]], np.zeros(n_rare + n, bool)])
+            return column(values[side[joined]], none, no_word, kind, shown)
+
+        spread = np.bincount(document, own % 1_000_003, n).astype(np.int64) + np.arange(n)  # made-up grams, for all partitions
         return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(pa.array(np.append(doc[rest], places))),
-                "gram": pa.array(np.append(gram[rest], np.array(spread) + places)),
-                "weight": pa.array(np.append(weight[rest], 0 * places)),
-                "base": pa.array(np.append(none.astype(float), base)),
-                "n_words": pa.array(np.append(none, sizes).astype("int64")),
-            }
+            [
+                ids.take(column(holder[joined], document[at][rare], np.arange(n), pa.int64())),
+                column(gram[joined], own[at][rare], spread, pa.int64()),
+                column(times[joined], here[rare], no_word, pa.int32()),
+                column(gain[joined], none, no_word, pa.float32(), pair_only),
+                of_word(own[at], a, pa.int64()),
+                of_word(here, a, pa.int32()),
+                of_word(own[at], b, pa.int64()),
+                of_word(here, b, pa.int32()),
+                column(np.zeros(n_pairs), none, base, pa.float64(), last_only),
+                column(np.zeros(n_pairs, int), none, sizes, pa.int64(), last_only),
+            ],
+            [c.split()[0] for c in GRAMS.split(", ")],
         )
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
-                yield rows_of(batch.slice(start, DOCS_AT_ONCE))
+        for ids, own, sizes in in_parts(batches):
+            yield rows_of(ids, own, sizes)
 
-    hashed = word_hashes(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return hashed.mapInArrow(rows, "doc_id long, gram long, weight long, base double, n_words long")
+    return word_hashes(docs).mapInArrow(rows, GRAMS)
 
 
 def score_documents(docs: DataFrame, common: float = COMMON) -> DataFrame:
     """Score every document (doc_id, text): doc_id, n_words, log_score and mean_log_score.
 
     Words are lower-cased and split at white space. A document without words
-    scores 0 with a null mean. Rows that share an id are scored together.
+    scores 0 with a null mean. Rows that share an id are scored one by one,
+    and their scores are added.
     """
     counts = gram_counts(docs)
     n_all = counts.filter("gram is null").agg(F.sum("n")).first()[0] or 0
     table = counts.filter(F.col("gram").isNotNull() & (F.col("n") >= common * n_all)).toPandas().sort_values("gram")
-    found = document_grams(docs, table["gram"].to_numpy("int64"), np.log(table["n"].to_numpy(float)), n_all)
-    logs = counts.filter(F.col("gram").isNotNull() & (F.col("n") < common * n_all)).select("gram", F.log("n").alias("log_n"))
+    grams = document_grams(docs, table["gram"].to_numpy("int64"), table["n"].to_numpy("int64"), n_all)
+    rare = counts.filter(F.col("gram").isNotNull() & (F.col("n") < common * n_all))
+    others = F.coalesce("n", F.lit(1)) - F.col("own")
+    score = (
+        F.when(F.col("base").isNotNull(), F.col("base"))
+        .when(F.col("pair").isNull(), F.col("own") * F.log(F.greatest(others, F.lit(BACKOFF))))
+        .when(others > 0, F.col("own") * (F.log(others) + F.col("pair")))
+        .otherwise(0.0)
+    )
+    # Each row passes on its score and, if it is a pair found elsewhere, the rare words whose counts it needs.
+    whole = F.struct(
+        F.lit(None).cast("long").alias("word"), F.lit(None).cast("int").alias("here"), F.lit(0).alias("times"), score.alias("score")
+    )
+    first, second = (
+        F.struct(F.col(w).alias("word"), F.col(f"own_{w}").alias("here"), F.col("own").alias("times"), F.lit(0.0).alias("score"))
+        for w in ("first", "second")
+    )
+    needed = F.filter(F.array(first, second), lambda x: x["word"].isNotNull())
+    parts = F.when(F.col("pair").isNotNull() & (others > 0), F.concat(F.array(whole), needed)).otherwise(F.array(whole))
+    scored = grams.join(rare, "gram", "left").select("doc_id", "n_words", F.inline(parts))
+    summed = scored.groupBy("doc_id", "word", "here").agg(*[F.sum(c).alias(c) for c in ("n_words", "score", "times")])
+    summed = stored(summed, "lm_scoring")
+    rest = summed.filter("word is not null").join(rare.withColumnRenamed("gram", "word"), "word")
+    corrected = rest.select("doc_id", F.lit(None).cast("long").alias("n_words"), (-F.col("times") * F.log(F.col("n") - F.col("here"))).alias("score"))
     return (
-        found.join(logs, "gram", "left")
+        summed.select("doc_id", "n_words", "score")
+        .unionByName(corrected)
         .groupBy("doc_id")
-        .agg(
-            F.sum("n_words").alias("n_words"),
-            F.sum(F.col("base") + F.col("weight") * F.coalesce("log_n", F.lit(0.0))).alias("log_score"),
-        )
+        .agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )
