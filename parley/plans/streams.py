@@ -399,6 +399,6 @@ starts AS (
 ),
 numbered AS (SELECT *, sum(start) OVER (PARTITION BY chat_id ORDER BY d, p, o) AS number FROM starts)
 SELECT chat_id, min(d) AS started_at, max(d) AS ended_at, count(*) AS n_records, count(prediction) AS n_scored,
-       count_if(prediction = 1) AS n_positive
+       count(*) FILTER (WHERE prediction = 1) AS n_positive
 FROM numbered GROUP BY chat_id, number
 """
