@@ -5,9 +5,10 @@ follows. Where no other document has the pair, it scores 0.4 times its own share
 of all words. A word that no other document has counts as 0.4 occurrences. A
 document's own words never count, so a text of unique words looks unlikely.
 
-Counts of words and pairs are a table partitioned by hash, joined to the grams
-of each document and summed. The sum starts as if every pair backed off. Pairs
-found elsewhere correct it, and then the counts of their rare words are joined.
+Documents are dealt into blocks of some megabytes. Each block counts its words and
+pairs, and the counts are added up in a table partitioned by hash. Joined to the
+grams of each block, the table gives back the counts of those that other blocks
+have too. With them, each block scores its documents.
 """
 
 from __future__ import annotations
@@ -16,170 +17,151 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.llm.common import stored, words
+from parley.llm.common import stored
 
 BACKOFF = 0.4
-# Grams with at least this many occurrences per word of the corpus are looked up in the tasks instead of joined, which
-# saves a shuffled row for each document that has them. There are at most 2/COMMON. Scores don't depend on it.
-COMMON = 1e-6
-MIX = np.int64(0x1E3779B97F4A7C15)  # makes the hash of a pair depend on the order of its words
-WORDS_AT_ONCE = 200_000
-
-GRAMS = "doc_id long, gram long, own int, pair float, first long, own_first int, second long, own_second int, base double, n_words long"
-
-
-def word_hashes(docs: DataFrame) -> DataFrame:
-    return docs.select(
-        F.col("doc_id").cast("long"), F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes")
-    )
-
-
-def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Ids, words and numbers of words of a few documents at a time."""
-    for batch in batches:
-        ends = np.cumsum(batch["hashes"].value_lengths().to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + WORDS_AT_ONCE)))
-            part = batch.slice(start, stop - start)
-            yield part["doc_id"], part["hashes"].flatten().to_numpy(), np.diff(ends[start:stop], prepend=before)
-            start = stop
+BLOCK_BYTES = 8_000_000  # text in a block; its last document may exceed it
+MIX = np.uint64(0x9E3779B97F4A7C15)  # makes the hash of a pair depend on the order of its words
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers over all 64-bit numbers, one to one."""
+    x = (x + np.uint64(1)) * MIX
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, in order, and the number of words of each text."""
+    texts = texts.cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if ends[0] == ends[-1]:
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = ends[:-1][np.diff(ends) > 0]
+    begins[first] = inside[first]
+    starts = np.flatnonzero(begins)
+    sizes = np.diff(np.searchsorted(starts, ends))
+    if not len(starts):
+        return np.zeros(0, np.uint64), sizes
+    # Each byte counts times a number that depends on its place in the word.
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    values = mixed(np.arange(lengths.max(), dtype=np.uint64))[place]
+    values *= np.where(inside, data.astype(np.uint16) + 1, 0)[starts[0] :].astype(np.uint64)
+    return mixed(np.add.reduceat(values, starts - starts[0])), sizes
+
+
+def pairs_of(own: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all words that another word of their document follows, and the hashes of these pairs."""
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    left = np.flatnonzero(document[:-1] == document[1:])
+    return left, own[left] * MIX + own[left + 1]
+
+
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """Lower-cased texts with the number of their ``block``, stored so that the numbers stay."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = size + np.cumsum(batch["bytes"].to_numpy())
+            size = int(ends[-1]) if len(ends) else size
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "block": pa.array(first + ends // BLOCK_BYTES)})
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    sized = texts.withColumn("bytes", F.octet_length("text").cast("long"))
+    return stored(sized.mapInArrow(number, "doc_id long, text string, block long"), "lm_scoring")
+
+
+def block_counts(blocks: DataFrame) -> DataFrame:
+    """How often each block has each of its words and pairs: ``block``, ``gram`` and ``n``.
+
+    A block that is read in parts has a row for each part.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch["block"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+            for start, end in zip(cuts, cuts[1:]):
+                own, sizes = word_hashes(batch["text"].slice(start, end - start))
+                grams, n = np.unique(np.concatenate([own, pairs_of(own, sizes)[1]]), return_counts=True)
+                if len(grams):
+                    yield pa.record_batch({"block": np.full(len(grams), block[start]), "gram": grams.view(np.int64), "n": n})
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` of all words and pairs that occur more than once, and the number of all words with a null gram."""
+    return blocks.select("block", "text").mapInArrow(count, "block long, gram long, n long")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, own, sizes in in_parts(batches):
-            document = np.repeat(np.arange(len(sizes)), sizes)
-            pairs = (own[:-1] * MIX + own[1:])[document[:-1] == document[1:]]
-            grams, n = np.unique(np.concatenate([own, pairs]), return_counts=True)
-            yield pa.record_batch({"gram": pa.array(grams), "n": pa.array(n)})
-            yield pa.record_batch({"gram": pa.nulls(1, pa.int64()), "n": pa.array([len(own)])})
 
-    found = word_hashes(docs).select(F.lit(None).cast("long").alias("doc_id"), "hashes").mapInArrow(count, "gram long, n long")
-    counts = found.groupBy("gram").agg(F.sum("n").alias("n"))
-    return stored(counts.filter("n > 1 or gram is null"), "lm_scoring")
+def times_in_document(document: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """For each occurrence, how often its document has the same ``kind`` (numbers from 0)."""
+    _, place, n = np.unique(document * (kind.max(initial=0) + 1) + kind, return_inverse=True, return_counts=True)
+    return n[place]
 
 
-def document_grams(docs: DataFrame, common: np.ndarray, counts: np.ndarray, n_all: int) -> DataFrame:
-    """The grams of each document whose counts must be joined, and a row with the sum of all else as ``base``.
+def score_block(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    """Sums of each document of a block, given the counts of all grams that other blocks have too.
 
-    Rows of pairs hold in ``pair`` what a found pair adds besides its own
-    count, and name those of its words that are not ``common`` (sorted, with
-    their ``counts``). Rows of words have no ``pair``.
+    ``shares`` says how many of its words are scored by their share of all
+    words, whose number is not known here.
     """
+    known = elsewhere["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    known, totals = known[order], elsewhere["total"].to_numpy()[order]
+
+    def others(grams: np.ndarray, document: np.ndarray) -> np.ndarray:
+        """For each occurrence of a gram, how often all other documents have it."""
+        distinct, kind, n = np.unique(grams, return_inverse=True, return_counts=True)
+        if len(known):
+            at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+            n = np.where(known[at] == distinct, totals[at], n)
+        return n[kind] - times_in_document(document, kind)
+
+    own, sizes = word_hashes(docs["text"].combine_chunks())
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    left, pairs = pairs_of(own, sizes)
+    words = others(own, document)
+    found = others(pairs, document[left])
+    score = np.log(np.maximum(BACKOFF, words))  # the first word of a document has no other before it
+    backed_off = np.log(BACKOFF) + score[left + 1]
+    score[left + 1] = np.where(found > 0, np.log(np.maximum(1, found)) - np.log(np.maximum(1, words[left])), backed_off)
+    by_share = np.ones(len(own))
+    by_share[left + 1] = found <= 0
+    return pa.table(
+        {
+            "doc_id": docs["doc_id"],
+            "n_words": pa.array(sizes, pa.int64()),
+            "score": np.bincount(document, score, len(sizes)).astype(float),
+            "shares": np.bincount(document, by_share, len(sizes)).astype(float),
+        }
+    )
+
 
-    def look_up(grams: np.ndarray) -> np.ndarray:
-        if not len(common):
-            return np.zeros(len(grams), np.int64)
-        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        return np.where(common[at] == grams, counts[at], 0)
-
-    def rows_of(ids: pa.Array, own: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-        document = np.repeat(np.arange(len(sizes)), sizes)
-        log_others = np.log(np.maximum(1, n_all - sizes))
-        distinct, word = np.unique(own, return_inverse=True)
-        total = look_up(distinct)
-        # Each word of a document once: its count there, and its log count elsewhere if it is common.
-        keys, at, place, here = np.unique(
-            document * len(distinct) + word, return_index=True, return_inverse=True, return_counts=True
-        )
-        known = total[word[at]] > 0
-        elsewhere = np.log(np.maximum(BACKOFF, total[word[at]] - here)) * known
-        base = np.bincount(document[at], here * elsewhere, len(sizes)) - sizes * log_others
-        base += np.maximum(0, sizes - 1) * np.log(BACKOFF)
-        # Each pair of a document once.
-        left = np.flatnonzero(document[:-1] == document[1:])
-        _, first, times = np.unique(place[left] * len(distinct) + word[left + 1], return_index=True, return_counts=True)
-        left = left[first]
-        a, b, holder = place[left], place[left + 1], document[left]
-        gain = log_others[holder] - np.log(BACKOFF) - elsewhere[a] - elsewhere[b]
-        gram = own[left] * MIX + own[left + 1]
-        others = look_up(gram)
-        looked_up, others = others > 0, others - times
-        found = looked_up & (others > 0)
-        base += np.bincount(holder[found], (times * (np.log(np.maximum(1, others)) + gain))[found], len(sizes))
-        joined, rare = ~looked_up, ~known
-        n_pairs, n_rare, n = np.count_nonzero(joined), np.count_nonzero(rare), len(sizes)
-
-        def column(pairs: np.ndarray, rest: np.ndarray, last: np.ndarray, kind: pa.DataType, shown: np.ndarray | None = None) -> pa.Array:
-            values = np.concatenate([pairs, rest, last])
-            return pa.array(values, mask=None if shown is None else ~shown).cast(kind)
-
-        none, no_word, pair_only = np.zeros(n_rare, int), np.zeros(n, int), np.arange(n_pairs + n_rare + n) < n_pairs
-        last_only = np.arange(n_pairs + n_rare + n) >= n_pairs + n_rare
-
-        def of_word(values: np.ndarray, side: np.ndarray, kind: pa.DataType) -> pa.Array:
-            shown = np.concatenate([rare[side[joined]], np.zeros(n_rare + n, bool)])
-            return column(values[side[joined]], none, no_word, kind, shown)
-
-        spread = np.bincount(document, own % 1_000_003, n).astype(np.int64) + np.arange(n)  # made-up grams, for all partitions
-        return pa.record_batch(
-            [
-                ids.take(column(holder[joined], document[at][rare], np.arange(n), pa.int64())),
-                column(gram[joined], own[at][rare], spread, pa.int64()),
-                column(times[joined], here[rare], no_word, pa.int32()),
-                column(gain[joined], none, no_word, pa.float32(), pair_only),
-                of_word(own[at], a, pa.int64()),
-                of_word(here, a, pa.int32()),
-                of_word(own[at], b, pa.int64()),
-                of_word(here, b, pa.int32()),
-                column(np.zeros(n_pairs), none, base, pa.float64(), last_only),
-                column(np.zeros(n_pairs, int), none, sizes, pa.int64(), last_only),
-            ],
-            [c.split()[0] for c in GRAMS.split(", ")],
-        )
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, own, sizes in in_parts(batches):
-            yield rows_of(ids, own, sizes)
-
-    return word_hashes(docs).mapInArrow(rows, GRAMS)
-
-
-def score_documents(docs: DataFrame, common: float = COMMON) -> DataFrame:
+def score_documents(docs: DataFrame) -> DataFrame:
     """Score every document (doc_id, text): doc_id, n_words, log_score and mean_log_score.
 
     Words are lower-cased and split at white space. A document without words
     scores 0 with a null mean. Rows that share an id are scored one by one,
     and their scores are added.
     """
-    counts = gram_counts(docs)
-    n_all = counts.filter("gram is null").agg(F.sum("n")).first()[0] or 0
-    table = counts.filter(F.col("gram").isNotNull() & (F.col("n") >= common * n_all)).toPandas().sort_values("gram")
-    grams = document_grams(docs, table["gram"].to_numpy("int64"), table["n"].to_numpy("int64"), n_all)
-    rare = counts.filter(F.col("gram").isNotNull() & (F.col("n") < common * n_all))
-    others = F.coalesce("n", F.lit(1)) - F.col("own")
-    score = (
-        F.when(F.col("base").isNotNull(), F.col("base"))
-        .when(F.col("pair").isNull(), F.col("own") * F.log(F.greatest(others, F.lit(BACKOFF))))
-        .when(others > 0, F.col("own") * (F.log(others) + F.col("pair")))
-        .otherwise(0.0)
-    )
-    # Each row passes on its score and, if it is a pair found elsewhere, the rare words whose counts it needs.
-    whole = F.struct(
-        F.lit(None).cast("long").alias("word"), F.lit(None).cast("int").alias("here"), F.lit(0).alias("times"), score.alias("score")
-    )
-    first, second = (
-        F.struct(F.col(w).alias("word"), F.col(f"own_{w}").alias("here"), F.col("own").alias("times"), F.lit(0.0).alias("score"))
-        for w in ("first", "second")
-    )
-    needed = F.filter(F.array(first, second), lambda x: x["word"].isNotNull())
-    parts = F.when(F.col("pair").isNotNull() & (others > 0), F.concat(F.array(whole), needed)).otherwise(F.array(whole))
-    scored = grams.join(rare, "gram", "left").select("doc_id", "n_words", F.inline(parts))
-    summed = scored.groupBy("doc_id", "word", "here").agg(*[F.sum(c).alias(c) for c in ("n_words", "score", "times")])
-    summed = stored(summed, "lm_scoring")
-    rest = summed.filter("word is not null").join(rare.withColumnRenamed("gram", "word"), "word")
-    corrected = rest.select("doc_id", F.lit(None).cast("long").alias("n_words"), (-F.col("times") * F.log(F.col("n") - F.col("here"))).alias("score"))
+    blocks = in_blocks(docs)
+    counts = block_counts(blocks).withColumn("total", F.sum("n").over(Window.partitionBy("gram")))
+    # What no other block has, a block counts itself.
+    elsewhere = counts.filter("total > n").select("block", "gram", "total").groupBy("block")
+    sums = blocks.groupBy("block").cogroup(elsewhere).applyInArrow(score_block, "doc_id long, n_words long, score double, shares double")
+    sums = stored(sums, "lm_scoring")
+    n_all = sums.agg(F.sum("n_words")).first()[0] or 0
+    score = F.col("score") - F.col("shares") * F.log(F.greatest(F.lit(1), F.lit(n_all) - F.col("n_words")))
     return (
-        summed.select("doc_id", "n_words", "score")
-        .unionByName(corrected)
-        .groupBy("doc_id")
-        .agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
+        sums.groupBy("doc_id")
+        .agg(F.sum("n_words").alias("n_words"), F.sum(score).alias("log_score"))
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )
