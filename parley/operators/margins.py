@@ -64,11 +64,13 @@ def token_effects(df: DataFrame, classifier: GBTClassificationModel, ensemble: E
         .select("_counts", "_tokens", "_ends", "_lengths", terms(F.lit(-1), F.lit(0.0)).alias("bucket_terms"))
     )
     whole = _add_margin(vectorizer(classifier.numFeatures).transform(messages).drop("bucket_terms"), classifier, "_whole")
-    tokens = F.transform(
-        "_ends",
-        lambda end, i: F.struct(F.get("_tokens", end - 1).alias("token"), F.get("_lengths", i).alias("n")),
-    )
-    tokens = F.transform(tokens, lambda t: F.struct(t["token"].alias("token"), t["n"].alias("n"), token_bucket(t["token"], classifier.numFeatures).alias("bucket")))
+
+    def distinct_token(end: Column, i: Column) -> Column:
+        token = F.get("_tokens", end - 1)
+        bucket = token_bucket(token, classifier.numFeatures)
+        return F.struct(token.alias("token"), F.get("_lengths", i).alias("n"), bucket.alias("bucket"))
+
+    tokens = F.transform("_ends", distinct_token)
     tokens = F.filter(tokens, lambda t: (t["token"] != "") & F.get(looked_at, t["bucket"]))
     each = whole.select("_whole", "_counts", F.explode(tokens).alias("_t"))
     without = each.select("_whole", F.col("_t.token").alias("token"), terms(F.col("_t.bucket"), F.col("_t.n")).alias("bucket_terms"))
