@@ -28,6 +28,7 @@ from parley.plans.common import materialize, saved_classifier, table, with_senti
 from parley.plans.language import shipped_weights
 from parley.plans.topic import RECORD_KEY, enrich, enriched_records
 from parley.session import run_dir
+from parley.sources.tables import stream_path
 from parley.sources.topic import TopicSource, read_stream
 from parley.streaming.runner import (
     Sink,
@@ -44,7 +45,7 @@ log = logging.getLogger(__name__)
 
 def stored_topic(spark: SparkSession, base_dir: str) -> TopicSource:
     """The topic named by configuration, else the stored ``topic_records`` table."""
-    return TopicSource.from_conf(spark, default_path=base_dir, default_pattern="topic_records.parquet")
+    return TopicSource.from_conf(spark, default_path=stream_path(base_dir, "topic_records"))
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:

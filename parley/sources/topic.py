@@ -55,10 +55,8 @@ class TopicSource:
         return self.servers is not None and self.topic is not None
 
     @classmethod
-    def from_conf(
-        cls, spark: SparkSession, default_path: str | None = None, default_pattern: str | None = None
-    ) -> "TopicSource":
-        """The configured topic; otherwise files under ``default_path`` matching ``default_pattern``."""
+    def from_conf(cls, spark: SparkSession, default_path: str | None = None) -> "TopicSource":
+        """The configured topic; otherwise the record files under ``default_path``."""
         servers = spark.conf.get(SERVERS_CONF, None)
         topic = spark.conf.get(TOPIC_CONF, None)
         path = spark.conf.get(PATH_CONF, None)
@@ -71,7 +69,7 @@ class TopicSource:
         if path:
             return cls(path=path)
         if default_path:
-            return cls(path=default_path, file_pattern=default_pattern)
+            return cls(path=default_path)
         raise ValueError(f"no topic configured: set {SERVERS_CONF} and {TOPIC_CONF}, {LOG_CONF} or {PATH_CONF}")
 
     def file_options(self) -> dict[str, str]:
