@@ -32,6 +32,7 @@ def same_rows(one, other):
         streams.conversation_sentiment_stream,
         streams.hourly_message_counts_stream,
         streams.enrich_message_stream,
+        streams.language_counts_stream,
     ],
 )
 def test_files_of_a_table_do_not_matter(spark, small_dir, split_dir, job):
