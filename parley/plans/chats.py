@@ -18,7 +18,7 @@ from parley.plans.language import shipped_weights
 from parley.session import job_dir, run_dir
 from parley.sources.buckets import BucketTable
 from parley.sources.sinks import replace_table
-from parley.sources.tables import CHAT_UPDATES
+from parley.sources.tables import CHAT_UPDATES, stream_path
 from parley.streaming.runner import Sink, append_files, per_batch, until_done
 
 log = logging.getLogger(__name__)
@@ -117,9 +117,7 @@ def publish_stream(updates_stream: DataFrame, sink: str | Sink, checkpoint: str,
 
 def publish_chat_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read chat updates as a stream with their nested schema and publish them as records."""
-    stream = (
-        spark.readStream.schema(CHAT_UPDATES).option("pathGlobFilter", "chat_updates.parquet").parquet(base_dir)
-    )
+    stream = spark.readStream.schema(CHAT_UPDATES).parquet(stream_path(base_dir, "chat_updates"))
     out = run_dir(spark, "publish_chat_updates")
     until_done(publish_stream(stream, f"{out}/records", f"{out}/checkpoint"))
     published = spark.read.parquet(f"{out}/records")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from parley.plans import streams
+from parley.plans import chats, streams
 from parley.sources.tables import read_table
 
 
@@ -33,6 +33,7 @@ def same_rows(one, other):
         streams.hourly_message_counts_stream,
         streams.enrich_message_stream,
         streams.language_counts_stream,
+        chats.publish_chat_updates,
     ],
 )
 def test_files_of_a_table_do_not_matter(spark, small_dir, split_dir, job):
