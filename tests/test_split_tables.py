@@ -34,6 +34,7 @@ def same_rows(one, other):
         streams.enrich_message_stream,
         streams.language_counts_stream,
         chats.publish_chat_updates,
+        streams.publish_enriched_stream,
     ],
 )
 def test_files_of_a_table_do_not_matter(spark, small_dir, split_dir, job):
