@@ -35,6 +35,7 @@ def same_rows(one, other):
         streams.language_counts_stream,
         chats.publish_chat_updates,
         streams.publish_enriched_stream,
+        streams.read_topic_stream,
     ],
 )
 def test_files_of_a_table_do_not_matter(spark, small_dir, split_dir, job):
