@@ -22,6 +22,10 @@ def split_dir(spark, small_dir, tmp_path_factory):
     return str(folder)
 
 
+def replay(spark, tables_dir):
+    return streams.replay_from_offsets(spark, tables_dir, {0: 5})
+
+
 def same_rows(one, other):
     return one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
 
@@ -36,6 +40,7 @@ def same_rows(one, other):
         chats.publish_chat_updates,
         streams.publish_enriched_stream,
         streams.read_topic_stream,
+        replay,
     ],
 )
 def test_files_of_a_table_do_not_matter(spark, small_dir, split_dir, job):
