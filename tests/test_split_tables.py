@@ -41,6 +41,7 @@ def same_rows(one, other):
         streams.publish_enriched_stream,
         streams.read_topic_stream,
         replay,
+        streams.score_sentiment_stream,
     ],
 )
 def test_files_of_a_table_do_not_matter(spark, small_dir, split_dir, job):
