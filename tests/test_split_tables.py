@@ -42,6 +42,7 @@ def same_rows(one, other):
         streams.read_topic_stream,
         replay,
         streams.score_sentiment_stream,
+        streams.tag_stream_with_learned_profiles,
     ],
 )
 def test_files_of_a_table_do_not_matter(spark, small_dir, split_dir, job):
