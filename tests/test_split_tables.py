@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from parley.plans import chats, streams
 from parley.sources.tables import read_table
@@ -49,3 +50,9 @@ def test_files_of_a_table_do_not_matter(spark, small_dir, split_dir, job):
     found = job(spark, split_dir)
     assert not found.isEmpty()
     assert same_rows(found, job(spark, small_dir))
+
+
+def test_stream_is_enriched_by_a_new_model(spark, small_dir, split_dir):
+    found = streams.train_then_enrich_stream(spark, split_dir)
+    assert found.count() == read_table(spark, small_dir, "topic_records").count()
+    assert found.filter((F.col("text").isNull()) != F.col("sentiment").isNull()).isEmpty()
