@@ -16,6 +16,7 @@ from parley.plans import streams
 from parley.plans.chats import apply_updates, erase_senders, message_table
 from parley.plans.common import saved_classifier
 from parley.plans.language import shipped_weights
+from parley.sources import buckets
 from parley.sources.buckets import BucketTable
 from parley.sources.tables import CHAT_UPDATES, TOPIC_RECORDS
 from parley.sources.topic import TopicSource
@@ -132,6 +133,16 @@ def test_a_small_batch_rewrites_only_its_buckets(spark):
     assert apply_updates(spark, late.filter("false"), name).count() == 301 and table.folders() == after
 
 
+def test_buckets_grow_in_number_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
+    table = BucketTable(spark, "growing_test", ["id"])
+    table.write(spark.range(1000))
+    assert table.number() == 100 and len(table.folders()) > 64
+    again = BucketTable(spark, "growing_test", ["id"])  # as another run would open it
+    assert again.delete(spark.range(10)).count() == 990
+    assert again.upsert(spark.range(5), lambda rows: rows.distinct()).count() == 995
+
+
 def test_erasing_senders_twice_deletes_once(spark):
     updates = spark.createDataFrame(
         [update(1, 1, "a", 10), update(1, 1, "a", 10), update(2, 1, "b", 10, True), update(3, 2, "c", 11), update(4, 3, None, None)], CHAT_UPDATES
