@@ -10,6 +10,7 @@ grouped aggregation per split.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -22,6 +23,9 @@ from parley.operators.features import with_feature_vector
 from parley.operators.sampling import balance_classes, split_column, with_reject_reason
 
 
+VALUES_PER_TASK = 2**25  # feature values, of four bytes each, that one task holds when fitting
+
+
 @dataclass(frozen=True)
 class FeatureSettings:
     """How text becomes features; saved beside a model so scoring matches training."""
@@ -66,8 +70,14 @@ def training_examples(corpus: DataFrame, settings: BoostSettings = BoostSettings
 
 def fit(train: DataFrame, settings: BoostSettings = BoostSettings()) -> GBTClassificationModel:
     """Fit the two-class boosted trees; an empty training set raises ``EmptyTrainingSet``."""
-    if train.isEmpty():
+    rows = train.count()
+    if not rows:
         raise EmptyTrainingSet("the training set is empty: no usable row in either class")
+    # While it fits, Spark keeps a number for every feature of a row, absent ones included.
+    tasks = math.ceil(rows * settings.features.num_features / VALUES_PER_TASK)
+    if tasks > train.rdd.getNumPartitions():
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        train = train.repartition(math.ceil(tasks / cores) * cores)
     classifier = GBTClassifier(
         featuresCol="features",
         labelCol="label",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from parley.operators import training
+from parley.operators.features import with_feature_vector
 from parley.plans import model
 from parley.plans.common import usable_labelled
 from parley.sources.tables import read_table
@@ -26,3 +28,13 @@ def test_drift_report_covers_every_usable_post_once(spark, small_dir):
     assert report["older"].n_rows == sum(t < median for t in times)
     assert sum(r.n_rows for r in report.values()) == len(times)
     assert all(0 <= r.new_error <= 1 and 0 <= r.saved_error <= 1 for r in report.values())
+
+
+def test_tasks_of_a_fit_are_bounded(spark, monkeypatch):
+    sizes = []
+    fit = training.GBTClassifier.fit
+    monkeypatch.setattr(training, "VALUES_PER_TASK", 20 * 2000)
+    monkeypatch.setattr(training.GBTClassifier, "fit", lambda self, rows: sizes.extend(rows.rdd.glom().map(len).collect()) or fit(self, rows))
+    rows = spark.range(1000).select(F.concat(F.lit("word "), "id").alias("message"), (F.col("id") % 2).cast("double").alias("label"))
+    training.fit(with_feature_vector(rows.coalesce(1), "message"), training.BoostSettings(max_iter=1, max_depth=1))
+    assert sum(sizes) == 1000 and max(sizes) <= 40
