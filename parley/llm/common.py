@@ -38,21 +38,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def document_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1), one row per id; other labels are left out and an id labelled both ways counts as 0."""
+    known = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    return known.groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents.
 
     The sample is the labels with the smallest hashes of their id, so reruns
     agree. Its size is bounded by ``rows``, so it is broadcast to the documents
-    and no text is shuffled. Labels other than 0 and 1 are left out; an id
-    labelled both ways counts as 0.
+    and no text is shuffled.
     """
-    chosen = (
-        labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.min(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
-    )
+    chosen = document_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

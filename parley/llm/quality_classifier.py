@@ -14,12 +14,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.llm.common import labelled_sample, stored
+from parley.llm.common import document_labels, stored
 from parley.llm.text_statistics import text_statistics
 
-TRAINING_ROWS = 20_000  # labelled documents to learn from, at most
+BLOCK = 10_000  # about so many documents of the rarer label are paired within a block
 PAIRS = 4  # documents of the other label that each document is compared with
 EDGE = 0.01  # share of each label left beyond the threshold's two bounds
+NEAR = 0.001  # share of a label's documents on either side of a bound that are looked at closely
 
 FEATURES = (
     "least(1, n_symbols / greatest(n_words, 1))",
@@ -45,40 +46,52 @@ class Ranking:
         return 1 / (1 + F.exp(self.threshold - self.raw()))
 
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Ranking:
-    """Learn from documents whose ``quality`` in ``labels`` is 1 (preferred) or 0.
+def learn_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all documents whose ``quality`` in ``labels`` is 1 (preferred) or 0.
 
     The threshold lies midway between a high quantile of the scores of label 0
     and a low one of label 1. Without both labels every score is 0.5.
     """
-    sample = text_statistics(labelled_sample(docs, labels, "quality", training_rows))
-    rows = stored(
-        sample.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))),
-        "quality_classifier",
-    )
+    # Statistics are joined with the labels, so that no text is shuffled.
+    statistics = text_statistics(docs.select("doc_id", "text"))
+    rows = stored(statistics.join(document_labels(labels, "quality"), "doc_id"), "quality_classifier")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return Ranking((0.0,) * len(FEATURES), 0.0)
     model = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=100).fit(_differences(rows, counts))
     ranking = Ranking(tuple(map(float, model.coefficients)), 0.0)
-    bounds = rows.select("label", ranking.raw().alias("raw")).agg(
-        F.percentile(F.when(F.col("label") == 0, F.col("raw")), F.lit(1 - EDGE)),
-        F.percentile(F.when(F.col("label") == 1, F.col("raw")), F.lit(EDGE)),
-    )
-    return Ranking(ranking.weights, sum(bounds.first()) / 2)
+    raw = rows.select("label", ranking.raw().alias("raw"))
+    bounds = [_percentile(raw.filter(F.col("label") == label), counts[label], share) for label, share in ((0, 1 - EDGE), (1, EDGE))]
+    return Ranking(ranking.weights, sum(bounds) / 2)
+
+
+def _percentile(rows: DataFrame, count: int, share: float) -> float:
+    """The exact percentile of ``raw``; only values near it are brought together."""
+    margin = NEAR + 2 / count
+    low, high = rows.select(F.percentile_approx("raw", [max(0.0, share - margin), min(1.0, share + margin)], 10_000)).first()[0]
+    near = F.col("raw").between(low, high)
+    below, within = rows.agg(F.count_if(F.col("raw") < low), F.count_if(near)).first()
+    place = (share * (count - 1) - below) / max(1, within - 1)
+    return rows.filter(near).agg(F.percentile("raw", F.lit(place))).first()[0]
 
 
 def _differences(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
-    """Feature differences of pairs; ``label`` is 1 where the first document is the preferred one."""
+    """Feature differences of pairs; ``label`` is 1 where the first document is the preferred one.
+
+    Documents are dealt into blocks by a hash of their id and paired within them.
+    """
+    blocks = 1 + (min(counts.values()) - 1) // BLOCK
     features = F.array(*[F.expr(f).cast("double") for f in FEATURES])
+    in_block = Window.partitionBy("label", "block").orderBy(F.xxhash64("doc_id"), "doc_id")
+    placed = rows.select("label", "doc_id", features.alias("x"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    placed = placed.withColumn("place", F.row_number().over(in_block))
     more = 0 if counts[0] >= counts[1] else 1
-    first = rows.filter(F.col("label") == more).select(
-        features.alias("a"), F.explode(F.sequence(F.lit(0), F.lit(PAIRS - 1))).alias("turn"), "place"
-    )
-    other = F.pmod(F.col("place") * PAIRS + F.col("turn"), F.lit(counts[1 - more])) + 1
-    pairs = first.withColumn("other", other).join(
-        rows.filter(F.col("label") == 1 - more).select(features.alias("b"), F.col("place").alias("other")), "other"
-    )
+    turns = F.explode(F.sequence(F.lit(0), F.lit(PAIRS - 1))).alias("turn")
+    first = placed.filter(F.col("label") == more).select("block", F.col("x").alias("a"), turns, "place")
+    others = placed.filter(F.col("label") == 1 - more).select("block", F.col("x").alias("b"), F.col("place").alias("other"))
+    sizes = others.groupBy("block").agg(F.max("other").alias("size"))
+    other = F.pmod(F.col("place") * PAIRS + F.col("turn"), F.col("size")) + 1
+    pairs = first.join(F.broadcast(sizes), "block").withColumn("other", other).join(others, ["block", "other"])
     # Every second pair is turned round, so that both outcomes occur.
     turned = F.col("turn") % 2
     sign = 1 - 2 * turned

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parley.llm import exact_dedup, lm_scoring, mixing, packing, quality_classifier, quality_rules, secret_scan
@@ -114,6 +115,16 @@ def test_ranking_is_accurate_on_held_out_documents(spark, docs):
     assert len(odd) == len(ROWS) and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_ranking_learns_from_every_labelled_document(spark):
+    """Documents of the preferred kind come last by the hash of their id, after 20,000 others."""
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    table = spark.range(20_100).withColumnRenamed("id", "doc_id").withColumn("quality", (place > 20_000).cast("int"))
+    table = table.withColumn("text", F.when(F.col("quality") == 1, "several plain words in a row").otherwise("# $ # $ & |"))
+    ranking = quality_classifier.learn_ranking(table, table)
+    scored = quality_classifier.score_documents(table, ranking)
+    assert scored.filter("predicted <> quality").isEmpty()
+
+
 def test_exact_copies_match_plain_grouping(docs):
     found = exact_dedup.duplicate_groups(docs).collect()
     groups = defaultdict(list)
