@@ -2,9 +2,9 @@
 
 The training set is the balanced corpus minus unusable rows, featurised with
 hashed term counts and split 70/30 by a salted hash of the id. The model is
-Spark ML's ``GBTClassifier`` with the settings the classifier has always used:
-30 iterations of depth 6, step 0.1 and log loss. Evaluation metrics are one
-grouped aggregation per split.
+Spark ML's two-class boosted trees with the settings the classifier has always
+used: 30 iterations of depth 6, step 0.1 and log loss. Evaluation metrics are
+one grouped aggregation per split.
 """
 
 from __future__ import annotations
@@ -13,17 +13,18 @@ import json
 import math
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.labels import numeric_label
 from parley.functions.text import LABEL_WORDS, NUM_FEATURES
+from parley.operators.boosting import GBTClassifier
 from parley.operators.features import with_feature_vector
 from parley.operators.sampling import balance_classes, split_column, with_reject_reason
 
 
-VALUES_PER_TASK = 2**25  # feature values, of four bytes each, that one task holds when fitting
+VALUES_PER_TASK = 2**29  # rows times features of one task when fitting; absent features take no room
 
 
 @dataclass(frozen=True)
@@ -73,11 +74,10 @@ def fit(train: DataFrame, settings: BoostSettings = BoostSettings()) -> GBTClass
     rows = train.count()
     if not rows:
         raise EmptyTrainingSet("the training set is empty: no usable row in either class")
-    # While it fits, Spark keeps a number for every feature of a row, absent ones included.
-    tasks = math.ceil(rows * settings.features.num_features / VALUES_PER_TASK)
-    if tasks > train.rdd.getNumPartitions():
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        train = train.repartition(math.ceil(tasks / cores) * cores)
+    # Every task sums up all features at each level, so there are no more of them than needed.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(rows * settings.features.num_features / VALUES_PER_TASK / cores) * cores
+    train = train.repartition(tasks) if tasks > train.rdd.getNumPartitions() else train.coalesce(tasks)
     classifier = GBTClassifier(
         featuresCol="features",
         labelCol="label",

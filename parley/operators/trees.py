@@ -29,6 +29,10 @@ class Node:
     right: int
     feature: int
     threshold: float | None
+    # Known of fitted trees only; stats are the number, sum and sum of squares of the targets.
+    gain: float = 0.0
+    impurity: float = 0.0
+    stats: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     @property
     def is_leaf(self) -> bool:
@@ -144,7 +148,8 @@ def to_classifier(spark: SparkSession, ensemble: Ensemble, num_features: int) ->
         for i, n in enumerate(order):
             split = (-1, [], -1) if n.is_leaf else (n.feature, [n.threshold], -1)
             left, right = (-1, -1) if n.is_leaf else (place[n.left], place[n.right])
-            nodes.append((tree.tree_id, (i, n.prediction, 0.0, [0.0, 0.0, 0.0], 0, 0.0, left, right, split)))
+            about = (n.impurity, list(n.stats), int(n.stats[0]), n.gain)
+            nodes.append((tree.tree_id, (i, n.prediction, *about, left, right, split)))
     split = "struct<featureIndex:int,leftCategoriesOrThreshold:array<double>,numCategories:int>"
     node = (
         "struct<id:int,prediction:double,impurity:double,impurityStats:array<double>,rawCount:bigint,gain:double,"
