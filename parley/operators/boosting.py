@@ -84,6 +84,7 @@ class GBTClassifier(classification.GBTClassifier):
             total, right = sums[:, :, -1:], _above(sums[:, :, :-1], ends)
             left = total - right
             gain = _variance(total) - (left[0] * _variance(left) + right[0] * _variance(right)) / total[0]
+            gain = gain.round(12)  # gains that differ by rounding errors only are equal: the first feature is taken
             gain[np.minimum(left[0], right[0]) < self.getMinInstancesPerNode()] = -1
             splits, children = [], []
             for i, n in enumerate(growing):

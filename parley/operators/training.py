@@ -25,6 +25,7 @@ from parley.operators.sampling import balance_classes, split_column, with_reject
 
 
 VALUES_PER_TASK = 2**29  # rows times features of one task when fitting; absent features take no room
+WORTH_A_TASK = 2**26  # with fewer of them, starting another task takes longer than it saves
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,12 @@ def fit(train: DataFrame, settings: BoostSettings = BoostSettings()) -> GBTClass
         raise EmptyTrainingSet("the training set is empty: no usable row in either class")
     # Every task sums up all features at each level, so there are no more of them than needed.
     cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(rows * settings.features.num_features / VALUES_PER_TASK / cores) * cores
-    train = train.repartition(tasks) if tasks > train.rdd.getNumPartitions() else train.coalesce(tasks)
+    size = rows * settings.features.num_features
+    tasks = max(math.ceil(size / VALUES_PER_TASK), min(cores, math.ceil(size / WORTH_A_TASK)))
+    if tasks > cores:
+        tasks = math.ceil(tasks / cores) * cores
+    # A small set is shuffled, so that all cores still compute its features.
+    train = train.coalesce(tasks) if cores <= tasks <= train.rdd.getNumPartitions() else train.repartition(tasks)
     classifier = GBTClassifier(
         featuresCol="features",
         labelCol="label",
