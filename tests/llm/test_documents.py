@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -290,6 +291,18 @@ def test_language_model_scores_match_plain_backoff(spark, monkeypatch, block_byt
         assert r["log_score"] == pytest.approx(wanted[r["doc_id"]], rel=1e-5, abs=1e-5)
 
 
+def test_blocks_exchange_their_counts_as_short_lists(spark):
+    """A corpus has almost as many pairs as words, so a row or a full hash for each would need more room than the texts."""
+    table = spark.createDataFrame([(i, prose(i, 2000)) for i in range(20)], "doc_id long, text string").coalesce(1)
+    counts = lm_scoring.block_counts(lm_scoring.in_blocks(table), 3).collect()
+    assert sorted(r["range"] for r in counts) == [0, 1, 2]
+    lists = [lm_scoring.unpacked(pa.scalar(bytes(r["grams"]), pa.binary())) for r in counts]
+    hashes = [int(step) for steps in lists for step in steps]
+    words = [WORD.findall(prose(i, 2000)) for i in range(20)]
+    assert len(hashes) == len({w for x in words for w in x} | {p for x in words for p in zip(x, x[1:])})
+    assert sum(len(pa.compress(bytes(r["grams"]), "lz4", asbytes=True)) for r in counts) < 7.5 * len(hashes)
+
+
 def test_random_strings_score_below_prose(spark):
     rng = random.Random(7)
     names = [prose(i, 1).strip(".") for i in range(300)]
